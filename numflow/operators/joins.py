@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count we hand to the broadcast exchange without asking the optimizer.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its size; otherwise leave the choice to Spark.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when the side is large,
+    in which case the join falls back to a shuffle (or to AQE's runtime choice).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     DateType,
@@ -208,6 +209,19 @@ def scan_table(spark: SparkSession, name: str, columns: StructType = RAW_SCHEMA)
     return spark.table(name).select(*columns.names)
 
 
+def append_to_table(rows: DataFrame, name: str) -> None:
+    """Append rows to a registered table, matching columns by name (missing ones are NULL)."""
+    target = rows.sparkSession.table(name).schema
+    have = set(rows.columns)
+    aligned = rows.select(
+        *[
+            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in target.fields
+        ]
+    )
+    aligned.write.insertInto(name)
+
+
 def add_columns(spark: SparkSession, name: str, columns: dict[str, str]) -> DataFrame:
     """Add nullable columns to a registered table. Existing files are not rewritten; older rows read NULL."""
     spec = ", ".join(f"`{c}` {t}" for c, t in columns.items())

@@ -67,33 +67,42 @@ class BatchRouter:
         self.lake = lake
         self.stream_id = stream_id
 
+    def write_raw(self, rows: DataFrame, batch_id: int) -> None:
+        writers.write_layer_batch(
+            shape_raw(valid_rows(rows)), self.lake.raw_path, RAW_COLUMNS, self.stream_id, batch_id
+        )
+
+    def write_quarantine(self, rows: DataFrame, batch_id: int) -> None:
+        writers.write_layer_batch(
+            shape_quarantine(invalid_rows(rows)),
+            self.lake.quarantine_path,
+            QUARANTINE_COLUMNS,
+            self.stream_id,
+            batch_id,
+        )
+
+    def write_counts(self, rows: DataFrame, batch_id: int) -> None:
+        accepted = F.col("number").isNotNull()
+        counts = rows.agg(
+            F.coalesce(F.max("ingestion_ts"), F.current_timestamp()).alias("ts"),
+            F.count_if(accepted).cast("long").alias("valid"),
+            F.count_if(~accepted).cast("long").alias("invalid"),
+        ).select(
+            "ts",
+            "valid",
+            "invalid",
+            (F.col("valid") + F.col("invalid")).alias("total"),
+            F.lit(self.stream_id).alias("stream_id"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        writers.replace_partitions(counts, self.lake.metrics_path, ("stream_id", "batch_id"))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            writers.write_layer_batch(
-                shape_raw(valid_rows(rows)), self.lake.raw_path, RAW_COLUMNS, self.stream_id, batch_id
-            )
-            writers.write_layer_batch(
-                shape_quarantine(invalid_rows(rows)),
-                self.lake.quarantine_path,
-                QUARANTINE_COLUMNS,
-                self.stream_id,
-                batch_id,
-            )
-            accepted = F.col("number").isNotNull()
-            counts = rows.agg(
-                F.coalesce(F.max("ingestion_ts"), F.current_timestamp()).alias("ts"),
-                F.count_if(accepted).cast("long").alias("valid"),
-                F.count_if(~accepted).cast("long").alias("invalid"),
-            ).select(
-                "ts",
-                "valid",
-                "invalid",
-                (F.col("valid") + F.col("invalid")).alias("total"),
-                F.lit(self.stream_id).alias("stream_id"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-            )
-            writers.replace_partitions(counts, self.lake.metrics_path, ("stream_id", "batch_id"))
+            self.write_raw(rows, batch_id)
+            self.write_quarantine(rows, batch_id)
+            self.write_counts(rows, batch_id)
         finally:
             rows.unpersist()
 
@@ -107,13 +116,14 @@ def start_ingest(
     trigger: str = DEFAULT_TRIGGER,
     available_now: bool = False,
     query_name: str | None = None,
+    router_class: type[BatchRouter] = BatchRouter,
 ) -> StreamingQuery:
     """Start routing a message stream into ``lake``.
 
     ``trigger`` is the processing-time interval (one minute by default); ``available_now`` processes
     everything available, in as many batches as the source's per-trigger cap allows, and stops.
     """
-    router = BatchRouter(lake, stream_id_for(spark, checkpoint))
+    router = router_class(lake, stream_id_for(spark, checkpoint))
     writer = (
         parsed_stream(messages)
         .writeStream.foreachBatch(router)
@@ -126,10 +136,16 @@ def start_ingest(
 
 
 def ingest_available(
-    spark: SparkSession, messages: DataFrame, lake: Lakehouse, checkpoint: str
+    spark: SparkSession,
+    messages: DataFrame,
+    lake: Lakehouse,
+    checkpoint: str,
+    router_class: type[BatchRouter] = BatchRouter,
 ) -> StreamingQuery:
     """Process everything available now, then stop (backfills and tests)."""
-    query = start_ingest(spark, messages, lake, checkpoint, available_now=True)
+    query = start_ingest(
+        spark, messages, lake, checkpoint, available_now=True, router_class=router_class
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

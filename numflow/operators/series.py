@@ -149,7 +149,10 @@ def series_summary(
 
 
 def latest_value(kept_with_missing: DataFrame) -> DataFrame:
-    """Latest sample per series, missing values included; ``shown`` is 'N/A' for NULL or NaN."""
+    """Latest sample per series, missing values included.
+
+    ``shown`` is the value as fixed-point text with three decimals, or 'N/A' for NULL or NaN.
+    """
     latest = kept_with_missing.groupBy("metric", "labels_text").agg(
         F.max(F.struct("ts", "value")).alias("last")
     )
@@ -160,7 +163,7 @@ def latest_value(kept_with_missing: DataFrame) -> DataFrame:
         "labels_text",
         F.col("last.ts").alias("ts"),
         value.alias("value"),
-        F.when(missing, F.lit("N/A")).otherwise(value.cast("string")).alias("shown"),
+        F.when(missing, F.lit("N/A")).otherwise(F.format_string("%.3f", value)).alias("shown"),
     )
 
 

@@ -2,9 +2,10 @@
 
 A run takes one ingestion hour of the raw layer, spells every number, stamps one transformation time for
 the whole run and appends to silver, each file sorted by number. Silver is partitioned by
-transformation day, then by the source date and hour, so every hour's output is its own folder: a
-backfill appends all hours in one distributed write, and a failed hour can be re-run alone. Nothing is
-de-duplicated by value: equal numbers are legitimate, and running an hour twice appends it twice.
+transformation day and every row keeps its source date and hour, so a backfill appends all hours in one
+distributed write (no shuffle: each task spells and writes what it read) and a failed hour can be re-run
+alone with ``transform_hour``. Nothing is de-duplicated by value: equal numbers are legitimate, and
+running an hour twice appends it twice.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def transform_hour(
 
 
 def backfill(raw: DataFrame, silver_path: str, run_time: str | datetime | None = None) -> datetime | str:
-    """Spell every hour present in the raw layer in one write, one silver folder per hour."""
+    """Spell every hour present in the raw layer in one write; rows keep their source hour."""
     stamp = run_time_or_now(run_time)
     append_silver(spelled(raw, stamp), silver_path)
     return stamp

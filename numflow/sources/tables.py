@@ -6,7 +6,9 @@ Three append-only layers live under one root folder:
   ``ingestion_date / ingestion_hour / stream_id / batch_id``;
 * ``raw/invalid_numbers``: rejected payloads, ``(invalid_number STRING, ingestion_ts TIMESTAMP)``, same layout;
 * ``silver/numbers_with_french_translation``: ``(number INT, number_to_french STRING,
-  transformation_ts TIMESTAMP)``, partitioned by ``transformation_date / ingestion_date / ingestion_hour``;
+  transformation_ts TIMESTAMP)`` plus the source ``ingestion_date`` and ``ingestion_hour`` of each row,
+  partitioned by ``transformation_date``. (Only a date is partitioned on: a string partition column
+  makes the file writer re-sort rows and lose their order by number.)
 
 plus ``raw/ingest_batch_metrics`` with one row per micro-batch. The ``stream_id``/``batch_id`` folders make
 every micro-batch's output replaceable on its own, which is what makes a replayed batch exactly-once.
@@ -74,8 +76,13 @@ BATCH_METRICS_SCHEMA = StructType(
     ]
 )
 
+SILVER_FILE_SCHEMA = StructType(
+    SILVER_SCHEMA.fields
+    + [StructField("ingestion_date", DateType()), StructField("ingestion_hour", StringType())]
+)
+
 RAW_PARTITIONS = ("ingestion_date", "ingestion_hour", "stream_id", "batch_id")
-SILVER_PARTITIONS = ("transformation_date", "ingestion_date", "ingestion_hour")
+SILVER_PARTITIONS = ("transformation_date",)
 
 _PARTITION_TYPES = {
     "ingestion_date": DateType(),
@@ -135,7 +142,7 @@ class Lakehouse:
         return read_layout(spark, self.quarantine_path, QUARANTINE_SCHEMA, RAW_PARTITIONS)
 
     def silver(self, spark: SparkSession) -> DataFrame:
-        return read_layout(spark, self.silver_path, SILVER_SCHEMA, SILVER_PARTITIONS)
+        return read_layout(spark, self.silver_path, SILVER_FILE_SCHEMA, SILVER_PARTITIONS)
 
     def batch_metrics(self, spark: SparkSession) -> DataFrame:
         schema = StructType(BATCH_METRICS_SCHEMA.fields)
@@ -194,7 +201,7 @@ def create_tables(spark: SparkSession, lake: Lakehouse, prefix: str = "") -> dic
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema_name}`")
     register_table(spark, names["raw"], lake.raw_path, RAW_SCHEMA, RAW_PARTITIONS)
     register_table(spark, names["quarantine"], lake.quarantine_path, QUARANTINE_SCHEMA, RAW_PARTITIONS)
-    register_table(spark, names["silver"], lake.silver_path, SILVER_SCHEMA, SILVER_PARTITIONS)
+    register_table(spark, names["silver"], lake.silver_path, SILVER_FILE_SCHEMA, SILVER_PARTITIONS)
     return names
 
 

@@ -56,11 +56,12 @@ def write_layer_batch(
 def append_silver(rows: DataFrame, path: str) -> None:
     """Append spelled rows, each file sorted by day then number (no global sort, no shuffle).
 
-    ``rows`` carries ``transformation_date``, ``ingestion_date`` and ``ingestion_hour``. The local sort
-    starts with the partition columns, so the file writer keeps it instead of re-sorting.
+    ``rows`` carries ``transformation_date`` and the source ``ingestion_date`` and ``ingestion_hour``.
+    The local sort starts with the partition column, so the file writer keeps it instead of re-sorting.
     """
     ordered = rows.select(
-        "number", "number_to_french", "transformation_ts", *SILVER_PARTITIONS
+        "number", "number_to_french", "transformation_ts", "ingestion_date", "ingestion_hour",
+        *SILVER_PARTITIONS,
     ).sortWithinPartitions(*SILVER_PARTITIONS, "number")
     ordered.write.mode("append").partitionBy(*SILVER_PARTITIONS).parquet(path)
 

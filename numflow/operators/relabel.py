@@ -7,8 +7,8 @@ label names and values are expanded the same way and not lower-cased, and a labe
 empty is left out. Names that match no rule are dropped (and can be listed with ``unmatched_names``).
 
 Each rule becomes a ``regexp_replace`` of the whole name by its template, guarded by ``rlike``; the
-guards are chained in a ``coalesce`` so a row stops at its first matching rule. Everything runs in the
-JVM, row by row, without a shuffle.
+guards are chained in a ``coalesce`` so a name stops at its first matching rule. Everything runs in the
+JVM. Names repeat across reads, so the rules are applied to distinct names and the result is joined back.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numflow.functions.labels import pairs_text
+from numflow.operators.joins import BROADCAST_ROW_LIMIT
 
 
 @dataclass(frozen=True)
@@ -109,14 +110,36 @@ def matches_any(raw: Column, rules: Sequence[Rule] = BROKER_RULES) -> Column:
     return cond
 
 
-def relabel(jmx: DataFrame, rules: Sequence[Rule] = BROKER_RULES) -> DataFrame:
+def renamings(jmx: DataFrame, rules: Sequence[Rule] = BROKER_RULES) -> DataFrame:
+    """One row per distinct matched raw name: (raw_name, metric, labels_text).
+
+    The rewrite is guarded by the per-name read count, an aggregate output, so the optimizer keeps it
+    above the aggregation: the rules run once per distinct name, not once per read.
+    """
+    names = jmx.groupBy("raw_name").agg(F.count(F.lit(1)).alias("_reads"))
+    guarded = F.when(F.col("_reads") > 0, rewrite(F.col("raw_name"), rules))
+    mapped = names.withColumn("_m", guarded).where(F.col("_m").isNotNull())
+    return mapped.select(
+        "raw_name", F.col("_m.metric").alias("metric"), F.col("_m.labels_text").alias("labels_text")
+    )
+
+
+def relabel(
+    jmx: DataFrame, rules: Sequence[Rule] = BROKER_RULES, max_names: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """Renamed samples: (ts, instance, metric, labels_text, value); unmatched names dropped.
 
-    Repeated reads of the same (ts, instance, raw_name) count once.
+    Repeated reads of the same (ts, instance, raw_name) count once. The rules run once per distinct
+    name; when the matched names number at most ``max_names`` they are broadcast to the deduplicated
+    reads (no second shuffle), otherwise every read is rewritten in place, which needs no join at all.
     """
     once = jmx.groupBy("ts", "instance", "raw_name").agg(F.max("value").alias("value"))
-    named = once.withColumn("_m", rewrite(F.col("raw_name"), rules)).where(F.col("_m").isNotNull())
-    return named.select(
+    mapping = renamings(jmx, rules)
+    if mapping.limit(max_names + 1).count() <= max_names:
+        named = once.join(F.broadcast(mapping), "raw_name")
+        return named.select("ts", "instance", "metric", "labels_text", "value")
+    rewritten = once.withColumn("_m", rewrite(F.col("raw_name"), rules)).where(F.col("_m").isNotNull())
+    return rewritten.select(
         "ts", "instance", F.col("_m.metric").alias("metric"), F.col("_m.labels_text").alias("labels_text"), "value"
     )
 
@@ -124,9 +147,11 @@ def relabel(jmx: DataFrame, rules: Sequence[Rule] = BROKER_RULES) -> DataFrame:
 def unmatched_names(jmx: DataFrame, rules: Sequence[Rule] = BROKER_RULES) -> DataFrame:
     """Distinct raw names no rule matches, with their row count and first and last read.
 
-    Names are aggregated first (map-side), so each distinct name is tested once per partition.
+    Names are aggregated first; the rule test is guarded by the row count so that it stays above the
+    aggregation and runs once per distinct name.
     """
     per_name = jmx.groupBy("raw_name").agg(
         F.count(F.lit(1)).alias("rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    return per_name.where(~matches_any(F.col("raw_name"), rules))
+    unmatched = F.when(F.col("rows") > 0, ~matches_any(F.col("raw_name"), rules))
+    return per_name.where(unmatched)

@@ -18,7 +18,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,17 +40,14 @@ DEFAULT_TRIGGER = "60 seconds"
 
 
 def stream_id_for(spark: SparkSession, checkpoint: str) -> str:
-    """The stream id that belongs to a checkpoint: created on first use, then read back."""
-    marker = f"{checkpoint}/_stream_id"
-    try:
-        row = spark.read.text(marker).first()
-        if row is not None:
-            return row[0]
-    except AnalysisException:
-        pass
-    sid = uuid.uuid4().hex
-    spark.createDataFrame([(sid,)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-    return sid
+    """The stream id that belongs to a checkpoint: created on first use, then read back.
+
+    The marker is written with ``mode("ignore")``, which leaves an existing one untouched.
+    """
+    marker = f"{checkpoint}/stream_id"
+    candidate = spark.createDataFrame([(uuid.uuid4().hex,)], "value string").coalesce(1)
+    candidate.write.mode("ignore").text(marker)
+    return spark.read.text(marker).first()[0]
 
 
 def parsed_stream(messages: DataFrame) -> DataFrame:

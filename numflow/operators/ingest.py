@@ -111,3 +111,27 @@ def reconciliation(typed_rows: DataFrame) -> DataFrame:
     return summary.withColumn(
         "balanced", (F.col("valid_rows") + F.col("invalid_rows")) == F.col("input_rows")
     )
+
+
+def producer_reject_share(typed_rows: DataFrame) -> DataFrame:
+    """Per producer key (NULL for keyless records): records, rejected records and the rejected share.
+
+    Aggregates combine map-side, so a producer that sends a large share of all records still reaches
+    the shuffle as one partial row per input partition.
+    """
+    rejected = F.col("number").isNull()
+    counts = typed_rows.groupBy(F.col("key").cast("string").alias("producer_key")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(rejected).cast("long").alias("rejected"),
+    )
+    return counts.withColumn("reject_share", F.col("rejected") / F.col("records"))
+
+
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Per topic partition: records delivered, distinct offsets, and records delivered more than once."""
+    per_offset = messages.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("copies"))
+    return per_offset.groupBy("topic", "partition").agg(
+        F.sum("copies").cast("long").alias("records"),
+        F.count(F.lit(1)).alias("offsets"),
+        F.sum(F.col("copies") - 1).cast("long").alias("redelivered"),
+    )

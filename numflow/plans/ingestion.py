@@ -73,6 +73,16 @@ def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reconciliation(ops.typed(messages_table(spark, tables_dir)))
 
 
+def producer_reject_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected share of each producer's records, for finding producers that send bad payloads."""
+    return ops.producer_reject_share(ops.typed(messages_table(spark, tables_dir), "key"))
+
+
+def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records the topic delivered more than once, per partition (what replay-safety must absorb)."""
+    return ops.redeliveries(messages_table(spark, tables_dir))
+
+
 def source_messages(
     spark: SparkSession,
     tables_dir: str,

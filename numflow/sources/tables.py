@@ -180,9 +180,11 @@ def register_table(
     )
     try:
         spark.catalog.recoverPartitions(name)
-    except AnalysisException:
-        # Catalogs that do not track partitions list the folders at read time instead.
-        pass
+    except Exception as err:
+        # Catalogs that do not track partitions list the folders at read time instead, and a layer
+        # that has not been written yet has no folders to recover.
+        if not isinstance(err, AnalysisException) and "does not exist" not in str(err):
+            raise
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

@@ -7,7 +7,7 @@ work and Spark combines partial aggregates before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from numflow.functions.clock import bucket_start
@@ -59,44 +59,67 @@ def approx_interval_sets(events: DataFrame, interval_seconds: int, rsd: float =
     )
 
 
+def _nearest_ranks(total: Column) -> Column:
+    """Array of (p, rank) for the reported percentiles: rank = ceil(p * N / 100), at least 1."""
+    entries = []
+    for p in TIMING_PERCENTILES:
+        scaled = total * p + 9999
+        rank = (scaled - F.pmod(scaled, F.lit(10000))) / 10000
+        entries.append(
+            F.struct(
+                F.lit(p / 100.0).alias("p"),
+                F.greatest(F.lit(1).cast("long"), rank.cast("long")).alias("rank"),
+            )
+        )
+    return F.array(*entries)
+
+
 def interval_percentiles(events: DataFrame, interval_seconds: int) -> DataFrame:
     """Exact nearest-rank percentiles of timings per metric and window.
 
     The smallest value ``v`` with at least ``p%`` of the window's ``N`` values ``<= v``, i.e. rank
-    ``ceil(p*N/100)``. Values are first counted per distinct value (combined map-side), then a running
-    count over the sorted distinct values of each window locates every rank. There is no cap on N.
+    ``ceil(p*N/100)``; every value counts, with no cap on N.
+
+    A window may hold a large share of all events, so its values are never ordered in one task:
+
+    1. values are counted per distinct value (combined map-side);
+    2. the distinct values are range-partitioned on (metric, window, value), so a large window spans
+       several ordered slices, and each slice's count is totalled;
+    3. a running sum over the slice totals (a few rows per window) gives each slice's offset and
+       tells which slice holds each wanted rank;
+    4. only inside those slices are the values ordered, and the value at the rank is picked.
     """
     timings = _of_kind(events, "timing", interval_seconds).where(F.col("value").isNotNull())
-    per_value = timings.groupBy("metric", "window_start", "value").agg(
-        F.count(F.lit(1)).alias("n")
+    group = ["metric", "window_start"]
+    per_value = timings.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
+    sliced = per_value.repartitionByRange(*group, "value").withColumn(
+        "slice", F.spark_partition_id()
     )
-    group = Window.partitionBy("metric", "window_start")
-    running = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_value.select(
-        "metric",
-        "window_start",
-        "value",
-        F.sum("n").over(running).alias("upto"),
-        (F.sum("n").over(running) - F.col("n")).alias("below"),
-        F.sum("n").over(group).alias("total"),
+    slices = sliced.groupBy(*group, "slice").agg(F.sum("n").alias("slice_rows"))
+    by_slice = Window.partitionBy(*group).orderBy("slice")
+    upto = by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = slices.select(
+        *group,
+        "slice",
+        "slice_rows",
+        (F.sum("slice_rows").over(upto) - F.col("slice_rows")).alias("before"),
+        F.sum("slice_rows").over(Window.partitionBy(*group)).alias("total"),
     )
-    targets = F.array(
-        *[
-            F.struct(
-                F.lit(p / 100.0).alias("p"),
-                # ceil(p * N / 10000) in exact integer arithmetic, at least 1.
-                F.greatest(
-                    F.lit(1).cast("long"),
-                    ((F.col("total") * p + 9999 - F.pmod(F.col("total") * p + 9999, F.lit(10000))) / 10000).cast("long"),
-                ).alias("rank"),
-            )
-            for p in TIMING_PERCENTILES
-        ]
+    wanted = (
+        placed.select(*group, "slice", "slice_rows", "before", F.explode(_nearest_ranks(F.col("total"))).alias("t"))
+        .where((F.col("t.rank") > F.col("before")) & (F.col("t.rank") <= F.col("before") + F.col("slice_rows")))
+        .select(*group, "slice", F.col("t.p").alias("p"), (F.col("t.rank") - F.col("before")).alias("local_rank"))
+    )
+    in_slice = Window.partitionBy(*group, "slice").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = sliced.select(
+        *group, "slice", "value", F.sum("n").over(in_slice).alias("upto"), "n"
+    )
+    hits = ranked.join(wanted, [*group, "slice"]).where(
+        (F.col("local_rank") > F.col("upto") - F.col("n")) & (F.col("local_rank") <= F.col("upto"))
     )
-    hits = ranked.select(
-        "metric", "window_start", "value", "upto", "below", F.explode(targets).alias("t")
-    ).where((F.col("t.rank") > F.col("below")) & (F.col("t.rank") <= F.col("upto")))
-    return hits.select("metric", "window_start", F.col("t.p").alias("p"), "value")
+    return hits.select(*group, "p", "value")
 
 
 def approx_interval_percentiles(

@@ -189,3 +189,35 @@ def test_approximations_within_bounds(spark, tables_medium):
     for r in monitoring.approx_interval_sets(spark, tables_medium).collect():
         truth = sets_exact[(r.metric, r.window_start)]
         assert abs(r.members - truth) <= max(0.05 * truth, 2 if truth < 40 else 0)
+
+
+def test_percentiles_of_a_dominant_window_are_exact(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    big = rng.integers(0, 5000, size=20000).astype(float)  # one hot window, many repeats
+    rows = [(at(i % 3000), "hot", "timing", float(v), "h") for i, v in enumerate(big)]
+    rows += [(at(7200 + i), "cold", "timing", float(v), "h") for i, v in enumerate([3.0, 1.0, 2.0])]
+    rows += [(at(7300), "cold", "timing", None, "h")]
+    events = spark.createDataFrame(rows, "ts timestamp, metric string, kind string, value double, host string")
+    # Keep the range slices apart so that ranks are found across several slices of the hot window.
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.metric, r.p): r.value for r in intervals.interval_percentiles(events, 3600).collect()}
+        slices = (
+            events.where("kind = 'timing' AND value IS NOT NULL")
+            .repartitionByRange("metric", "value")
+            .select(intervals.F.spark_partition_id().alias("s"))
+            .distinct()
+            .count()
+        )
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    assert slices > 2
+    ordered = np.sort(big)
+    for pp in intervals.TIMING_PERCENTILES:
+        rank = max(1, -(-len(ordered) * pp // 10000))
+        assert got[("hot", pp / 100.0)] == ordered[rank - 1]
+    assert got[("cold", 50.0)] == 2.0 and got[("cold", 100.0)] == 3.0
+    assert len(got) == 12

@@ -7,7 +7,6 @@ import re
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
-import pytest
 
 from numflow.operators import alerts, intervals, relabel, series
 from numflow.plans import monitoring

@@ -76,8 +76,12 @@ def spell_python(n: int | None) -> str | None:
     return "-".join(parts)
 
 
-def spell_french(number: Column | str) -> Column:
-    """French spelling of an integer column; NULL outside 0-9999."""
+def spell_french(number: Column | str, strict: bool = False) -> Column:
+    """French spelling of an integer column; NULL outside 0-9999.
+
+    With ``strict`` a non-NULL value outside 0-9999 fails the query instead (``raise_error``), for jobs
+    that must not let an unspellable number through silently.
+    """
     n = F.col(number) if isinstance(number, str) else number
     n = n.cast("int")
     words = F.array(*[F.lit(w) for w in below_hundred()])
@@ -100,6 +104,8 @@ def spell_french(number: Column | str) -> Column:
         )
     )
     tail_part = F.when((tail > 0) | (n == 0), F.get(words, tail))
-    return F.when(
-        n.between(0, 9999), F.concat_ws("-", thousands_part, hundreds_part, tail_part)
-    )
+    spelled = F.when(n.between(0, 9999), F.concat_ws("-", thousands_part, hundreds_part, tail_part))
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("no French spelling for "), n.cast("string")))
+        return F.when(n.isNull() | n.between(0, 9999), spelled).otherwise(failure.cast("string"))
+    return spelled

@@ -9,11 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
-    value = spark.sparkContext.getConf().get(key, None)
+    try:
+        value = spark.conf.get(key, None)
+    except Exception:
+        value = None
     if value:
         return value
     try:
-        return spark.conf.get(key, None) or None
+        return spark.sparkContext.getConf().get(key, None) or None
+    except Exception:
+        return None
+
+
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
     except Exception:
         return None
 
@@ -24,10 +34,10 @@ def shared_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without that setting gets a
     fresh private folder, which is then also installed as the session's checkpoint folder.
     """
-    root = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    root = _conf(spark, "spark.checkpoint.dir") or _context_checkpoint_dir(spark)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = _conf(spark, "spark.master") or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="numflow-")

@@ -159,3 +159,13 @@ def test_pad_hour():
     assert pad_hour("7") == "07"
     assert pad_hour("07") == "07"
     assert pad_hour(12) == "12"
+
+
+def test_strict_spelling_fails_outside_the_domain(spark):
+    import pytest
+
+    ok = spark.createDataFrame([(5,), (None,)], "n int").select(spell_french("n", strict=True).alias("s"))
+    assert sorted(r.s or "" for r in ok.collect()) == ["", "cinq"]
+    bad = spark.createDataFrame([(10000,)], "n int").select(spell_french("n", strict=True).alias("s"))
+    with pytest.raises(Exception, match="no French spelling for 10000"):
+        bad.collect()

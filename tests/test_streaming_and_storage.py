@@ -159,3 +159,32 @@ def test_hour_slice_is_pushed_to_the_scan(spark, tables_small):
 def test_spelling_runs_without_python(spark, tables_small):
     plan = layers.spell_french(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_new_checkpoint_keeps_older_data(spark, tables_small):
+    root = fresh_dir(spark, "test-two-checkpoints")
+    _record(spark, tables_small, f"{root}/topic", F.lit(True))
+    lake = Lakehouse(f"{root}/lake")
+    for run in ("first", "second"):
+        ingest_available(spark, read_messages(spark, path=f"{root}/topic"), lake, f"{root}/ckpt-{run}")
+    typed = ops.typed(read_table(spark, tables_small, "messages"))
+    assert lake.raw(spark).count() == 2 * ops.valid_rows(typed).count()
+    assert lake.raw(spark).select("stream_id").distinct().count() == 2
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, tables_medium):
+    def snapshot():
+        return (
+            as_multiset(layers.hour_slice(spark, tables_medium).collect()),
+            as_multiset(layers.unspellable_numbers(spark, tables_medium).collect()),
+            as_multiset(intervals.interval_counters(read_table(spark, tables_medium, "metric_events"), 3600).collect()),
+        )
+
+    in_utc = snapshot()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        elsewhere = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert elsewhere == in_utc

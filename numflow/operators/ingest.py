@@ -37,8 +37,8 @@ def decoded(messages: DataFrame) -> DataFrame:
 def typed(messages: DataFrame, *keep: str) -> DataFrame:
     """Payload text and its typed value (NULL when rejected), plus any columns named in ``keep``."""
     return messages.select(
-        *keep,
         decode_payload("value").alias("value"),
+        *keep,
     ).withColumn("number", parse_number("value"))
 
 

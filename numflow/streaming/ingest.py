@@ -50,9 +50,13 @@ def stream_id_for(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.text(marker).first()[0]
 
 
-def parsed_stream(messages: DataFrame) -> DataFrame:
-    """Payload text, typed number and the micro-batch's clock and hour, per record."""
-    rows = stamp_ingestion(typed(messages))
+def stamped_stream(messages: DataFrame) -> DataFrame:
+    """The payload bytes with the micro-batch's clock and hour, per record.
+
+    The clock is taken in the streaming plan, where it is the batch's recorded processing time; the
+    payload is typed inside the batch (see ``BatchRouter.typed_batch``).
+    """
+    rows = stamp_ingestion(messages.select("value"))
     return rows.withColumn("ingestion_hour", utc_hour_label("ingestion_ts"))
 
 
@@ -93,8 +97,16 @@ class BatchRouter:
         )
         writers.replace_partitions(counts, self.lake.metrics_path, ("stream_id", "batch_id"))
 
+    def typed_batch(self, batch: DataFrame) -> DataFrame:
+        """Type the batch's payloads where its records are: no shuffle.
+
+        Parallelism comes from the source; for a topic with few partitions, the broker source's
+        ``minPartitions`` option (passed through ``read_messages(options=...)``) splits offset ranges.
+        """
+        return typed(batch, "ingestion_ts", "ingestion_hour")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = self.typed_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.write_raw(rows, batch_id)
             self.write_quarantine(rows, batch_id)
@@ -121,7 +133,7 @@ def start_ingest(
     """
     router = router_class(lake, stream_id_for(spark, checkpoint))
     writer = (
-        parsed_stream(messages)
+        stamped_stream(messages)
         .writeStream.foreachBatch(router)
         .option("checkpointLocation", checkpoint)
     )

@@ -21,7 +21,7 @@ from numflow.sources.tables import (
     scan_table,
 )
 from numflow.sources.writers import write_layer_batch
-from numflow.streaming.ingest import BatchRouter, parsed_stream, start_ingest
+from numflow.streaming.ingest import BatchRouter, stamped_stream, start_ingest
 
 
 def test_layer_tables_in_the_catalog(spark, tables_small):
@@ -67,7 +67,7 @@ def test_added_column_reads_null_for_older_rows(spark, tables_small):
 
 def test_empty_batch_reports_zero_counts(spark, tables_small):
     lake = Lakehouse(fresh_dir(spark, "test-empty"))
-    empty = parsed_stream(read_table(spark, tables_small, "messages")).limit(0)
+    empty = stamped_stream(read_table(spark, tables_small, "messages")).limit(0)
     BatchRouter(lake, "s")(empty, 7)
     rows = lake.batch_metrics(spark).collect()
     assert [(r.batch_id, r.valid, r.invalid, r.total) for r in rows] == [(7, 0, 0, 0)]

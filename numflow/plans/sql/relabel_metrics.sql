@@ -1,0 +1,54 @@
+-- Broker bean names renamed by the first matching exporter rule; unmatched names dropped.
+WITH once AS (
+  SELECT ts, instance, raw_name, max(value) AS value FROM jmx_samples GROUP BY ALL
+), named AS (
+  SELECT ts, instance, value,
+  CASE
+    WHEN regexp_full_match(raw_name, '^(?:kafka.cluster<type=(.+), name=(.+), topic=(.+), partition=(.+)><>Value)$') THEN lower('kafka_cluster_' || regexp_extract(raw_name, '^(?:kafka.cluster<type=(.+), name=(.+), topic=(.+), partition=(.+)><>Value)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.cluster<type=(.+), name=(.+), topic=(.+), partition=(.+)><>Value)$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.log<type=Log, name=(.+), topic=(.+), partition=(.+)><>Value)$') THEN lower('kafka_log_' || regexp_extract(raw_name, '^(?:kafka.log<type=Log, name=(.+), topic=(.+), partition=(.+)><>Value)$', 1))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.controller<type=(.+), name=(.+)><>(Count|Value))$') THEN lower('kafka_controller_' || regexp_extract(raw_name, '^(?:kafka.controller<type=(.+), name=(.+)><>(Count|Value))$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.controller<type=(.+), name=(.+)><>(Count|Value))$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(.+)><>Value)$') THEN lower('kafka_network_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(.+)><>Value)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(.+)><>Value)$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(.+)PerSec, request=(.+)><>Count)$') THEN lower('kafka_network_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(.+)PerSec, request=(.+)><>Count)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(.+)PerSec, request=(.+)><>Count)$', 2) || '_total')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), networkProcessor=(.+)><>Count)$') THEN lower('kafka_network_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), networkProcessor=(.+)><>Count)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), networkProcessor=(.+)><>Count)$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), request=(\w+)><>Count)$') THEN lower('kafka_network_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), request=(\w+)><>Count)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), request=(\w+)><>Count)$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(\w+)><>Count)$') THEN lower('kafka_network_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(\w+)><>Count)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(\w+)><>Count)$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$') THEN lower('kafka_server_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$', 2) || '_total')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*><>Count)$') THEN lower('kafka_server_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*><>Count)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*><>Count)$', 2) || '_total')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>(Count|Value))$') THEN lower('kafka_server_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>(Count|Value))$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>(Count|Value))$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+), partition=(.*)><>(Count|Value))$') THEN lower('kafka_server_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+), partition=(.*)><>(Count|Value))$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+), partition=(.*)><>(Count|Value))$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+)><>(Count|Value))$') THEN lower('kafka_server_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+)><>(Count|Value))$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+)><>(Count|Value))$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>(Count|Value))$') THEN lower('kafka_server_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>(Count|Value))$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>(Count|Value))$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+)><>(Count|Value))$') THEN lower('kafka_server_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+)><>(Count|Value))$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+)><>(Count|Value))$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+)><>(Count|Value))$') THEN lower('kafka_server_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+)><>(Count|Value))$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+)><>(Count|Value))$', 2))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*><>Count)$') THEN lower('kafka_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*><>Count)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*><>Count)$', 2) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*><>Count)$', 3) || '_total')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$') THEN lower('kafka_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$', 2) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$', 3) || '_total')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+), partition=(.+)><>Count)$') THEN lower('kafka_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+), partition=(.+)><>Count)$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+), partition=(.+)><>Count)$', 2) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+), partition=(.+)><>Count)$', 3) || '_total')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)><>(Count|Value))$') THEN lower('kafka_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)><>(Count|Value))$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)><>(Count|Value))$', 2) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)><>(Count|Value))$', 3) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)><>(Count|Value))$', 4))
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+), (\w+)=(.+)><>(Count|Value))$') THEN lower('kafka_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+), (\w+)=(.+)><>(Count|Value))$', 1) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+), (\w+)=(.+)><>(Count|Value))$', 2) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+), (\w+)=(.+)><>(Count|Value))$', 3) || '_' || regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+), (\w+)=(.+)><>(Count|Value))$', 6))
+  END AS metric,
+  CASE
+    WHEN regexp_full_match(raw_name, '^(?:kafka.cluster<type=(.+), name=(.+), topic=(.+), partition=(.+)><>Value)$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'topic', 'v': regexp_extract(raw_name, '^(?:kafka.cluster<type=(.+), name=(.+), topic=(.+), partition=(.+)><>Value)$', 3)}, {'n': 'partition', 'v': regexp_extract(raw_name, '^(?:kafka.cluster<type=(.+), name=(.+), topic=(.+), partition=(.+)><>Value)$', 4)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.log<type=Log, name=(.+), topic=(.+), partition=(.+)><>Value)$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'topic', 'v': regexp_extract(raw_name, '^(?:kafka.log<type=Log, name=(.+), topic=(.+), partition=(.+)><>Value)$', 2)}, {'n': 'partition', 'v': regexp_extract(raw_name, '^(?:kafka.log<type=Log, name=(.+), topic=(.+), partition=(.+)><>Value)$', 3)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.controller<type=(.+), name=(.+)><>(Count|Value))$') THEN ''
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(.+)><>Value)$') THEN ''
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(.+)PerSec, request=(.+)><>Count)$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'request', 'v': regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(.+)PerSec, request=(.+)><>Count)$', 3)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), networkProcessor=(.+)><>Count)$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'request', 'v': regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), networkProcessor=(.+)><>Count)$', 3)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), request=(\w+)><>Count)$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'request', 'v': regexp_extract(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), request=(\w+)><>Count)$', 3)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(\w+)><>Count)$') THEN ''
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'topic', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$', 3)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*><>Count)$') THEN ''
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>(Count|Value))$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'clientId', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>(Count|Value))$', 3)}, {'n': 'topic', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>(Count|Value))$', 4)}, {'n': 'partition', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>(Count|Value))$', 5)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+), partition=(.*)><>(Count|Value))$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'topic', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+), partition=(.*)><>(Count|Value))$', 3)}, {'n': 'partition', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+), partition=(.*)><>(Count|Value))$', 4)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+)><>(Count|Value))$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'topic', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+)><>(Count|Value))$', 3)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>(Count|Value))$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'clientId', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>(Count|Value))$', 3)}, {'n': 'broker', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>(Count|Value))$', 4) || ':' || regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>(Count|Value))$', 5)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+)><>(Count|Value))$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'clientId', 'v': regexp_extract(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+)><>(Count|Value))$', 3)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+)><>(Count|Value))$') THEN ''
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*><>Count)$') THEN ''
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'topic', 'v': regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$', 4)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+), partition=(.+)><>Count)$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': 'topic', 'v': regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+), partition=(.+)><>Count)$', 4)}, {'n': 'partition', 'v': regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+), partition=(.+)><>Count)$', 5)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)><>(Count|Value))$') THEN ''
+    WHEN regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+), (\w+)=(.+)><>(Count|Value))$') THEN array_to_string(list_transform(list_sort(list_filter([{'n': regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+), (\w+)=(.+)><>(Count|Value))$', 4), 'v': regexp_extract(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+), (\w+)=(.+)><>(Count|Value))$', 5)}], lambda x: x.v <> '')), lambda x: x.n || '=' || x.v), ',')
+  END AS labels_text
+  FROM once
+)
+SELECT ts, instance, metric, labels_text, value FROM named WHERE metric IS NOT NULL

@@ -1,0 +1,26 @@
+-- Raw bean names that no exporter rule matches.
+SELECT raw_name, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts
+FROM jmx_samples
+WHERE NOT (
+   regexp_full_match(raw_name, '^(?:kafka.cluster<type=(.+), name=(.+), topic=(.+), partition=(.+)><>Value)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.log<type=Log, name=(.+), topic=(.+), partition=(.+)><>Value)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.controller<type=(.+), name=(.+)><>(Count|Value))$')
+   OR regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(.+)><>Value)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(.+)PerSec, request=(.+)><>Count)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), networkProcessor=(.+)><>Count)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(\w+), request=(\w+)><>Count)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.network<type=(.+), name=(\w+)><>Count)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+)PerSec\w*><>Count)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), topic=(.+), partition=(.*)><>(Count|Value))$')
+   OR regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+), partition=(.*)><>(Count|Value))$')
+   OR regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), topic=(.+)><>(Count|Value))$')
+   OR regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+), brokerHost=(.+), brokerPort=(.+)><>(Count|Value))$')
+   OR regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+), clientId=(.+)><>(Count|Value))$')
+   OR regexp_full_match(raw_name, '^(?:kafka.server<type=(.+), name=(.+)><>(Count|Value))$')
+   OR regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*><>Count)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+)><>Count)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)PerSec\w*, topic=(.+), partition=(.+)><>Count)$')
+   OR regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+)><>(Count|Value))$')
+   OR regexp_full_match(raw_name, '^(?:kafka.(\w+)<type=(.+), name=(.+), (\w+)=(.+)><>(Count|Value))$'))
+GROUP BY raw_name

@@ -140,11 +140,13 @@ def series_summary(
     if end is not None:
         rows = rows.where(F.col("ts") < F.lit(utc_instant(end)))
     once = distinct_samples(rows)
+    # After de-duplication each series has one sample per time, so max_by needs no tie-break and the
+    # aggregation stays hash-based.
     return once.groupBy("metric", "labels_text").agg(
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         F.avg("value").alias("mean_value"),
-        F.max(F.struct("ts", "value"))["value"].alias("current_value"),
+        F.max_by("value", "ts").alias("current_value"),
     )
 
 

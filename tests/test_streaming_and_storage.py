@@ -188,3 +188,23 @@ def test_results_do_not_depend_on_the_session_zone(spark, tables_medium):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert elsewhere == in_utc
+
+
+def test_stream_counters_resume_from_checkpoint(spark, tables_medium):
+    root = fresh_dir(spark, "test-counters-restart")
+    events = read_table(spark, tables_medium, "metric_events")
+    source = f"{root}/events"
+    schema = events.schema
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(source)
+        start_stream_counters(stream, f"{root}/log", f"{root}/ckpt", available_now=True).awaitTermination()
+
+    middle = events.agg(F.percentile_approx(F.unix_micros("ts"), 0.5)).first()[0]
+    events.where(F.unix_micros("ts") <= middle).write.mode("append").parquet(source)
+    run()
+    events.where(F.unix_micros("ts") > middle).write.mode("append").parquet(source)
+    run()
+    streamed = current_totals(spark, f"{root}/log")
+    batch = intervals.interval_counters(events, 3600)
+    assert as_multiset(streamed.collect()) == as_multiset(batch.collect())

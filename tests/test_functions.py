@@ -13,7 +13,7 @@ from numflow.functions.clock import bucket_start, pad_hour, utc_date, utc_hour_l
 from numflow.functions.french import spell_french
 from numflow.functions.payload import parse_number
 
-# Spellings the project's own unit tests have always asserted.
+# Known spellings, a few per rule.
 SPELLING_CASES = {
     0: "zéro", 1: "un", 9: "neuf",
     10: "dix", 13: "treize", 16: "seize",

@@ -195,16 +195,59 @@ def live_series_count(kept_all: DataFrame, metric: str, step_seconds: int) -> Da
     )
 
 
-def windows_containing(ts: Column, range_seconds: int, step_seconds: int) -> Column:
-    """Starts of every window [k*step, k*step + range) that contains ``ts``."""
-    micros = F.unix_micros(ts)
+def _window_starts(first_micros: Column, last_micros: Column, range_seconds: int, step_seconds: int) -> Column:
+    """Starts of every window [k*step, k*step + range) holding both instants (first <= last)."""
     step = int(step_seconds) * MICROS_PER_SECOND
     rng = int(range_seconds) * MICROS_PER_SECOND
-    last_k = (micros - F.pmod(micros, F.lit(step))) / step
-    shifted = micros - rng
+    last_k = (first_micros - F.pmod(first_micros, F.lit(step))) / step
+    shifted = last_micros - rng
     first_k = (shifted - F.pmod(shifted, F.lit(step))) / step + 1
-    ks = F.sequence(first_k.cast("long"), last_k.cast("long"))
-    return F.transform(ks, lambda k: F.timestamp_micros(k * step))
+    ks = F.sequence(first_k.cast("long"), F.greatest(first_k, last_k).cast("long"))
+    return F.filter(
+        F.transform(ks, lambda k: k * step), lambda w: (w <= first_micros) & (w + rng > last_micros)
+    )
+
+
+DAY_SECONDS = 86_400
+
+
+def consecutive_pairs(kept: DataFrame, span_seconds: int) -> DataFrame:
+    """Each sample with the previous sample of its series, for pairs less than ``span_seconds`` apart.
+
+    Differences are taken inside (series, time block) partitions, blocks being at least a day and at
+    least ``span_seconds`` long, so no task holds a whole series. The first sample of a block is paired
+    with the last sample of the block before (a small per-block table); older predecessors are more
+    than ``span_seconds`` away and never needed.
+    """
+    keys = series_keys(kept)
+    block_micros = max(int(span_seconds), DAY_SECONDS) * MICROS_PER_SECOND
+    micros = F.unix_micros("ts")
+    rows = kept.select(
+        *keys, "labels_text", micros.alias("t"), "value",
+        ((micros - F.pmod(micros, F.lit(block_micros))) / block_micros).cast("long").alias("block"),
+    )
+    order = Window.partitionBy(*keys, "block").orderBy("t", "value")
+    stepped = rows.select(
+        *keys, "labels_text", "block", "t", "value",
+        F.lag("t").over(order).alias("prev_t"),
+        F.lag("value").over(order).alias("prev_value"),
+    )
+    # One row per (series, block), combined map-side: a small shuffle next to the samples' own.
+    block_ends = rows.groupBy(*keys, "block").agg(F.max(F.struct("t", "value")).alias("end")).select(
+        *keys, (F.col("block") + 1).alias("block"),
+        F.col("end.t").alias("edge_t"), F.col("end.value").alias("edge_value"),
+    )
+    paired = stepped.join(block_ends, [*keys, "block"], "left").select(
+        *keys, "labels_text", "t", "value",
+        F.coalesce("prev_t", "edge_t").alias("prev_t"),
+        F.when(F.col("prev_t").isNull(), F.col("edge_value"))
+        .otherwise(F.col("prev_value"))
+        .alias("prev_value"),
+    )
+    return paired.where(
+        F.col("prev_t").isNotNull()
+        & (F.col("t") - F.col("prev_t") < int(span_seconds) * MICROS_PER_SECOND)
+    )
 
 
 def counter_rate(kept: DataFrame, range_seconds: int, step_seconds: int) -> DataFrame:
@@ -214,30 +257,29 @@ def counter_rate(kept: DataFrame, range_seconds: int, step_seconds: int) -> Data
     (a reset); the sum is divided by the seconds from the window's first to its last sample. A window
     with fewer than two distinct sample times gives no row; nothing is extrapolated to the edges.
 
-    Each sample is copied to the ``range/step`` windows that hold it and the ordered differences are
-    taken within (series, window) partitions, whose size is bounded by the range, so no task ever
-    holds a whole series. The aggregate reuses the window's partitioning (one shuffle).
+    Consecutive pairs are formed once (see ``consecutive_pairs``); each pair goes to the windows that
+    hold both of its samples, and the windows are aggregated with a map-side combine. The samples
+    inside a window are a consecutive run, so its first sample is the earliest pair start and its last
+    sample the latest pair end.
     """
     keys = series_keys(kept)
-    copies = kept.withColumn(
-        "window_start", F.explode(windows_containing(F.col("ts"), range_seconds, step_seconds))
-    )
-    part = [*keys, "window_start"]
-    order = Window.partitionBy(*part).orderBy("ts", "value")
-    prev = F.lag("value").over(order)
+    pairs = consecutive_pairs(kept, range_seconds)
     increase = (
-        F.when(prev.isNull(), F.lit(0.0))
-        .when(F.col("value") < prev, F.col("value"))
-        .otherwise(F.col("value") - prev)
+        F.when(F.col("value") < F.col("prev_value"), F.col("value"))
+        .otherwise(F.col("value") - F.col("prev_value"))
     )
-    stepped = copies.withColumn("increase", increase)
-    agg = stepped.groupBy(*part).agg(
+    placed = pairs.select(
+        *keys, "labels_text", "t", "prev_t", increase.alias("increase"),
+        F.explode(_window_starts(F.col("prev_t"), F.col("t"), range_seconds, step_seconds)).alias("w"),
+    )
+    agg = placed.groupBy(*keys, "w").agg(
         F.sum("increase").alias("growth"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+        F.min("prev_t").alias("first_t"),
+        F.max("t").alias("last_t"),
         F.first("labels_text").alias("labels_text"),
     )
-    seconds = (F.unix_micros("last_ts") - F.unix_micros("first_ts")) / float(MICROS_PER_SECOND)
-    return agg.where(F.col("last_ts") > F.col("first_ts")).withColumn(
-        "rate", F.col("growth") / seconds
-    ).drop("growth", "first_ts", "last_ts")
+    seconds = (F.col("last_t") - F.col("first_t")) / float(MICROS_PER_SECOND)
+    return agg.where(F.col("last_t") > F.col("first_t")).select(
+        *keys, "labels_text", F.timestamp_micros("w").alias("window_start"),
+        (F.col("growth") / seconds).alias("rate"),
+    )

@@ -220,3 +220,50 @@ def test_percentiles_of_a_dominant_window_are_exact(spark):
         assert got[("hot", pp / 100.0)] == ordered[rank - 1]
     assert got[("cold", 50.0)] == 2.0 and got[("cold", 100.0)] == 3.0
     assert len(got) == 12
+
+
+def _brute_force_rates(samples, range_s, step_s):
+    out = {}
+    by_series: dict[str, list] = {}
+    for ts, inst, v in samples:
+        if v is None or math.isnan(v):
+            continue
+        by_series.setdefault(inst, []).append((ts, v))
+    for inst, pts in by_series.items():
+        pts = sorted(set(pts))
+        secs = [(t - T0).total_seconds() for t, _ in pts]
+        lo = int(math.floor((min(secs) - range_s) / step_s)) * step_s
+        for w in range(lo, int(max(secs)) + step_s, step_s):
+            inside = [(s, v) for s, (_, v) in zip(secs, pts) if w <= s < w + range_s]
+            if len(inside) < 2 or inside[-1][0] == inside[0][0]:
+                continue
+            growth = sum(b if b < a else b - a for (_, a), (_, b) in zip(inside, inside[1:]))
+            out[(f"instance={inst},job=kafka", w)] = growth / (inside[-1][0] - inside[0][0])
+    return out
+
+
+def test_counter_rate_matches_brute_force_across_midnight(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    start = 86_400 - 900  # fifteen minutes before the first midnight
+    for inst in ("b1", "b2", "b3"):
+        value = 0.0
+        s = start + rng.randint(0, 20)
+        while s < 86_400 + 900:
+            value = 0.0 if rng.random() < 0.05 else value + rng.randint(0, 50)
+            rows.append((at(s), "c", "kafka", inst, None, value))
+            if rng.random() < 0.1:
+                rows.append((at(s), "c", "kafka", inst, None, value))  # a stored copy
+            s += rng.randint(5, 70)
+    df = spark.createDataFrame(rows, SAMPLE_SCHEMA)
+    kept = series.kept_samples(df, "c")
+    for range_s, step_s in ((60, 60), (300, 60), (600, 120), (1800, 900)):
+        got = {
+            (r.labels_text, int((r.window_start.replace(tzinfo=timezone.utc) - T0).total_seconds())): r.rate
+            for r in series.counter_rate(kept, range_s, step_s).collect()
+        }
+        want = _brute_force_rates([(r[0], r[3], r[5]) for r in rows], range_s, step_s)
+        assert set(got) == set(want), (range_s, step_s)
+        assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)

@@ -89,12 +89,16 @@ def scale_series(kept: DataFrame, divisor: float) -> DataFrame:
 
 
 def on_grid(kept: DataFrame, step_seconds: int) -> DataFrame:
-    """Per series and bucket [k*step, (k+1)*step) the value of the latest sample."""
+    """Per series and bucket [k*step, (k+1)*step) the value of the latest sample.
+
+    Two samples of one series at the same time are stored copies, so ``max_by`` on the time needs no
+    tie-break and the aggregation stays hash-based.
+    """
     keys = series_keys(kept)
     return (
         kept.withColumn("bucket_start", bucket_start("ts", step_seconds))
         .groupBy(*keys, "bucket_start")
-        .agg(F.max(F.struct("ts", "value"))["value"].alias("value"))
+        .agg(F.max_by("value", "ts").alias("value"))
     )
 
 
@@ -120,10 +124,9 @@ def combine_series(kept: DataFrame, metric_a: str, metric_b: str, step_seconds:
     """
     labels = present_labels(kept, SAMPLE_LABELS)
     bucketed = kept.withColumn("bucket_start", bucket_start("ts", step_seconds))
-    latest = F.struct("ts", "value")
     per_bucket = bucketed.groupBy(*labels, "labels_text", "bucket_start").agg(
-        F.max(F.when(F.col("metric") == metric_a, latest))["value"].alias("a"),
-        F.max(F.when(F.col("metric") == metric_b, latest))["value"].alias("b"),
+        F.max_by(F.when(F.col("metric") == metric_a, F.col("value")), F.when(F.col("metric") == metric_a, F.col("ts"))).alias("a"),
+        F.max_by(F.when(F.col("metric") == metric_b, F.col("value")), F.when(F.col("metric") == metric_b, F.col("ts"))).alias("b"),
     )
     return per_bucket.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select(
         "bucket_start", "labels_text", (F.col("a") + F.col("b")).alias("value")
@@ -156,15 +159,15 @@ def latest_value(kept_with_missing: DataFrame) -> DataFrame:
     ``shown`` is the value as fixed-point text with three decimals, or 'N/A' for NULL or NaN.
     """
     latest = kept_with_missing.groupBy("metric", "labels_text").agg(
-        F.max(F.struct("ts", "value")).alias("last")
+        F.max("ts").alias("ts"), F.max_by("value", "ts").alias("value")
     )
-    value = F.col("last.value")
+    value = F.col("value")
     missing = value.isNull() | F.isnan(value)
     return latest.select(
         "metric",
         "labels_text",
-        F.col("last.ts").alias("ts"),
-        value.alias("value"),
+        "ts",
+        "value",
         F.when(missing, F.lit("N/A")).otherwise(F.format_string("%.3f", value)).alias("shown"),
     )
 

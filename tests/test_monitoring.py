@@ -267,3 +267,16 @@ def test_counter_rate_matches_brute_force_across_midnight(spark):
         want = _brute_force_rates([(r[0], r[3], r[5]) for r in rows], range_s, step_s)
         assert set(got) == set(want), (range_s, step_s)
         assert all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
+def test_latest_value_shows_missing_as_na(spark):
+    rows = [
+        (at(0), "up", "flink", "a", None, 5000.0), (at(60), "up", "flink", "a", None, None),
+        (at(0), "up", "flink", "b", None, 1.0), (at(60), "up", "flink", "b", None, float("nan")),
+        (at(0), "up", "flink", "c", None, None), (at(60), "up", "flink", "c", None, 61000.0),
+    ]
+    kept = series.kept_samples(spark.createDataFrame(rows, SAMPLE_SCHEMA), "up", keep_missing=True)
+    got = {r.labels_text: (r.value, r.shown) for r in series.latest_value(kept).collect()}
+    assert got["instance=a,job=flink"] == (None, "N/A")
+    assert got["instance=b,job=flink"][1] == "N/A"
+    assert got["instance=c,job=flink"] == (61000.0, "61000.000")

@@ -16,6 +16,21 @@ from numflow.functions.payload import decode_payload, parse_number
 
 RAW_COLUMNS = ("number", "ingestion_ts", "ingestion_hour")
 QUARANTINE_COLUMNS = ("invalid_number", "ingestion_ts", "ingestion_hour")
+# Where a layer row came from in the topic; stored beside the layer columns, NULL for other sources.
+LINEAGE_COLUMNS = ("source_partition", "source_offset")
+
+
+def _lineage(rows: DataFrame) -> list[str]:
+    return [c for c in LINEAGE_COLUMNS if c in rows.columns]
+
+
+def with_source_position(messages: DataFrame) -> DataFrame:
+    """The payload with the record's topic partition and offset, named as the layers store them."""
+    return messages.select(
+        "value",
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+    )
 
 
 def clock_column(clock: str | datetime | None) -> Column:
@@ -65,14 +80,14 @@ def with_partition_keys(rows: DataFrame, ts: str = "ingestion_ts") -> DataFrame:
 
 
 def shape_raw(accepted: DataFrame) -> DataFrame:
-    """Raw-layer columns of accepted rows (drops the payload text)."""
-    return accepted.select(*RAW_COLUMNS)
+    """Raw-layer columns of accepted rows (drops the payload text), with lineage when present."""
+    return accepted.select(*RAW_COLUMNS, *_lineage(accepted))
 
 
 def shape_quarantine(rejected: DataFrame) -> DataFrame:
-    """Quarantine rows: the payload text, unchanged, renamed ``invalid_number``."""
+    """Quarantine rows: the payload text, unchanged, renamed ``invalid_number``; lineage when present."""
     return rejected.select(
-        F.col("value").alias("invalid_number"), "ingestion_ts", "ingestion_hour"
+        F.col("value").alias("invalid_number"), "ingestion_ts", "ingestion_hour", *_lineage(rejected)
     )
 
 

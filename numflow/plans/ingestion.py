@@ -7,15 +7,16 @@ wrote, read back.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from numflow.operators import ingest as ops
 from numflow.session import fresh_dir, read_table
 from numflow.sources.messages import DEFAULT_TOPIC, read_messages
 from numflow.sources.tables import MESSAGE_SCHEMA, RAW_SCHEMA, Lakehouse
-from numflow.streaming.ingest import ingest_available, start_ingest
+from numflow.streaming.ingest import BatchRouter, ingest_available, stamped_records, start_ingest
 
 MESSAGES = "messages"
 MESSAGES_FILES = "messages.parquet"
@@ -63,9 +64,33 @@ def stamp_ingestion(
     return ops.stamp_ingestion(ops.typed(messages_table(spark, tables_dir)), clock)
 
 
-def route_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each record of the topic goes: raw (with its number) or quarantine (with its payload)."""
-    return ops.routed(ops.typed(messages_table(spark, tables_dir), "partition", "offset"))
+def route_batch(
+    spark: SparkSession, tables_dir: str, clock: str | datetime | None = None
+) -> DataFrame:
+    """Route the whole topic as one batch through the ingest router and read back where each record
+    went: raw (with its number) or quarantine (with its payload), by topic partition and offset.
+
+    The batch is stamped with one ``clock`` (now, by default) shared by both layer writes.
+    """
+    lake = Lakehouse(fresh_dir(spark, "route-batch"))
+    stamp = clock if clock is not None else datetime.now(timezone.utc)
+    batch = stamped_records(messages_table(spark, tables_dir), stamp)
+    BatchRouter(lake, "route-batch")(batch, 0)
+    raw = lake.raw(spark).select(
+        F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset"),
+        F.lit("raw").alias("destination"),
+        "number",
+        F.lit(None).cast("string").alias("invalid_number"),
+    )
+    rejected = lake.quarantine(spark).select(
+        F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset"),
+        F.lit("quarantine").alias("destination"),
+        F.lit(None).cast("int").alias("number"),
+        "invalid_number",
+    )
+    return raw.unionByName(rejected)
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ Three append-only layers live under one root folder:
 * ``raw/numbers``: accepted numbers, ``(number INT, ingestion_ts TIMESTAMP)`` in files, partitioned by
   ``ingestion_date / ingestion_hour / stream_id / batch_id``;
 * ``raw/invalid_numbers``: rejected payloads, ``(invalid_number STRING, ingestion_ts TIMESTAMP)``, same layout;
+* both raw layers also store each row's topic position (``source_partition``, ``source_offset``), so an
+  ingested record can be traced back to the delivery it came from;
 * ``silver/numbers_with_french_translation``: ``(number INT, number_to_french STRING,
   transformation_ts TIMESTAMP)`` plus the source ``ingestion_date`` and ``ingestion_hour`` of each row,
   partitioned by ``transformation_date``. (Only a date is partitioned on: a string partition column
@@ -47,6 +49,10 @@ QUARANTINE_SCHEMA = StructType(
         StructField("ingestion_hour", StringType()),
     ]
 )
+# Topic position of each ingested row, stored beside the raw and quarantine columns.
+LINEAGE_FIELDS = [StructField("source_partition", IntegerType()), StructField("source_offset", LongType())]
+RAW_FILE_SCHEMA = StructType(RAW_SCHEMA.fields + LINEAGE_FIELDS)
+QUARANTINE_FILE_SCHEMA = StructType(QUARANTINE_SCHEMA.fields + LINEAGE_FIELDS)
 SILVER_SCHEMA = StructType(
     [
         StructField("number", IntegerType()),
@@ -136,10 +142,10 @@ class Lakehouse:
 
     def raw(self, spark: SparkSession) -> DataFrame:
         """Raw layer with its partition columns; ``.select(*RAW_SCHEMA.names)`` gives the table view."""
-        return read_layout(spark, self.raw_path, RAW_SCHEMA, RAW_PARTITIONS)
+        return read_layout(spark, self.raw_path, RAW_FILE_SCHEMA, RAW_PARTITIONS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return read_layout(spark, self.quarantine_path, QUARANTINE_SCHEMA, RAW_PARTITIONS)
+        return read_layout(spark, self.quarantine_path, QUARANTINE_FILE_SCHEMA, RAW_PARTITIONS)
 
     def silver(self, spark: SparkSession) -> DataFrame:
         return read_layout(spark, self.silver_path, SILVER_FILE_SCHEMA, SILVER_PARTITIONS)
@@ -201,8 +207,8 @@ def create_tables(spark: SparkSession, lake: Lakehouse, prefix: str = "") -> dic
     }
     for schema_name in {n.split(".")[0] for n in names.values()}:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema_name}`")
-    register_table(spark, names["raw"], lake.raw_path, RAW_SCHEMA, RAW_PARTITIONS)
-    register_table(spark, names["quarantine"], lake.quarantine_path, QUARANTINE_SCHEMA, RAW_PARTITIONS)
+    register_table(spark, names["raw"], lake.raw_path, RAW_FILE_SCHEMA, RAW_PARTITIONS)
+    register_table(spark, names["quarantine"], lake.quarantine_path, QUARANTINE_FILE_SCHEMA, RAW_PARTITIONS)
     register_table(spark, names["silver"], lake.silver_path, SILVER_FILE_SCHEMA, SILVER_PARTITIONS)
     return names
 

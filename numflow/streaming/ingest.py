@@ -16,6 +16,7 @@ and a replayed batch keeps its original ``ingestion_ts``.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from numflow.functions.clock import utc_hour_label
 from numflow.operators.ingest import (
-    QUARANTINE_COLUMNS,
-    RAW_COLUMNS,
     invalid_rows,
     shape_quarantine,
     shape_raw,
     stamp_ingestion,
     typed,
     valid_rows,
+    with_source_position,
 )
 from numflow.sources import writers
 from numflow.sources.tables import Lakehouse
@@ -51,12 +51,17 @@ def stream_id_for(spark: SparkSession, checkpoint: str) -> str:
 
 
 def stamped_stream(messages: DataFrame) -> DataFrame:
-    """The payload bytes with the micro-batch's clock and hour, per record.
+    """The payload bytes and topic position with the micro-batch's clock and hour, per record.
 
     The clock is taken in the streaming plan, where it is the batch's recorded processing time; the
     payload is typed inside the batch (see ``BatchRouter.typed_batch``).
     """
-    rows = stamp_ingestion(messages.select("value"))
+    return stamped_records(messages)
+
+
+def stamped_records(messages: DataFrame, clock: str | datetime | None = None) -> DataFrame:
+    """Payload and topic position of each record, stamped with ``clock`` (processing time if None)."""
+    rows = stamp_ingestion(with_source_position(messages), clock)
     return rows.withColumn("ingestion_hour", utc_hour_label("ingestion_ts"))
 
 
@@ -68,17 +73,15 @@ class BatchRouter:
         self.stream_id = stream_id
 
     def write_raw(self, rows: DataFrame, batch_id: int) -> None:
+        accepted = shape_raw(valid_rows(rows))
         writers.write_layer_batch(
-            shape_raw(valid_rows(rows)), self.lake.raw_path, RAW_COLUMNS, self.stream_id, batch_id
+            accepted, self.lake.raw_path, accepted.columns, self.stream_id, batch_id
         )
 
     def write_quarantine(self, rows: DataFrame, batch_id: int) -> None:
+        rejected = shape_quarantine(invalid_rows(rows))
         writers.write_layer_batch(
-            shape_quarantine(invalid_rows(rows)),
-            self.lake.quarantine_path,
-            QUARANTINE_COLUMNS,
-            self.stream_id,
-            batch_id,
+            rejected, self.lake.quarantine_path, rejected.columns, self.stream_id, batch_id
         )
 
     def write_counts(self, rows: DataFrame, batch_id: int) -> None:
@@ -103,7 +106,7 @@ class BatchRouter:
         Parallelism comes from the source; for a topic with few partitions, the broker source's
         ``minPartitions`` option (passed through ``read_messages(options=...)``) splits offset ranges.
         """
-        return typed(batch, "ingestion_ts", "ingestion_hour")
+        return typed(batch, *[c for c in batch.columns if c != "value"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.typed_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)

@@ -208,3 +208,13 @@ def test_stream_counters_resume_from_checkpoint(spark, tables_medium):
     streamed = current_totals(spark, f"{root}/log")
     batch = intervals.interval_counters(events, 3600)
     assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
+
+
+def test_routed_batch_reads_back_from_both_layers(spark, tables_small):
+    from numflow.plans import ingestion
+
+    got = ingestion.route_batch(spark, tables_small, "2024-11-25 12:34:56")
+    typed = ops.typed(read_table(spark, tables_small, "messages"), "partition", "offset")
+    want = ops.routed(typed)
+    assert got.columns == want.columns
+    assert as_multiset(got.collect()) == as_multiset(want.collect())

@@ -103,9 +103,14 @@ def routed(typed_rows: DataFrame) -> DataFrame:
 
 
 def batch_totals(typed_rows: DataFrame) -> DataFrame:
-    """One row of valid, invalid and total counts; zeros for an empty input."""
+    """One row: the batch clock (``ts``), valid, invalid and total counts; zeros for an empty batch.
+
+    The clock is the rows' ``ingestion_ts`` (one value per batch); an empty batch has no rows to take it
+    from and reports the current time.
+    """
     accepted = F.col("number").isNotNull()
     return typed_rows.agg(
+        F.coalesce(F.max("ingestion_ts"), F.current_timestamp()).alias("ts"),
         F.count_if(accepted).cast("long").alias("valid"),
         F.count_if(~accepted).cast("long").alias("invalid"),
     ).withColumn("total", F.col("valid") + F.col("invalid"))

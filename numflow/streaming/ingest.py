@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from numflow.functions.clock import utc_hour_label
 from numflow.operators.ingest import (
+    batch_totals,
     invalid_rows,
     shape_quarantine,
     shape_raw,
@@ -85,16 +86,11 @@ class BatchRouter:
         )
 
     def write_counts(self, rows: DataFrame, batch_id: int) -> None:
-        accepted = F.col("number").isNotNull()
-        counts = rows.agg(
-            F.coalesce(F.max("ingestion_ts"), F.current_timestamp()).alias("ts"),
-            F.count_if(accepted).cast("long").alias("valid"),
-            F.count_if(~accepted).cast("long").alias("invalid"),
-        ).select(
+        counts = batch_totals(rows).select(
             "ts",
             "valid",
             "invalid",
-            (F.col("valid") + F.col("invalid")).alias("total"),
+            "total",
             F.lit(self.stream_id).alias("stream_id"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )

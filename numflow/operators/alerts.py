@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from numflow.functions.clock import MICROS_PER_SECOND, bucket_start
-from numflow.operators.joins import broadcast_if_small
+from numflow.operators.joins import broadcast_if_small, small_values
 
 _COMPARISONS = {
     "<": lambda a, b: a < b,
@@ -68,6 +68,9 @@ def volume_alert(events: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.where(F.col("source") == "metric_events").select(
         "rule_id", "metric", "measure", "op", "threshold", "hold_seconds", "step_seconds"
     )
+    wanted = small_values(rules, "metric")
+    if wanted is not None:
+        events = events.where(F.col("metric").isin(wanted))
     matched = events.where(F.col("value").isNotNull()).join(
         broadcast_if_small(rules), "metric"
     )
@@ -119,8 +122,10 @@ def sustained_alert(kept: DataFrame, rules: DataFrame) -> DataFrame:
             )
         ).alias("tick"),
     )
+    wanted = small_values(rules, "metric")
+    candidates = kept if wanted is None else kept.where(F.col("metric").isin(wanted))
     live = (
-        kept.select("metric", "ts", "labels_text")
+        candidates.select("metric", "ts", "labels_text")
         .join(small_rules.select("rule_id", "metric", "step_seconds"), "metric")
         .withColumn("tick", bucket_start("ts", step))
         .groupBy("rule_id", "tick")

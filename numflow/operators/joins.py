@@ -18,3 +18,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def small_values(df: DataFrame, column: str, max_rows: int = BROADCAST_ROW_LIMIT) -> list | None:
+    """The distinct values of ``column`` when there are at most ``max_rows`` of them, else None.
+
+    Used to turn a join against a small table into an ``isin`` filter that reaches the scan of the
+    large side as well.
+    """
+    values = df.select(column).distinct().limit(max_rows + 1).collect()
+    if len(values) > max_rows:
+        return None
+    return [row[0] for row in values]

@@ -75,12 +75,16 @@ def volume_alert(events: DataFrame, rules: DataFrame) -> DataFrame:
         broadcast_if_small(rules), "metric"
     )
     bucketed = matched.withColumn("interval_start", bucket_start("ts", F.col("step_seconds")))
-    per_interval = bucketed.groupBy(
-        "rule_id", "measure", "op", "threshold", "hold_seconds", "step_seconds", "interval_start"
-    ).agg(
-        F.sum("value").alias("_sum"),
-        F.max("value").alias("_max"),
-        F.max(F.struct("ts", "value"))["value"].alias("_last"),
+    keys = ["rule_id", "measure", "op", "threshold", "hold_seconds", "step_seconds", "interval_start"]
+    # Per exact time first (sum and largest value), so the latest value is a plain max_by and every
+    # step is a hash aggregation.
+    per_time = bucketed.groupBy(*keys, "ts").agg(
+        F.sum("value").alias("_sum"), F.max("value").alias("_max")
+    )
+    per_interval = per_time.groupBy(*keys).agg(
+        F.sum("_sum").alias("_sum"),
+        F.max("_max").alias("_max"),
+        F.max_by("_max", "ts").alias("_last"),
     )
     measure = (
         F.when(F.col("measure") == "sum", F.col("_sum"))

@@ -32,13 +32,18 @@ def interval_counters(events: DataFrame, interval_seconds: int) -> DataFrame:
 
 
 def interval_gauges(events: DataFrame, interval_seconds: int) -> DataFrame:
-    """Last gauge reading per metric and window; ties on time go to the larger value."""
-    return (
+    """Last gauge reading per metric and window; ties on time go to the larger value.
+
+    Readings are first reduced to the largest per exact time, so the latest one is a plain ``max_by``
+    and both steps stay hash aggregations.
+    """
+    per_time = (
         _of_kind(events, "gauge", interval_seconds)
         .where(F.col("value").isNotNull())
-        .groupBy("metric", "window_start")
-        .agg(F.max(F.struct("ts", "value"))["value"].alias("value"))
+        .groupBy("metric", "window_start", "ts")
+        .agg(F.max("value").alias("value"))
     )
+    return per_time.groupBy("metric", "window_start").agg(F.max_by("value", "ts").alias("value"))
 
 
 def interval_sets(events: DataFrame, interval_seconds: int) -> DataFrame:

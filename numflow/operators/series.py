@@ -236,10 +236,10 @@ def consecutive_pairs(kept: DataFrame, span_seconds: int) -> DataFrame:
         F.lag("value").over(order).alias("prev_value"),
     )
     # One row per (series, block), combined map-side: a small shuffle next to the samples' own.
-    block_ends = rows.groupBy(*keys, "block").agg(F.max(F.struct("t", "value")).alias("end")).select(
-        *keys, (F.col("block") + 1).alias("block"),
-        F.col("end.t").alias("edge_t"), F.col("end.value").alias("edge_value"),
-    )
+    # Equal times within a series are stored copies, so max_by needs no tie-break.
+    block_ends = rows.groupBy(*keys, "block").agg(
+        F.max("t").alias("edge_t"), F.max_by("value", "t").alias("edge_value")
+    ).select(*keys, (F.col("block") + 1).alias("block"), "edge_t", "edge_value")
     paired = stepped.join(block_ends, [*keys, "block"], "left").select(
         *keys, "labels_text", "t", "value",
         F.coalesce("prev_t", "edge_t").alias("prev_t"),

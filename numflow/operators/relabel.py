@@ -89,15 +89,38 @@ def _expand(raw: Column, rule: Rule, template: str) -> Column:
     return F.regexp_replace(raw, _whole(rule.pattern), template)
 
 
+def _labels_text(raw: Column, rule: Rule) -> Column:
+    """``name=value`` for the rule's non-empty labels, sorted by name, joined by ','.
+
+    Label names written out in the rule are ordered here, once; only a rule with several computed
+    label names needs the ordering at run time.
+    """
+    if not rule.labels:
+        return F.lit("")
+    computed = [k for k, _ in rule.labels if "$" in k]
+    if not computed:
+        parts = []
+        for name, template in sorted(rule.labels):
+            value = _expand(raw, rule, template)
+            parts.append(F.when(value != "", F.concat(F.lit(f"{name}="), value)))
+        return F.concat_ws(",", *parts)
+    if len(rule.labels) == 1:
+        name, template = rule.labels[0]
+        value = _expand(raw, rule, template)
+        return F.when(value != "", F.concat(_expand(raw, rule, name), F.lit("="), value)).otherwise(
+            F.lit("")
+        )
+    return pairs_text([(_expand(raw, rule, k), _expand(raw, rule, v)) for k, v in rule.labels])
+
+
 def rewrite(raw: Column, rules: Sequence[Rule] = BROKER_RULES) -> Column:
     """Struct (rule, metric, labels_text) of the first rule that matches the whole name, else NULL."""
     branches = []
     for index, rule in enumerate(rules):
-        pairs = [(_expand(raw, rule, k), _expand(raw, rule, v)) for k, v in rule.labels]
         result = F.struct(
             F.lit(index).alias("rule"),
             F.lower(_expand(raw, rule, rule.name)).alias("metric"),
-            (pairs_text(pairs) if pairs else F.lit("")).alias("labels_text"),
+            _labels_text(raw, rule).alias("labels_text"),
         )
         branches.append(F.when(raw.rlike(_whole(rule.pattern)), result))
     return F.coalesce(*branches)

@@ -158,3 +158,12 @@ def preview_rows(raw: DataFrame, n: int = 20) -> DataFrame:
 def as_of(raw: DataFrame, bound: str | datetime) -> DataFrame:
     """The append-only layer as it stood at ``bound``: rows stamped at or before it."""
     return raw.where(F.col("ingestion_ts") <= F.lit(utc_instant(bound)))
+
+
+def as_of_batch(layer: DataFrame, stream_id: str, batch_id: int) -> DataFrame:
+    """A lakehouse layer as one stream had written it up to and including micro-batch ``batch_id``.
+
+    Both columns are partition columns of the layer, so the filter prunes folders. Rows of other
+    streams are kept: their batches are numbered independently.
+    """
+    return layer.where((F.col("stream_id") != stream_id) | (F.col("batch_id") <= batch_id))

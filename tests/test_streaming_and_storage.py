@@ -218,3 +218,21 @@ def test_routed_batch_reads_back_from_both_layers(spark, tables_small):
     want = ops.routed(typed)
     assert got.columns == want.columns
     assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_raw_layer_as_of_a_batch(spark, tables_small):
+    from numflow.operators.layers import as_of_batch
+
+    root = fresh_dir(spark, "test-as-of-batch")
+    _record(spark, tables_small, f"{root}/topic", F.lit(True))
+    lake = Lakehouse(f"{root}/lake")
+    ingest_available(spark, read_messages(spark, path=f"{root}/topic", max_per_trigger=1), lake, f"{root}/ckpt")
+    raw = lake.raw(spark)
+    sid = raw.select("stream_id").first()[0]
+    per_batch = {r.batch_id: r.n for r in raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert len(per_batch) >= 2
+    first = min(per_batch)
+    assert as_of_batch(raw, sid, first).count() == per_batch[first]
+    assert as_of_batch(raw, sid, max(per_batch)).count() == raw.count()
+    plan = as_of_batch(raw, sid, first)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "batch_id" in plan

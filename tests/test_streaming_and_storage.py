@@ -236,3 +236,24 @@ def test_raw_layer_as_of_a_batch(spark, tables_small):
     assert as_of_batch(raw, sid, max(per_batch)).count() == raw.count()
     plan = as_of_batch(raw, sid, first)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "batch_id" in plan
+
+
+def test_streamed_member_estimates_equal_batch_estimates(spark, tables_medium):
+    from numflow.streaming.counters import current_members, start_stream_members
+
+    root = fresh_dir(spark, "test-members")
+    events = read_table(spark, tables_medium, "metric_events")
+    source = f"{root}/events"
+    middle = events.agg(F.percentile_approx(F.unix_micros("ts"), 0.5)).first()[0]
+    events.where(F.unix_micros("ts") <= middle).write.mode("append").parquet(source)
+
+    def run():
+        stream = spark.readStream.schema(events.schema).parquet(source)
+        start_stream_members(stream, f"{root}/log", f"{root}/ckpt", available_now=True).awaitTermination()
+
+    run()
+    events.where(F.unix_micros("ts") > middle).write.mode("append").parquet(source)
+    run()
+    streamed = current_members(spark, f"{root}/log")
+    batch = intervals.approx_interval_sets(events, 3600)
+    assert as_multiset(streamed.collect()) == as_multiset(batch.collect())

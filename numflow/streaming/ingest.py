@@ -46,9 +46,9 @@ def stream_id_for(spark: SparkSession, checkpoint: str) -> str:
     The marker is written with ``mode("ignore")``, which leaves an existing one untouched.
     """
     marker = f"{checkpoint}/stream_id"
-    candidate = spark.createDataFrame([(uuid.uuid4().hex,)], "value string").coalesce(1)
-    candidate.write.mode("ignore").text(marker)
-    return spark.read.text(marker).first()[0]
+    candidate = spark.createDataFrame([(uuid.uuid4().hex,)], "stream_id string").coalesce(1)
+    candidate.write.mode("ignore").parquet(marker)
+    return spark.read.schema("stream_id string").parquet(marker).first()[0]
 
 
 def stamped_stream(messages: DataFrame) -> DataFrame:

@@ -199,13 +199,17 @@ def live_series_count(kept_all: DataFrame, metric: str, step_seconds: int) -> Da
 
 
 def _window_starts(first_micros: Column, last_micros: Column, range_seconds: int, step_seconds: int) -> Column:
-    """Starts of every window [k*step, k*step + range) holding both instants (first <= last)."""
+    """Starts of every window [k*step, k*step + range) holding both instants (first <= last).
+
+    k runs from the first window starting after ``last - range`` to the last one starting at or before
+    ``first``; an empty range yields one candidate that the final filter removes.
+    """
     step = int(step_seconds) * MICROS_PER_SECOND
     rng = int(range_seconds) * MICROS_PER_SECOND
-    last_k = (first_micros - F.pmod(first_micros, F.lit(step))) / step
+    k_high = (first_micros - F.pmod(first_micros, F.lit(step))) / step
     shifted = last_micros - rng
-    first_k = (shifted - F.pmod(shifted, F.lit(step))) / step + 1
-    ks = F.sequence(first_k.cast("long"), F.greatest(first_k, last_k).cast("long"))
+    k_low = (shifted - F.pmod(shifted, F.lit(step))) / step + 1
+    ks = F.sequence(k_low.cast("long"), F.greatest(k_low, k_high).cast("long"))
     return F.filter(
         F.transform(ks, lambda k: k * step), lambda w: (w <= first_micros) & (w + rng > last_micros)
     )

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from numflow.functions.clock import utc_date, utc_hour_label, utc_instant
+from numflow.functions.clock import bucket_start, utc_date, utc_hour_label, utc_instant
 from numflow.functions.payload import decode_payload, parse_number
 
 RAW_COLUMNS = ("number", "ingestion_ts", "ingestion_hour")
@@ -155,3 +155,20 @@ def redeliveries(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("offsets"),
         F.sum(F.col("copies") - 1).cast("long").alias("redelivered"),
     )
+
+
+def partition_balance(messages: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Per topic partition and producer-time bucket: records, payload bytes and distinct producer keys.
+
+    One combined aggregate (the distinct keys are counted in Spark's two-step distinct aggregation),
+    so a hot key or partition does not gather its records into one task.
+    """
+    return (
+        messages.withColumn("bucket_start", bucket_start("timestamp", bucket_seconds))
+        .groupBy("topic", "partition", "bucket_start")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("payload_bytes"),
+            F.count_distinct("key").alias("producer_keys"),
+        )
+    )

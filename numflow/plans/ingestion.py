@@ -108,6 +108,11 @@ def redelivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.redeliveries(messages_table(spark, tables_dir))
 
 
+def topic_partition_balance(spark: SparkSession, tables_dir: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Records, payload bytes and distinct producer keys per topic partition and hour of producer time."""
+    return ops.partition_balance(messages_table(spark, tables_dir), bucket_seconds)
+
+
 def source_messages(
     spark: SparkSession,
     tables_dir: str,

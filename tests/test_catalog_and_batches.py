@@ -36,6 +36,11 @@ def test_layer_tables_in_the_catalog(spark, tables_small):
     ).collect()
     assert sum(r.n for r in hours) == raw.count()
     assert all(len(r.ingestion_hour) == 2 for r in hours)
+    one_hour = spark.table(names["raw"]).where(
+        (F.col("ingestion_date") == F.lit("2024-11-25").cast("date")) & (F.col("ingestion_hour") == "14")
+    )
+    plan = one_hour._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "ingestion_hour" in plan and "ingestion_date" in plan
     # Creating again leaves the data alone.
     create_tables(spark, lake, prefix)
     assert scan_table(spark, names["raw"]).count() == raw.count()

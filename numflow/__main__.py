@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job on the active (or a new) session."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"numflow-{args.command}").getOrCreate()
     lake = Lakehouse(args.lake.rstrip("/"))

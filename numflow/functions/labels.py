@@ -17,6 +17,7 @@ SAMPLE_LABELS = ("job", "instance", "area", "gc", "topic", "job_name", "task_nam
 
 
 def present_labels(df: DataFrame, candidates: Iterable[str] = SAMPLE_LABELS) -> list[str]:
+    """The label columns, out of ``candidates``, that the frame has."""
     cols = set(df.columns)
     return [c for c in candidates if c in cols]
 

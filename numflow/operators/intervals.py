@@ -110,11 +110,13 @@ def interval_percentiles(events: DataFrame, interval_seconds: int) -> DataFrame:
         (F.sum("slice_rows").over(upto) - F.col("slice_rows")).alias("before"),
         F.sum("slice_rows").over(Window.partitionBy(*group)).alias("total"),
     )
-    wanted = (
-        placed.select(*group, "slice", "slice_rows", "before", F.explode(_nearest_ranks(F.col("total"))).alias("t"))
-        .where((F.col("t.rank") > F.col("before")) & (F.col("t.rank") <= F.col("before") + F.col("slice_rows")))
-        .select(*group, "slice", F.col("t.p").alias("p"), (F.col("t.rank") - F.col("before")).alias("local_rank"))
+    ranks = placed.select(
+        *group, "slice", "slice_rows", "before", F.explode(_nearest_ranks(F.col("total"))).alias("t")
     )
+    rank = F.col("t.rank")
+    wanted = ranks.where(
+        (rank > F.col("before")) & (rank <= F.col("before") + F.col("slice_rows"))
+    ).select(*group, "slice", F.col("t.p").alias("p"), (rank - F.col("before")).alias("local_rank"))
     in_slice = Window.partitionBy(*group, "slice").orderBy("value").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

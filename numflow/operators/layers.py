@@ -34,6 +34,7 @@ def hour_slice(raw: DataFrame, day: str, hour: str | int) -> DataFrame:
 
 
 def with_spelling(rows: DataFrame, number: str = "number") -> DataFrame:
+    """Add ``number_to_french`` (NULL outside 0-9999)."""
     return rows.withColumn("number_to_french", spell_french(number))
 
 
@@ -56,6 +57,7 @@ def spelled_number_counts(raw_slice: DataFrame) -> DataFrame:
 
 
 def with_ingestion_date(rows: DataFrame) -> DataFrame:
+    """Add the UTC ingestion day unless the frame already carries it as a partition column."""
     if "ingestion_date" in rows.columns:
         return rows
     return rows.withColumn("ingestion_date", utc_date("ingestion_ts"))
@@ -118,6 +120,7 @@ def top_rejected_payloads(quarantine: DataFrame, k: int = 10) -> DataFrame:
 
 
 def number_frequency(raw: DataFrame) -> DataFrame:
+    """Occurrences per (ingestion day, number); NULL numbers form their own group."""
     return (
         with_ingestion_date(raw)
         .groupBy("ingestion_date", "number")
@@ -135,6 +138,7 @@ def approx_distinct_numbers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def partition_row_counts(raw: DataFrame) -> DataFrame:
+    """Rows per (ingestion day, stored hour) partition."""
     return (
         with_ingestion_date(raw)
         .groupBy("ingestion_date", "ingestion_hour")

@@ -25,6 +25,8 @@ from numflow.operators.joins import BROADCAST_ROW_LIMIT
 
 @dataclass(frozen=True)
 class Rule:
+    """One rewrite rule: whole-name pattern, name template, label templates and optional metric type."""
+
     pattern: str
     name: str
     labels: tuple[tuple[str, str], ...] = field(default_factory=tuple)
@@ -127,6 +129,7 @@ def rewrite(raw: Column, rules: Sequence[Rule] = BROKER_RULES) -> Column:
 
 
 def matches_any(raw: Column, rules: Sequence[Rule] = BROKER_RULES) -> Column:
+    """True when any rule matches the whole name."""
     cond = F.lit(False)
     for rule in rules:
         cond = cond | raw.rlike(_whole(rule.pattern))
@@ -163,7 +166,11 @@ def relabel(
         return named.select("ts", "instance", "metric", "labels_text", "value")
     rewritten = once.withColumn("_m", rewrite(F.col("raw_name"), rules)).where(F.col("_m").isNotNull())
     return rewritten.select(
-        "ts", "instance", F.col("_m.metric").alias("metric"), F.col("_m.labels_text").alias("labels_text"), "value"
+        "ts",
+        "instance",
+        F.col("_m.metric").alias("metric"),
+        F.col("_m.labels_text").alias("labels_text"),
+        "value",
     )
 
 

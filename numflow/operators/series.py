@@ -30,6 +30,7 @@ def normalised(samples: DataFrame, labels: Sequence[str] | None = None) -> DataF
 
 
 def matcher_condition(matchers: Sequence[Matcher], labels: Sequence[str]) -> Column:
+    """All matchers as one predicate; a missing label reads as ''."""
     cond = F.lit(True)
     for name, op, text in matchers:
         value = label_or_empty(name, labels)
@@ -68,6 +69,7 @@ def kept_samples(
 
 
 def series_keys(df: DataFrame) -> list[str]:
+    """Columns identifying a series: the metric and every label column."""
     return ["metric", *present_labels(df, SAMPLE_LABELS)]
 
 
@@ -80,6 +82,7 @@ def distinct_samples(kept: DataFrame) -> DataFrame:
 
 
 def select_series(kept: DataFrame) -> DataFrame:
+    """One row per kept sample: ts, metric, labels_text, value."""
     return distinct_samples(kept).select("ts", "metric", "labels_text", "value")
 
 
@@ -103,6 +106,7 @@ def on_grid(kept: DataFrame, step_seconds: int) -> DataFrame:
 
 
 def remaining_labels(df: DataFrame, without: Sequence[str]) -> list[str]:
+    """Label columns left after removing ``without``."""
     return [c for c in present_labels(df, SAMPLE_LABELS) if c not in set(without)]
 
 
@@ -124,9 +128,11 @@ def combine_series(kept: DataFrame, metric_a: str, metric_b: str, step_seconds:
     """
     labels = present_labels(kept, SAMPLE_LABELS)
     bucketed = kept.withColumn("bucket_start", bucket_start("ts", step_seconds))
+    is_a = F.col("metric") == metric_a
+    is_b = F.col("metric") == metric_b
     per_bucket = bucketed.groupBy(*labels, "labels_text", "bucket_start").agg(
-        F.max_by(F.when(F.col("metric") == metric_a, F.col("value")), F.when(F.col("metric") == metric_a, F.col("ts"))).alias("a"),
-        F.max_by(F.when(F.col("metric") == metric_b, F.col("value")), F.when(F.col("metric") == metric_b, F.col("ts"))).alias("b"),
+        F.max_by(F.when(is_a, F.col("value")), F.when(is_a, F.col("ts"))).alias("a"),
+        F.max_by(F.when(is_b, F.col("value")), F.when(is_b, F.col("ts"))).alias("b"),
     )
     return per_bucket.where(F.col("a").isNotNull() & F.col("b").isNotNull()).select(
         "bucket_start", "labels_text", (F.col("a") + F.col("b")).alias("value")
@@ -198,7 +204,9 @@ def live_series_count(kept_all: DataFrame, metric: str, step_seconds: int) -> Da
     )
 
 
-def _window_starts(first_micros: Column, last_micros: Column, range_seconds: int, step_seconds: int) -> Column:
+def _window_starts(
+    first_micros: Column, last_micros: Column, range_seconds: int, step_seconds: int
+) -> Column:
     """Starts of every window [k*step, k*step + range) holding both instants (first <= last).
 
     k runs from the first window starting after ``last - range`` to the last one starting at or before

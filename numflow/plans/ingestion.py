@@ -23,6 +23,7 @@ MESSAGES_FILES = "messages.parquet"
 
 
 def messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recorded topic as a table."""
     return read_table(spark, tables_dir, MESSAGES)
 
 
@@ -37,10 +38,12 @@ def type_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose payload is accepted, with the payload text and its value."""
     return ops.valid_rows(ops.typed(messages_table(spark, tables_dir)))
 
 
 def invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload text of the messages that are rejected, NULL and empty payloads included."""
     return ops.invalid_rows(ops.typed(messages_table(spark, tables_dir))).select("value")
 
 

@@ -33,10 +33,12 @@ EXAMPLE_AS_OF = datetime.fromisoformat("2024-11-26T00:00:00+00:00")
 
 
 def raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored raw layer."""
     return read_table(spark, tables_dir, RAW)
 
 
 def quarantine_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored quarantine layer."""
     return read_table(spark, tables_dir, QUARANTINE)
 
 
@@ -87,26 +89,32 @@ def spelled_number_counts(
 
 
 def unspellable_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingestion day and hour: rows, and rows without a spelling by reason."""
     return ops.unspellable_numbers(raw_table(spark, tables_dir))
 
 
 def hourly_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingestion day and hour: raw rows, quarantine rows and the rejected share."""
     return ops.hourly_layer_counts(raw_table(spark, tables_dir), quarantine_table(spark, tables_dir))
 
 
 def top_rejected_payloads(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Per ingestion day, the ``k`` most frequent rejected payloads."""
     return ops.top_rejected_payloads(quarantine_table(spark, tables_dir), k)
 
 
 def number_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingestion day, how often each number arrived."""
     return ops.number_frequency(raw_table(spark, tables_dir))
 
 
 def approx_distinct_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct numbers per ingestion day and hour."""
     return ops.approx_distinct_numbers(raw_table(spark, tables_dir))
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` raw rows in a repeatable order."""
     return ops.preview_rows(raw_table(spark, tables_dir), n)
 
 

@@ -1,4 +1,4 @@
-"""Monitoring jobs over ``metric_events``, ``samples``, ``jmx_samples`` and ``alert_rules`` in a tables folder.
+"""Monitoring jobs over the ``metric_events``, ``samples``, ``jmx_samples`` and ``alert_rules`` tables.
 
 Collector-style interval aggregates, the dashboard panels of the broker and stream-processor boards, the
 alert rules, and the broker exporter's renaming. Each job takes ``(spark, tables_dir)`` plus keyword
@@ -27,14 +27,17 @@ OVERVIEW_STEP = 3 * HOUR
 
 
 def events_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The metric events as received by the collector."""
     return read_table(spark, tables_dir, "metric_events")
 
 
 def samples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scraped samples."""
     return read_table(spark, tables_dir, "samples")
 
 
 def rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert rules."""
     return read_table(spark, tables_dir, "alert_rules")
 
 
@@ -42,28 +45,34 @@ def rules_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def interval_counters(spark: SparkSession, tables_dir: str, interval_seconds: int = HOUR) -> DataFrame:
+    """Counter totals per metric and interval."""
     return intervals.interval_counters(events_table(spark, tables_dir), interval_seconds)
 
 
 def interval_gauges(spark: SparkSession, tables_dir: str, interval_seconds: int = HOUR) -> DataFrame:
+    """Last gauge reading per metric and interval."""
     return intervals.interval_gauges(events_table(spark, tables_dir), interval_seconds)
 
 
 def interval_sets(spark: SparkSession, tables_dir: str, interval_seconds: int = HOUR) -> DataFrame:
+    """Distinct set members per metric and interval."""
     return intervals.interval_sets(events_table(spark, tables_dir), interval_seconds)
 
 
 def approx_interval_sets(spark: SparkSession, tables_dir: str, interval_seconds: int = HOUR) -> DataFrame:
+    """Estimated distinct set members per metric and interval."""
     return intervals.approx_interval_sets(events_table(spark, tables_dir), interval_seconds)
 
 
 def interval_percentiles(spark: SparkSession, tables_dir: str, interval_seconds: int = HOUR) -> DataFrame:
+    """Exact timing percentiles per metric and interval."""
     return intervals.interval_percentiles(events_table(spark, tables_dir), interval_seconds)
 
 
 def approx_interval_percentiles(
     spark: SparkSession, tables_dir: str, interval_seconds: int = HOUR
 ) -> DataFrame:
+    """Approximate timing percentiles per metric and interval (exact maximum)."""
     return intervals.approx_interval_percentiles(events_table(spark, tables_dir), interval_seconds)
 
 
@@ -96,6 +105,7 @@ def select_series(
     metric: str = "kafka_server_brokertopicmetrics_messagesin_total",
     matchers: Sequence[series.Matcher] = (("job", "=", "kafka"), ("topic", "!=", "")),
 ) -> DataFrame:
+    """Samples of one metric that satisfy label matchers."""
     kept = series.kept_samples(samples_table(spark, tables_dir), metric, matchers)
     return series.select_series(kept)
 
@@ -106,6 +116,7 @@ def scale_series(
     metric: str = "flink_jobmanager_Status_JVM_GarbageCollector_PS_Scavenge_Time",
     divisor: float = 1000.0,
 ) -> DataFrame:
+    """Samples of one metric divided by a constant."""
     kept = series.kept_samples(samples_table(spark, tables_dir), metric)
     return series.scale_series(kept, divisor)
 
@@ -117,6 +128,7 @@ def combine_series(
     metric_b: str = "flink_taskmanager_Status_JVM_GarbageCollector_G1_Young_Generation_Time",
     step_seconds: int = HOUR,
 ) -> DataFrame:
+    """Sum of two metrics per shared label set and time bucket."""
     kept = series.kept_samples(samples_table(spark, tables_dir), [metric_a, metric_b])
     return series.combine_series(kept, metric_a, metric_b, step_seconds)
 
@@ -129,6 +141,7 @@ def sum_without(
     step_seconds: int = HOUR,
     matchers: Sequence[series.Matcher] = (),
 ) -> DataFrame:
+    """Per time bucket, a metric summed over series that differ only in the dropped labels."""
     kept = series.kept_samples(samples_table(spark, tables_dir), metric, matchers)
     summed = series.sum_without(series.on_grid(kept, step_seconds), without, "bucket_start")
     return summed.select("bucket_start", "labels_text", "value")
@@ -140,6 +153,7 @@ def live_series_count(
     metric: str = "flink_taskmanager_Status_JVM_CPU_Time",
     step_seconds: int = HOUR,
 ) -> DataFrame:
+    """Series of one metric reporting in each step, silent steps included as 0."""
     kept = series.kept_samples(samples_table(spark, tables_dir))
     return series.live_series_count(kept, metric, step_seconds)
 
@@ -168,6 +182,7 @@ def series_summary(
 def latest_value(
     spark: SparkSession, tables_dir: str, metric: str = "flink_jobmanager_job_uptime"
 ) -> DataFrame:
+    """Latest sample per series of one metric, missing values shown as N/A."""
     kept = series.kept_samples(samples_table(spark, tables_dir), metric, keep_missing=True)
     return series.latest_value(kept)
 
@@ -180,6 +195,7 @@ def counter_rate(
     step_seconds: int = OVERVIEW_STEP,
     matchers: Sequence[series.Matcher] = (),
 ) -> DataFrame:
+    """Per-second counter growth per series over sliding ranges."""
     kept = series.kept_samples(samples_table(spark, tables_dir), metric, matchers)
     return series.counter_rate(kept, range_seconds, step_seconds).select(
         "metric", "labels_text", "window_start", "rate"
@@ -206,6 +222,7 @@ def broker_cpu_rate(
 
 
 def broker_cpu_rate_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broker CPU panel at overview resolution (6 h ranges, 3 h step)."""
     return broker_cpu_rate(spark, tables_dir, OVERVIEW_RANGE, OVERVIEW_STEP)
 
 
@@ -217,6 +234,7 @@ def broker_memory(spark: SparkSession, tables_dir: str, step_seconds: int = 60)
 
 
 def broker_memory_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broker memory panel on a 1 h grid."""
     return broker_memory(spark, tables_dir, HOUR)
 
 
@@ -242,6 +260,7 @@ def broker_gc_rate(
 
 
 def broker_gc_rate_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broker GC panel at overview resolution (6 h ranges, 3 h step)."""
     return broker_gc_rate(spark, tables_dir, OVERVIEW_RANGE, OVERVIEW_STEP)
 
 
@@ -268,6 +287,7 @@ def topic_traffic_rates(
 
 
 def topic_traffic_rates_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic traffic panels at overview resolution (6 h ranges, 3 h step)."""
     return topic_traffic_rates(spark, tables_dir, OVERVIEW_RANGE, OVERVIEW_STEP)
 
 
@@ -277,6 +297,7 @@ def flink_memory_panels(
     start: str | datetime | None = None,
     end: str | datetime | None = None,
 ) -> DataFrame:
+    """Heap and non-heap memory panels: min, max, mean and current per series."""
     return series_summary(spark, tables_dir, FLINK_MEMORY_METRICS, start, end)
 
 
@@ -319,6 +340,7 @@ def flink_gc_overhead(
 
 
 def flink_gc_overhead_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The GC overhead panels at overview resolution (6 h ranges, 3 h step)."""
     return flink_gc_overhead(spark, tables_dir, OVERVIEW_RANGE, OVERVIEW_STEP)
 
 
@@ -332,6 +354,7 @@ DEFAULT_JOB_NAME = "number-enrich"
 
 
 def flink_task_bytes(spark: SparkSession, tables_dir: str, job_name: str = DEFAULT_JOB_NAME) -> DataFrame:
+    """Task bytes-in and bytes-out samples of one named job."""
     kept = series.kept_samples(
         samples_table(spark, tables_dir), list(TASK_BYTES_METRICS), (("job_name", "=", job_name),)
     )
@@ -364,8 +387,10 @@ def flink_job_uptime(spark: SparkSession, tables_dir: str, job_name: str = DEFAU
 
 
 def relabel_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker bean reads renamed by the exporter rules."""
     return relabel.relabel(read_table(spark, tables_dir, "jmx_samples"))
 
 
 def unmatched_metric_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker bean names that no exporter rule matches."""
     return relabel.unmatched_names(read_table(spark, tables_dir, "jmx_samples"))

@@ -10,6 +10,7 @@ from importlib import resources
 
 
 def names() -> list[str]:
+    """Names of the jobs that have a statement."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__name__).iterdir()
@@ -18,4 +19,5 @@ def names() -> list[str]:
 
 
 def load(name: str) -> str:
+    """The statement of one job."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

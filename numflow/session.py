@@ -56,4 +56,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Location of ``<name>.parquet`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"

@@ -31,8 +31,9 @@ def read_messages(
     """Subscribe to ``topic`` from ``starting_offsets`` ('earliest' or 'latest').
 
     A recorded topic is the folder ``path``; ``file_glob`` (for example ``messages*.parquet``) picks its
-    files when the folder holds other tables too. ``max_per_trigger`` caps a micro-batch: records for the broker source (``maxOffsetsPerTrigger``),
-    files for a recorded topic (``maxFilesPerTrigger``). Extra ``options`` pass through to the source.
+    files when the folder holds other tables too. ``max_per_trigger`` caps a micro-batch: records for
+    the broker source (``maxOffsetsPerTrigger``), files for a recorded topic (``maxFilesPerTrigger``).
+    Extra ``options`` pass through to the source.
     """
     extra = dict(options or {})
     if bootstrap_servers:

@@ -4,7 +4,8 @@ Three append-only layers live under one root folder:
 
 * ``raw/numbers``: accepted numbers, ``(number INT, ingestion_ts TIMESTAMP)`` in files, partitioned by
   ``ingestion_date / ingestion_hour / stream_id / batch_id``;
-* ``raw/invalid_numbers``: rejected payloads, ``(invalid_number STRING, ingestion_ts TIMESTAMP)``, same layout;
+* ``raw/invalid_numbers``: rejected payloads, ``(invalid_number STRING, ingestion_ts TIMESTAMP)``,
+  same layout;
 * both raw layers also store each row's topic position (``source_partition``, ``source_offset``), so an
   ingested record can be traced back to the delivery it came from;
 * ``silver/numbers_with_french_translation``: ``(number INT, number_to_french STRING,

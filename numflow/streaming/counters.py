@@ -126,8 +126,10 @@ def current_values(spark: SparkSession, changelog_path: str, name: str, data_typ
 
 
 def current_totals(spark: SparkSession, changelog_path: str) -> DataFrame:
+    """Latest counter total per (metric, window)."""
     return current_values(spark, changelog_path, "total", "double")
 
 
 def current_members(spark: SparkSession, changelog_path: str) -> DataFrame:
+    """Latest distinct-member estimate per (metric, window)."""
     return current_values(spark, changelog_path, "members", "bigint")

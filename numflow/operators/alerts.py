@@ -2,8 +2,8 @@
 
 A rule is a row of the rules table: metric, measure, comparison, threshold, hold and step. A condition
 must hold over consecutive steps without a break for ``hold_seconds`` before the alert fires; 0 fires at
-once. Runs are found with a running maximum of the latest run head per rule ordered by time; the
-number of rows per rule is the time span divided by the rule's step, independent of data volume.
+once. Runs are found in blocks of steps and chained across blocks (``mark_firing``), so no task orders
+all steps of a rule.
 """
 
 from __future__ import annotations
@@ -34,30 +34,78 @@ def compare(value: Column, op: Column, threshold: Column) -> Column:
     return expr
 
 
-def _seconds_between(later: Column, earlier: Column) -> Column:
-    return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND
+# Evaluation steps per block when finding runs; each (rule, block) is ordered in one task.
+BLOCK_STEPS = 4096
 
 
-def mark_firing(evaluated: DataFrame, time_col: str, flag_col: str) -> DataFrame:
+def mark_firing(
+    evaluated: DataFrame, time_col: str, flag_col: str, block_steps: int = BLOCK_STEPS
+) -> DataFrame:
     """Add ``firing``: the flag has held over consecutive steps for at least the rule's hold.
 
     Expects ``rule_id``, ``step_seconds``, ``hold_seconds``, the time column and the boolean flag.
-    Steps are consecutive when they are exactly ``step_seconds`` apart.
+    Steps are consecutive when they are exactly ``step_seconds`` apart; a run starts at a flagged step
+    whose predecessor is missing, not consecutive or not flagged.
+
+    Runs are found in two levels so that no task orders all steps of a rule: inside blocks of
+    ``block_steps`` steps each row learns the start of its run within the block; a per-block summary
+    (first and last step, the local start of the tail run) is chained over the rule's blocks, a list
+    of span / (step * block_steps) rows, to carry run starts across block edges.
     """
-    order = Window.partitionBy("rule_id").orderBy(time_col)
-    prev_time = F.lag(time_col).over(order)
-    prev_flag = F.lag(flag_col).over(order)
-    contiguous = prev_time.isNotNull() & (
-        _seconds_between(F.col(time_col), prev_time) == F.col("step_seconds")
-    )
-    head = F.col(flag_col) & ~(contiguous & F.coalesce(prev_flag, F.lit(False)))
-    with_head = evaluated.withColumn("_head", F.when(head, F.col(time_col)))
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run_start = F.max("_head").over(upto)
-    firing = F.coalesce(F.col(flag_col), F.lit(False)) & (
-        _seconds_between(F.col(time_col), run_start) >= F.col("hold_seconds")
-    )
-    return with_head.withColumn("firing", F.coalesce(firing, F.lit(False))).drop("_head")
+    step_us = F.col("step_seconds").cast("long") * MICROS_PER_SECOND
+    block_us = step_us * int(block_steps)
+    t_us = F.unix_micros(F.col(time_col))
+    flag = F.coalesce(F.col(flag_col), F.lit(False))
+    rows = evaluated.withColumn("_t", t_us).withColumn("_flag", flag).withColumn(
+        "_block", ((F.col("_t") - F.pmod(F.col("_t"), block_us)) / block_us).cast("long")
+    )
+    in_block = Window.partitionBy("rule_id", "_block").orderBy("_t")
+    prev_t = F.lag("_t").over(in_block)
+    prev_flag = F.lag("_flag").over(in_block)
+    contiguous = prev_t.isNotNull() & (F.col("_t") - prev_t == step_us)
+    head = F.col("_flag") & ~(contiguous & F.coalesce(prev_flag, F.lit(False)))
+    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.withColumn("_head", F.when(head, F.col("_t"))).withColumn(
+        "_local_start", F.when(F.col("_flag"), F.max("_head").over(upto))
+    )
+
+    blocks = local.groupBy("rule_id", "_block", "step_seconds").agg(
+        F.min("_t").alias("first_t"),
+        F.max("_t").alias("last_t"),
+        F.min_by("_flag", "_t").alias("first_flag"),
+        F.max_by("_flag", "_t").alias("last_flag"),
+        F.max_by("_local_start", "_t").alias("tail_start"),
+    )
+    chain = Window.partitionBy("rule_id").orderBy("_block")
+    continues = (
+        F.col("first_flag")
+        & F.coalesce(F.lag("last_flag").over(chain), F.lit(False))
+        & (F.col("first_t") - F.lag("last_t").over(chain) == step_us)
+    )
+    through = F.coalesce(F.col("tail_start") == F.col("first_t"), F.lit(False))
+    linked = blocks.withColumn("_continues", F.coalesce(continues, F.lit(False))).withColumn(
+        "_breaker", ~(through & F.col("_continues"))
+    )
+    upto_block = chain.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    true_tail = F.last(
+        F.when(F.col("_breaker"), F.struct(F.col("tail_start").alias("s"))), ignorenulls=True
+    ).over(upto_block)["s"]
+    carried = linked.withColumn("_true_tail", true_tail).select(
+        "rule_id",
+        "_block",
+        "first_t",
+        F.when(F.col("_continues"), F.lag("_true_tail").over(chain)).alias("_carried"),
+    )
+    joined = local.join(carried, ["rule_id", "_block"], "left")
+    run_start = F.when(
+        (F.col("_local_start") == F.col("first_t")) & F.col("_carried").isNotNull(), F.col("_carried")
+    ).otherwise(F.col("_local_start"))
+    firing = F.col("_flag") & (
+        (F.col("_t") - run_start) >= F.col("hold_seconds").cast("long") * MICROS_PER_SECOND
+    )
+    return joined.withColumn("firing", F.coalesce(firing, F.lit(False))).drop(
+        "_t", "_flag", "_block", "_head", "_local_start", "first_t", "_carried"
+    )
 
 
 def volume_alert(events: DataFrame, rules: DataFrame) -> DataFrame:

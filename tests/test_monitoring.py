@@ -280,3 +280,37 @@ def test_latest_value_shows_missing_as_na(spark):
     assert got["instance=a,job=flink"] == (None, "N/A")
     assert got["instance=b,job=flink"][1] == "N/A"
     assert got["instance=c,job=flink"] == (61000.0, "61000.000")
+
+
+def test_runs_carry_across_blocks(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for rule, step, hold in ((1, 60, 180), (2, 300, 0), (3, 60, 600)):
+        t = 0
+        for _ in range(400):
+            t += step if rng.random() > 0.05 else step * rng.randint(2, 4)  # occasional gaps
+            rows.append((rule, at(t), rng.random() < 0.8, step, hold))
+    frame = spark.createDataFrame(
+        rows, "rule_id bigint, ts timestamp, flag boolean, step_seconds int, hold_seconds int"
+    )
+    whole = {(r.rule_id, r.ts): r.firing for r in alerts.mark_firing(frame, "ts", "flag", 10**9).collect()}
+    for block_steps in (2, 3, 7, 64):
+        split = {(r.rule_id, r.ts): r.firing for r in alerts.mark_firing(frame, "ts", "flag", block_steps).collect()}
+        assert split == whole, block_steps
+    expected = {}
+    for rule in (1, 2, 3):
+        mine = sorted((r for r in rows if r[0] == rule), key=lambda r: r[1])
+        start = None
+        prev = None
+        for _, ts, flag, step, hold in mine:
+            if flag:
+                if prev is None or not prev[1] or (ts - prev[0]).total_seconds() != step or start is None:
+                    start = ts
+                expected[(rule, ts)] = (ts - start).total_seconds() >= hold
+            else:
+                expected[(rule, ts)] = False
+                start = None
+            prev = (ts, flag)
+    assert {(k[0], k[1].replace(tzinfo=timezone.utc)): v for k, v in whole.items()} == expected

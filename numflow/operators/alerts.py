@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from numflow.functions.clock import MICROS_PER_SECOND, bucket_start
-from numflow.operators.joins import broadcast_if_small, small_values
+from numflow.operators.joins import bounded_side
 
 _COMPARISONS = {
     "<": lambda a, b: a < b,
@@ -116,12 +116,10 @@ def volume_alert(events: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.where(F.col("source") == "metric_events").select(
         "rule_id", "metric", "measure", "op", "threshold", "hold_seconds", "step_seconds"
     )
-    wanted = small_values(rules, "metric")
+    rules, wanted = bounded_side(rules, "metric")
     if wanted is not None:
         events = events.where(F.col("metric").isin(wanted))
-    matched = events.where(F.col("value").isNotNull()).join(
-        broadcast_if_small(rules), "metric"
-    )
+    matched = events.where(F.col("value").isNotNull()).join(rules, "metric")
     bucketed = matched.withColumn("interval_start", bucket_start("ts", F.col("step_seconds")))
     keys = ["rule_id", "measure", "op", "threshold", "hold_seconds", "step_seconds", "interval_start"]
     # Per exact time first (sum and largest value), so the latest value is a plain max_by and every
@@ -156,7 +154,7 @@ def sustained_alert(kept: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.where(
         (F.col("source") == "samples") & (F.col("measure") == "series")
     ).select("rule_id", "metric", "op", "threshold", "hold_seconds", "step_seconds")
-    small_rules = broadcast_if_small(rules)
+    small_rules, wanted = bounded_side(rules, "metric")
     span = kept.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     if span is None or span["lo"] is None:
         return kept.sparkSession.createDataFrame(
@@ -174,7 +172,6 @@ def sustained_alert(kept: DataFrame, rules: DataFrame) -> DataFrame:
             )
         ).alias("tick"),
     )
-    wanted = small_values(rules, "metric")
     candidates = kept if wanted is None else kept.where(F.col("metric").isin(wanted))
     live = (
         candidates.select("metric", "ts", "labels_text")

@@ -9,24 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its size; otherwise leave the choice to Spark.
+def bounded_side(df: DataFrame, column: str, max_rows: int = BROADCAST_ROW_LIMIT):
+    """Check a join side once: ``(side, values)``.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when the side is large,
-    in which case the join falls back to a shuffle (or to AQE's runtime choice).
+    When ``df`` has at most ``max_rows`` rows it comes back marked for broadcast, with the distinct
+    values of ``column`` for an ``isin`` filter on the other side; otherwise ``(df, None)``. The check
+    reads at most ``max_rows + 1`` rows in one job.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def small_values(df: DataFrame, column: str, max_rows: int = BROADCAST_ROW_LIMIT) -> list | None:
-    """The distinct values of ``column`` when there are at most ``max_rows`` of them, else None.
-
-    Used to turn a join against a small table into an ``isin`` filter that reaches the scan of the
-    large side as well.
-    """
-    values = df.select(column).distinct().limit(max_rows + 1).collect()
-    if len(values) > max_rows:
-        return None
-    return [row[0] for row in values]
+    head = df.limit(max_rows + 1)
+    summary = head.agg(F.count(F.lit(1)).alias("n"), F.collect_set(column).alias("values")).first()
+    if summary["n"] > max_rows:
+        return df, None
+    return F.broadcast(df), list(summary["values"])

@@ -169,3 +169,22 @@ def test_strict_spelling_fails_outside_the_domain(spark):
     bad = spark.createDataFrame([(10000,)], "n int").select(spell_french("n", strict=True).alias("s"))
     with pytest.raises(Exception, match="no French spelling for 10000"):
         bad.collect()
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    st.lists(
+        st.text(alphabet=st.sampled_from(list("0123456789+-. \t\n\r\x00\x01\x1f\x7f")), max_size=16),
+        min_size=1,
+        max_size=80,
+    )
+)
+def test_payload_rule_matches_the_lenient_cast(spark, payloads):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([(p,) for p in payloads], "value string")
+        rows = df.select(parse_number("value").alias("mine"), F.col("value").cast("int").alias("cast")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert [r.mine for r in rows] == [r.cast for r in rows]

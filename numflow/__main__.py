@@ -36,6 +36,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = sub.add_parser("backfill", help="spell every hour of the raw layer into silver")
     backfill.add_argument("--lake", required=True)
     backfill.add_argument("--run-time", help="transformation time (default: now)")
+    backfill.add_argument("--per-hour", action="store_true", help="one append per ingestion hour")
     return parser
 
 
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "transform":
         transform.transform_hour(lake.raw(spark), lake.silver_path, args.date, args.hour, args.run_time)
     elif args.command == "backfill":
-        transform.backfill(lake.raw(spark), lake.silver_path, args.run_time)
+        transform.backfill(lake.raw(spark), lake.silver_path, args.run_time, per_hour=args.per_hour)
 
 
 if __name__ == "__main__":

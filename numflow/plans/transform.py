@@ -13,6 +13,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from numflow.operators.layers import hour_slice, stamp_transformation, with_ingestion_date, with_spelling
 from numflow.sources.writers import append_silver
@@ -38,8 +39,31 @@ def transform_hour(
     return stamp
 
 
-def backfill(raw: DataFrame, silver_path: str, run_time: str | datetime | None = None) -> datetime | str:
-    """Spell every hour present in the raw layer in one write; rows keep their source hour."""
+def backfill(
+    raw: DataFrame,
+    silver_path: str,
+    run_time: str | datetime | None = None,
+    per_hour: bool = False,
+) -> datetime | str:
+    """Spell every hour present in the raw layer; rows keep their source hour.
+
+    By default one distributed write covers all hours. With ``per_hour`` each ingestion hour is its own
+    append (one Spark job per hour, in time order): a failure leaves the hours before it committed, and
+    the failed hour is re-run alone with ``transform_hour``. The list of hours is read to the driver;
+    its length is the span in hours, not the data volume.
+    """
     stamp = run_time_or_now(run_time)
-    append_silver(spelled(raw, stamp), silver_path)
+    if not per_hour:
+        append_silver(spelled(raw, stamp), silver_path)
+        return stamp
+    hours = (
+        with_ingestion_date(raw)
+        .select("ingestion_date", "ingestion_hour")
+        .where(F.col("ingestion_date").isNotNull() & F.col("ingestion_hour").isNotNull())
+        .distinct()
+        .orderBy("ingestion_date", "ingestion_hour")
+        .collect()
+    )
+    for row in hours:
+        transform_hour(raw, silver_path, row["ingestion_date"], row["ingestion_hour"], stamp)
     return stamp

@@ -257,3 +257,14 @@ def test_streamed_member_estimates_equal_batch_estimates(spark, tables_medium):
     streamed = current_members(spark, f"{root}/log")
     batch = intervals.approx_interval_sets(events, 3600)
     assert as_multiset(streamed.collect()) == as_multiset(batch.collect())
+
+
+def test_backfill_per_hour_equals_one_write(spark, tables_small):
+    raw = read_table(spark, tables_small, "raw_numbers")
+    one, each = (Lakehouse(fresh_dir(spark, f"test-backfill-{mode}")) for mode in ("one", "each"))
+    transform.backfill(raw, one.silver_path, "2024-11-26 08:00:00")
+    transform.backfill(raw, each.silver_path, "2024-11-26 08:00:00", per_hour=True)
+    columns = ["ingestion_date", "ingestion_hour", "number", "number_to_french", "transformation_ts"]
+    assert as_multiset(each.silver(spark).select(*columns).collect()) == as_multiset(
+        one.silver(spark).select(*columns).collect()
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from numflow.functions.clock import bucket_start
+from numflow.session import shared_root
 
 # Percentiles reported for timings, in hundredths of a percent so that ranks are exact integers.
 TIMING_PERCENTILES = (5000, 9000, 9900, 9990, 9995, 10000)
@@ -97,8 +98,13 @@ def interval_percentiles(events: DataFrame, interval_seconds: int) -> DataFrame:
     timings = _of_kind(events, "timing", interval_seconds).where(F.col("value").isNotNull())
     group = ["metric", "window_start"]
     per_value = timings.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
-    sliced = per_value.repartitionByRange(*group, "value").withColumn(
-        "slice", F.spark_partition_id()
+    # The slice numbers are read twice (totals and in-slice ranks), so they are fixed once: the
+    # range-partitioned values are checkpointed to the shared checkpoint folder.
+    shared_root(events.sparkSession)
+    sliced = (
+        per_value.repartitionByRange(*group, "value")
+        .withColumn("slice", F.spark_partition_id())
+        .checkpoint()
     )
     slices = sliced.groupBy(*group, "slice").agg(F.sum("n").alias("slice_rows"))
     by_slice = Window.partitionBy(*group).orderBy("slice")

@@ -136,11 +136,12 @@ def interval_percentiles(events: DataFrame, interval_seconds: int) -> DataFrame:
 
 
 def approx_interval_percentiles(
-    events: DataFrame, interval_seconds: int, accuracy: int = 10000
+    events: DataFrame, interval_seconds: int, accuracy: int = 1000
 ) -> DataFrame:
     """Approximate timing percentiles (Greenwald-Khanna sketch, rank error about N/accuracy).
 
-    The maximum (p100) is exact. The sketch is bounded in size whatever the window's volume.
+    The maximum (p100) is exact. The sketch is bounded in size whatever the window's volume; the
+    default accuracy keeps the rank error near 0.1% of N, ten times inside a 1% budget.
     """
     timings = _of_kind(events, "timing", interval_seconds).where(F.col("value").isNotNull())
     fractions = [p / 10000.0 for p in TIMING_PERCENTILES if p < 10000]

@@ -112,8 +112,9 @@ def volume_alert(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Evaluate metric-event rules per interval: sum, max or last value against the threshold.
 
     One row per (rule, interval) that has at least one non-NULL event; a missing interval breaks a run.
+    Rules without a positive step cannot be evaluated and give no rows.
     """
-    rules = rules.where(F.col("source") == "metric_events").select(
+    rules = rules.where((F.col("source") == "metric_events") & (F.col("step_seconds") > 0)).select(
         "rule_id", "metric", "measure", "op", "threshold", "hold_seconds", "step_seconds"
     )
     rules, wanted = bounded_side(rules, "metric")
@@ -152,7 +153,7 @@ def sustained_alert(kept: DataFrame, rules: DataFrame) -> DataFrame:
     ``live_series`` is the number of distinct series of the rule's metric in [tick, tick + step).
     """
     rules = rules.where(
-        (F.col("source") == "samples") & (F.col("measure") == "series")
+        (F.col("source") == "samples") & (F.col("measure") == "series") & (F.col("step_seconds") > 0)
     ).select("rule_id", "metric", "op", "threshold", "hold_seconds", "step_seconds")
     small_rules, wanted = bounded_side(rules, "metric")
     span = kept.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()

@@ -314,3 +314,15 @@ def test_runs_carry_across_blocks(spark):
                 start = None
             prev = (ts, flag)
     assert {(k[0], k[1].replace(tzinfo=timezone.utc)): v for k, v in whole.items()} == expected
+
+
+def test_rules_without_a_step_are_skipped(spark, tables_small):
+    events = spark.read.parquet(f"{tables_small}/metric_events.parquet")
+    rules = spark.createDataFrame(
+        [(1, "ok", "metric_events", "ingest_rows_valid", "sum", ">", 0.0, 0, 3600),
+         (2, "broken", "metric_events", "ingest_rows_valid", "sum", ">", 0.0, 0, 0)],
+        "rule_id bigint, rule_name string, source string, metric string, measure string, op string, "
+        "threshold double, hold_seconds int, step_seconds int",
+    )
+    got = alerts.volume_alert(events, rules).collect()
+    assert got and {r.rule_id for r in got} == {1}

@@ -326,3 +326,29 @@ def test_rules_without_a_step_are_skipped(spark, tables_small):
     )
     got = alerts.volume_alert(events, rules).collect()
     assert got and {r.rule_id for r in got} == {1}
+
+
+def test_relabel_rule_order_cases(spark):
+    cases = {
+        "kafka.server<type=ReplicaManager, name=UnderReplicatedPartitions><>Value":
+            ("kafka_server_replicamanager_underreplicatedpartitions", ""),
+        "kafka.network<type=RequestMetrics, name=RequestsPerSec, request=Produce><>Count":
+            ("kafka_network_requestmetrics_requests_total", "request=Produce"),
+        "kafka.server<type=FetcherLagMetrics, name=ConsumerLag, clientId=c1, topic=t, partition=0><>Value":
+            ("kafka_server_fetcherlagmetrics_consumerlag", "clientId=c1,partition=0,topic=t"),
+        "kafka.server<type=FetcherStats, name=BytesPerSec, clientId=c, brokerHost=h, brokerPort=9092><>Count":
+            ("kafka_server_fetcherstats_bytespersec", "broker=h:9092,clientId=c"),
+        "kafka.coordinator<type=GroupMetadataManager, name=NumGroups><>Value":
+            ("kafka_coordinator_groupmetadatamanager_numgroups_value", ""),
+        # The catch-all rule before the last one matches first: its greedy name group takes ", shard=3".
+        "kafka.coordinator<type=GroupMetadataManager, name=NumOffsets, shard=3><>Value":
+            ("kafka_coordinator_groupmetadatamanager_numoffsets, shard=3_value", ""),
+        "kafka.log<type=Log, name=Size, topic=Orders, partition=2><>Value":
+            ("kafka_log_size", "partition=2,topic=Orders"),
+    }
+    df = spark.createDataFrame([(at(0), "kb-1:7071", name, 1.0) for name in cases], "ts timestamp, instance string, raw_name string, value double")
+    got = {
+        r.raw_name: (r.m.metric, r.m.labels_text)
+        for r in df.select("raw_name", relabel.rewrite(relabel.F.col("raw_name")).alias("m")).collect()
+    }
+    assert got == cases

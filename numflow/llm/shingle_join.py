@@ -33,6 +33,9 @@ from numflow.llm.words import distinct_per_row, mix, ngram_hashes, text_slices,
 KNOWN_FREQUENT = 1 << 18
 #: Shingles in fewer documents than this count as equally rare.
 FREQUENT_FROM = 8
+#: Bits that tell shingles of one document from those of several, by a part of their hash; 2^27 are 16 MB.
+SHARED_BITS = 27
+SLICE_BITS = 20
 #: Documents in a sub-block of the product; a block needs the shingles of two of them in memory.
 BLOCK_DOCS = 256
 #: Keys that a task gathers before it sends them on.
@@ -50,8 +53,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    frequent = _frequent_shingles(texts, shingle_words)
-    known = spark.sparkContext.broadcast(frequent)
+    known = spark.sparkContext.broadcast(_known_shingles(texts, shingle_words))
     ranges = 4 * shuffle_partitions(spark)
 
     sets = written(texts.mapInArrow(_Sets(shingle_words), "doc_id long, n_shingles long, set_id long"), "shingle-sets")
@@ -144,7 +146,7 @@ class _Counts:
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Totals of the shingles that reach FREQUENT_FROM, from all blocks of this task's key ranges."""
+    """Totals of the shingles that reach FREQUENT_FROM, and marks of all that several documents hold."""
     keys, counts = [], []
     for batch in batches:
         keys += [unpack(x) for x in batch.column("keys").to_pylist()]
@@ -154,19 +156,42 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.argsort(key)
         starts = run_starts(key[order])
         total = np.add.reduceat(count[order], starts)
-        often = total >= FREQUENT_FROM
-        yield pa.record_batch({"shingle": pa.array(key[order][starts][often].view(np.int64)), "docs": pa.array(total[often])})
+        key, often = key[order][starts], total >= FREQUENT_FROM
+        yield _totals(key[often].view(np.int64), total[often], [None] * int(often.sum()))
+        marks = np.unique(key[total > 1] & np.uint64((1 << SHARED_BITS) - 1)).astype(np.uint32)
+        slices = np.split(marks, np.searchsorted(marks, np.arange(1, 1 << (SHARED_BITS - SLICE_BITS)) << SLICE_BITS))
+        yield _totals(np.arange(len(slices)), np.zeros(len(slices), dtype=np.int64), [x.tobytes() for x in slices])
 
 
-def _frequent_shingles(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The KNOWN_FREQUENT most frequent shingles, sorted, and in how many documents each occurs."""
+def _totals(shingles: np.ndarray, docs: np.ndarray, marks: list[bytes | None]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(shingles, pa.int64()), pa.array(docs, pa.int64()), pa.array(marks, pa.binary())], names=["shingle", "docs", "marks"])
+
+
+def _join_marks(table: pa.Table) -> pa.Table:
+    """One slice of the bits from all tasks' marks."""
+    bits = np.zeros(1 << SLICE_BITS, dtype=bool)
+    for marks in table.column("marks"):
+        bits[np.frombuffer(marks.as_py(), dtype=np.uint32) & np.uint32((1 << SLICE_BITS) - 1)] = True
+    return pa.table({"shingle": table.column("shingle")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+
+
+def _known_shingles(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What tasks know about how common shingles are, in a size that does not grow with the corpus.
+
+    These are the KNOWN_FREQUENT most frequent shingles, sorted, in how many documents each occurs, and the
+    bits of shingles that more than one document holds.
+    """
     ranges = 4 * shuffle_partitions(texts.sparkSession)
     blocks = texts.select("text").mapInArrow(_Counts(n, ranges), "part int, keys binary, counts binary")
-    totals = blocks.repartition("part").mapInArrow(_add_counts, "shingle long, docs long")
-    top = totals.orderBy(F.desc("docs"), "shingle").limit(KNOWN_FREQUENT).toArrow()
+    totals = written(blocks.repartition("part").mapInArrow(_add_counts, "shingle long, docs long, marks binary"), "shingle-totals")
+    top = totals.where("marks is null").select("shingle", "docs").orderBy(F.desc("docs"), "shingle").limit(KNOWN_FREQUENT).toArrow()
     keys = top.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], top.column("docs").to_numpy()[order]
+    slices = totals.where("marks is not null").groupBy("shingle").applyInArrow(_join_marks, "shingle long, bits binary").toArrow()
+    bits = np.zeros((1 << (SHARED_BITS - SLICE_BITS), 1 << (SLICE_BITS - 3)), dtype=np.uint8)
+    for place, some in zip(slices.column("shingle").to_pylist(), slices.column("bits").to_pylist()):
+        bits[place] = np.frombuffer(some, dtype=np.uint8)
+    return keys[order], top.column("docs").to_numpy()[order], bits.ravel()
 
 
 class _RareColumns:
@@ -176,17 +201,18 @@ class _RareColumns:
         self.n, self.percent, self.known, self.ranges = n, percent, known, ranges
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, docs = self.known.value
+        frequent, docs, bits = self.known.value
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for _, count, hashes, rows in _rows_of(batch, self.n):
                 if not len(hashes):
                     continue
                 sizes, ids = _set_ids(hashes, rows, count)
-                often = np.zeros(len(hashes), dtype=np.int64)
+                mark = hashes & np.uint64((1 << SHARED_BITS) - 1)
+                often = (bits[mark >> np.uint64(3)] >> (mark & np.uint64(7)).astype(np.uint8) & 1).astype(np.int64)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-                    often = np.where(frequent[at] == hashes, docs[at], 0)
+                    often = np.where(frequent[at] == hashes, docs[at], often)
                 order = np.lexsort((hashes, often, rows))
                 needed = -(-self.percent * sizes // 100)
                 place = np.arange(len(rows)) - np.searchsorted(rows, rows)
@@ -241,7 +267,7 @@ def _candidate_rows(texts: DataFrame, sets: DataFrame, blocks: DataFrame, n: int
     holders = sets.join(wanted, "set_id", "left_semi").where("doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     holders = written(holders, "shingle-holders")
     rows = texts.join(holders.select("doc_id"), "doc_id", "left_semi").select("text")
-    return written(rows.mapInArrow(_Rows(n), "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-rows")
+    return written(rows.mapInArrow(_Rows(n), "set_id long, shingles binary"), "shingle-rows")
 
 
 class _Rows:

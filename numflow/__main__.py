@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
             bootstrap_servers=args.bootstrap_servers,
             path=args.topic_path,
             max_per_trigger=args.max_per_trigger,
+            positions=f"{args.checkpoint.rstrip('/')}/start_positions",
         )
         query = start_ingest(
             spark, messages, lake, args.checkpoint, trigger=args.trigger, available_now=args.once

@@ -54,28 +54,6 @@ def below_hundred() -> tuple[str, ...]:
     return tuple(words)
 
 
-def spell_python(n: int | None) -> str | None:
-    """Plain-Python spelling with the same rules, for small lookups and tests."""
-    if n is None or n < 0 or n > 9999:
-        return None
-    if n == 0:
-        return "zéro"
-    words = below_hundred()
-    thousands, rest = divmod(n, 1000)
-    hundreds, tail = divmod(rest, 100)
-    parts = []
-    if thousands:
-        parts.append("mille" if thousands == 1 else f"{words[thousands]}-mille")
-    if hundreds:
-        if hundreds == 1:
-            parts.append("cent")
-        else:
-            parts.append(f"{words[hundreds]}-cent" + ("s" if tail == 0 else ""))
-    if tail:
-        parts.append(words[tail])
-    return "-".join(parts)
-
-
 def spell_french(number: Column | str, strict: bool = False) -> Column:
     """French spelling of an integer column; NULL outside 0-9999.
 

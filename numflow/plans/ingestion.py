@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numflow.operators import ingest as ops
-from numflow.session import fresh_dir, read_table
+from numflow.session import fresh_dir, read_table, stream_path
 from numflow.sources.messages import DEFAULT_TOPIC, read_messages
 from numflow.sources.tables import MESSAGE_SCHEMA, RAW_SCHEMA, Lakehouse
 from numflow.streaming.ingest import BatchRouter, ingest_available, stamped_records, start_ingest
 
 MESSAGES = "messages"
-MESSAGES_FILES = "messages.parquet"
 
 
 def messages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +124,7 @@ def source_messages(
     """Subscribe to the recorded topic, deliver everything available into a Parquet sink, read it back."""
     out = fresh_dir(spark, "source-messages")
     stream = read_messages(
-        spark, topic=topic, starting_offsets=starting_offsets, path=tables_dir, file_glob=MESSAGES_FILES
+        spark, topic=topic, starting_offsets=starting_offsets, path=stream_path(tables_dir, "messages")
     )
     query = (
         stream.writeStream.format("parquet")
@@ -144,7 +143,7 @@ def _ingest_into_new_lake(
     root = fresh_dir(spark, label)
     lake = Lakehouse(f"{root}/lake")
     messages = read_messages(
-        spark, path=tables_dir, file_glob=MESSAGES_FILES, max_per_trigger=max_per_trigger
+        spark, path=stream_path(tables_dir, "messages"), max_per_trigger=max_per_trigger
     )
     ingest_available(spark, messages, lake, f"{root}/checkpoint")
     return lake
@@ -174,7 +173,7 @@ def scheduled_ingest(
     root = fresh_dir(spark, "scheduled-ingest")
     lake = Lakehouse(f"{root}/lake")
     messages = read_messages(
-        spark, path=tables_dir, file_glob=MESSAGES_FILES, max_per_trigger=max_per_trigger
+        spark, path=stream_path(tables_dir, "messages"), max_per_trigger=max_per_trigger
     )
     start_ingest(spark, messages, lake, f"{root}/checkpoint", trigger=trigger)
     return lake.raw(spark).select(*RAW_SCHEMA.names)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numflow.operators import alerts, intervals, relabel, series
-from numflow.session import fresh_dir, read_table
+from numflow.session import fresh_dir, read_table, stream_path
 from numflow.streaming.counters import current_totals, start_stream_counters
 
 HOUR = 3600
@@ -86,8 +86,7 @@ def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream-counters")
     events = (
         spark.readStream.schema(events_table(spark, tables_dir).schema)
-        .option("pathGlobFilter", "metric_events.parquet")
-        .parquet(tables_dir)
+        .parquet(stream_path(tables_dir, "metric_events"))
     )
     query = start_stream_counters(
         events, f"{root}/changelog", f"{root}/checkpoint", available_now=True

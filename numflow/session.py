@@ -58,3 +58,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def table_path(tables_dir: str, name: str) -> str:
     """Location of ``<name>.parquet`` in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """Path pattern under which a stream finds ``<name>.parquet``, be it one file or a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"

@@ -26,6 +26,7 @@ def read_messages(
     path: str | None = None,
     file_glob: str | None = None,
     max_per_trigger: int | None = None,
+    positions: str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` from ``starting_offsets`` ('earliest' or 'latest').
@@ -33,6 +34,8 @@ def read_messages(
     A recorded topic is the folder ``path``; ``file_glob`` (for example ``messages*.parquet``) picks its
     files when the folder holds other tables too. ``max_per_trigger`` caps a micro-batch: records for
     the broker source (``maxOffsetsPerTrigger``), files for a recorded topic (``maxFilesPerTrigger``).
+    ``positions`` is a folder, best inside the stream's checkpoint, where 'latest' on a recorded topic keeps
+    the end it found at the first start, so that a restart misses nothing that came in between.
     Extra ``options`` pass through to the source.
     """
     extra = dict(options or {})
@@ -55,29 +58,37 @@ def read_messages(
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     stream = reader.options(**extra).parquet(path).where(F.col("topic") == topic)
     if starting_offsets == "latest":
-        stream = _after_current_end(spark, stream, path, file_glob, topic)
+        stream = _after_first_end(spark, stream, path, file_glob, topic, positions)
     elif starting_offsets != "earliest":
         raise ValueError(f"unsupported starting position {starting_offsets!r}")
     return stream
 
 
-def _after_current_end(
-    spark: SparkSession, stream: DataFrame, path: str, file_glob: str | None, topic: str
+def _after_first_end(
+    spark: SparkSession,
+    stream: DataFrame,
+    path: str,
+    file_glob: str | None,
+    topic: str,
+    positions: str | None,
 ) -> DataFrame:
-    """Skip records already present: keep offsets past each partition's current end.
+    """Skip records present at the first start: keep offsets past each partition's end at that time.
 
-    The current ends are one row per topic partition, so they are read once and inlined as a literal map.
+    The ends are one row per topic partition, so they are read once and inlined as a literal map.
     """
     reader = spark.read.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    ends = (
+    found = (
         reader.parquet(path)
         .where(F.col("topic") == topic)
         .groupBy("partition")
         .agg(F.max("offset").alias("end"))
-        .collect()
     )
+    if positions:
+        found.coalesce(1).write.mode("ignore").parquet(positions)
+        found = spark.read.schema("partition int, end bigint").parquet(positions)
+    ends = found.collect()
     if not ends:
         return stream
     end_map = F.create_map(*[x for r in ends for x in (F.lit(r["partition"]), F.lit(r["end"]))])

@@ -11,6 +11,7 @@ aggregates are mergeable (a sum, a HyperLogLog++ sketch), so the state per windo
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -118,10 +119,14 @@ def start_stream_members(
 
 
 def current_values(spark: SparkSession, changelog_path: str, name: str, data_type: str) -> DataFrame:
-    """Latest value per (metric, window) from a changelog."""
-    log = spark.read.schema(
-        f"metric string, window_start timestamp, {name} {data_type}, batch_id bigint"
-    ).parquet(changelog_path)
+    """Latest value per (metric, window) from a changelog; none if no batch has written it yet."""
+    schema = f"metric string, window_start timestamp, {name} {data_type}, batch_id bigint"
+    try:
+        log = spark.read.schema(schema).parquet(changelog_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log = spark.createDataFrame([], schema)
     return log.groupBy("metric", "window_start").agg(F.max_by(name, "batch_id").alias(name))
 
 

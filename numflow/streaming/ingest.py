@@ -43,12 +43,17 @@ DEFAULT_TRIGGER = "60 seconds"
 def stream_id_for(spark: SparkSession, checkpoint: str) -> str:
     """The stream id that belongs to a checkpoint: created on first use, then read back.
 
-    The marker is written with ``mode("ignore")``, which leaves an existing one untouched.
+    The marker is written with ``mode("ignore")``, which leaves an existing one untouched. A marker without
+    a row is what an interrupted first start leaves; no batch can have run under it, so it gets an id now.
     """
     marker = f"{checkpoint}/stream_id"
     candidate = spark.createDataFrame([(uuid.uuid4().hex,)], "stream_id string").coalesce(1)
     candidate.write.mode("ignore").parquet(marker)
-    return spark.read.schema("stream_id string").parquet(marker).first()[0]
+    stored = spark.read.schema("stream_id string").parquet(marker)
+    if stored.isEmpty():
+        candidate.write.mode("append").parquet(marker)
+        stored = spark.read.schema("stream_id string").parquet(marker)
+    return stored.first()[0]
 
 
 def stamped_stream(messages: DataFrame) -> DataFrame:

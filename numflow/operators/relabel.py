@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from numflow.functions.labels import pairs_text
-from numflow.operators.joins import BROADCAST_ROW_LIMIT
 
 
 @dataclass(frozen=True)
@@ -150,28 +149,14 @@ def renamings(jmx: DataFrame, rules: Sequence[Rule] = BROKER_RULES) -> DataFrame
     )
 
 
-def relabel(
-    jmx: DataFrame, rules: Sequence[Rule] = BROKER_RULES, max_names: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+def relabel(jmx: DataFrame, rules: Sequence[Rule] = BROKER_RULES) -> DataFrame:
     """Renamed samples: (ts, instance, metric, labels_text, value); unmatched names dropped.
 
-    Repeated reads of the same (ts, instance, raw_name) count once. The rules run once per distinct
-    name; when the matched names number at most ``max_names`` they are broadcast to the deduplicated
-    reads (no second shuffle), otherwise every read is rewritten in place, which needs no join at all.
+    Repeated reads of the same (ts, instance, raw_name) count once. The rules run once per distinct name,
+    and the reads are joined to the renamed names; the optimizer picks the join by the sizes it finds.
     """
     once = jmx.groupBy("ts", "instance", "raw_name").agg(F.max("value").alias("value"))
-    mapping = renamings(jmx, rules)
-    if mapping.limit(max_names + 1).count() <= max_names:
-        named = once.join(F.broadcast(mapping), "raw_name")
-        return named.select("ts", "instance", "metric", "labels_text", "value")
-    rewritten = once.withColumn("_m", rewrite(F.col("raw_name"), rules)).where(F.col("_m").isNotNull())
-    return rewritten.select(
-        "ts",
-        "instance",
-        F.col("_m.metric").alias("metric"),
-        F.col("_m.labels_text").alias("labels_text"),
-        "value",
-    )
+    return once.join(renamings(jmx, rules), "raw_name").select("ts", "instance", "metric", "labels_text", "value")
 
 
 def unmatched_names(jmx: DataFrame, rules: Sequence[Rule] = BROKER_RULES) -> DataFrame:

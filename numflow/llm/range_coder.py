@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 
-_SLOTS = 4096
+#: Contexts that each predictor remembers. Small tables keep a chunk's blocks in the processor's cache.
+_SLOTS = 512
 _SHARE_BITS, _ID_BITS = 4, 20
 _TOTAL_BITS = np.uint64(_SHARE_BITS + _ID_BITS)
 _UNIT = np.uint64(1 << _ID_BITS)

@@ -22,7 +22,7 @@ from numflow.llm.storage import documents, written
 from numflow.session import fresh_dir
 
 #: Ids in a chunk; a longer document is a chunk of its own.
-CHUNK_IDS = 1 << 22
+CHUNK_IDS = 1 << 20
 
 CHUNKS = "chunk long, size long, doc_ids array<bigint>, lengths array<bigint>, ids binary, checksums array<bigint>, blocks array<binary>"
 _FIELDS = {

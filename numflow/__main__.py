@@ -1,4 +1,4 @@
-"""Command-line entry points: ``python -m numflow {ingest,transform,backfill} ...``."""
+"""Command-line entry points: ``python -m numflow {ingest,transform,backfill,sql} ...``."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from numflow.plans import transform
+from numflow.plans import layers, transform
 from numflow.sources.messages import DEFAULT_TOPIC, read_messages
-from numflow.sources.tables import Lakehouse
+from numflow.sources.tables import Lakehouse, create_tables, recover_partitions, table_names
 from numflow.streaming.ingest import DEFAULT_TRIGGER, start_ingest
 
 
@@ -25,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--starting-offsets", default="earliest", choices=["earliest", "latest"])
     ingest.add_argument("--max-per-trigger", type=int, help="cap on records (or files) per batch")
     ingest.add_argument("--trigger", default=DEFAULT_TRIGGER, help="processing-time trigger")
+    ingest.add_argument("--tables", action="store_true", help="create the catalog tables and keep them current")
     ingest.add_argument("--once", action="store_true", help="process what is available, then stop")
 
     hourly = sub.add_parser("transform", help="spell one ingestion hour into the silver layer")
@@ -37,6 +38,13 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--lake", required=True)
     backfill.add_argument("--run-time", help="transformation time (default: now)")
     backfill.add_argument("--per-hour", action="store_true", help="one append per ingestion hour")
+    for spelling in (hourly, backfill):
+        spelling.add_argument("--tables", action="store_true", help="keep the silver catalog table current")
+
+    query = sub.add_parser("sql", help="show the result of a query over the stored layers")
+    query.add_argument("--lake", required=True)
+    query.add_argument("--query", default=layers.LAYER_OVERVIEW_SQL, help="default: rows per day and layer")
+    query.add_argument("--rows", type=int, default=100, help="how many rows to show")
     return parser
 
 
@@ -56,13 +64,25 @@ def main(argv: list[str] | None = None) -> None:
             positions=f"{args.checkpoint.rstrip('/')}/start_positions",
         )
         query = start_ingest(
-            spark, messages, lake, args.checkpoint, trigger=args.trigger, available_now=args.once
+            spark,
+            messages,
+            lake,
+            args.checkpoint,
+            trigger=args.trigger,
+            available_now=args.once,
+            tables=create_tables(spark, lake) if args.tables else None,
         )
         query.awaitTermination()
     elif args.command == "transform":
-        transform.transform_hour(lake.raw(spark), lake.silver_path, args.date, args.hour, args.run_time)
+        raw = lake.raw(spark, must_exist=True)
+        transform.transform_hour(raw, lake.silver_path, args.date, args.hour, args.run_time)
     elif args.command == "backfill":
-        transform.backfill(lake.raw(spark), lake.silver_path, args.run_time, per_hour=args.per_hour)
+        raw = lake.raw(spark, must_exist=True)
+        transform.backfill(raw, lake.silver_path, args.run_time, per_hour=args.per_hour)
+    elif args.command == "sql":
+        layers.sql_over_lake(spark, lake, args.query).show(args.rows, truncate=False)
+    if args.command in ("transform", "backfill") and args.tables:
+        recover_partitions(spark, table_names()["silver"])
 
 
 if __name__ == "__main__":

@@ -74,11 +74,12 @@ def series_keys(df: DataFrame) -> list[str]:
 
 
 def distinct_samples(kept: DataFrame) -> DataFrame:
-    """One row per (series, ts): exact repeats collapse (the larger value wins if copies disagree)."""
-    keys = [*series_keys(kept), "ts"]
-    return kept.groupBy(*keys).agg(
-        F.max("value").alias("value"), F.first("labels_text").alias("labels_text")
-    )
+    """One row per (series, ts): exact repeats collapse (the larger value wins if copies disagree).
+
+    ``labels_text`` follows from the labels; as a key, and not as an aggregated text, it keeps the
+    aggregation hash-based.
+    """
+    return kept.groupBy(*series_keys(kept), "labels_text", "ts").agg(F.max("value").alias("value"))
 
 
 def select_series(kept: DataFrame) -> DataFrame:
@@ -287,11 +288,10 @@ def counter_rate(kept: DataFrame, range_seconds: int, step_seconds: int) -> Data
         *keys, "labels_text", "t", "prev_t", increase.alias("increase"),
         F.explode(_window_starts(F.col("prev_t"), F.col("t"), range_seconds, step_seconds)).alias("w"),
     )
-    agg = placed.groupBy(*keys, "w").agg(
+    agg = placed.groupBy(*keys, "labels_text", "w").agg(
         F.sum("increase").alias("growth"),
         F.min("prev_t").alias("first_t"),
         F.max("t").alias("last_t"),
-        F.first("labels_text").alias("labels_text"),
     )
     seconds = (F.col("last_t") - F.col("first_t")) / float(MICROS_PER_SECOND)
     return agg.where(F.col("last_t") > F.col("first_t")).select(

@@ -223,3 +223,14 @@ def sql_over_layers(spark: SparkSession, tables_dir: str, query: str = LAYER_OVE
     silver = transform.spelled(raw, EXAMPLE_RUN_TIME)
     silver.createOrReplaceTempView("numbers_with_french_translation")
     return spark.sql(query)
+
+
+def sql_over_lake(spark: SparkSession, lake: tables.Lakehouse, query: str = LAYER_OVERVIEW_SQL) -> DataFrame:
+    """Run ad-hoc SQL over the stored layers of ``lake``, under the same three names.
+
+    Silver is what the spelling job wrote: an hour that was spelled twice is there twice.
+    """
+    lake.raw(spark).createOrReplaceTempView("raw_numbers")
+    lake.quarantine(spark).createOrReplaceTempView("invalid_numbers")
+    lake.silver(spark).createOrReplaceTempView("numbers_with_french_translation")
+    return spark.sql(query)

@@ -107,14 +107,19 @@ def stored_schema(columns: StructType, partitions: tuple[str, ...]) -> StructTyp
 
 
 def read_layout(
-    spark: SparkSession, path: str, columns: StructType, partitions: tuple[str, ...]
+    spark: SparkSession,
+    path: str,
+    columns: StructType,
+    partitions: tuple[str, ...],
+    must_exist: bool = False,
 ) -> DataFrame:
-    """Read a partitioned folder with its declared schema; an absent folder reads as empty."""
+    """Read a partitioned folder with its declared schema; an absent folder reads as empty or fails."""
     schema = stored_schema(columns, partitions)
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        absent = "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
+        if absent and not must_exist:
             return spark.createDataFrame([], schema)
         raise
 
@@ -141,9 +146,12 @@ class Lakehouse:
     def silver_path(self) -> str:
         return f"{self.root}/silver/numbers_with_french_translation"
 
-    def raw(self, spark: SparkSession) -> DataFrame:
-        """Raw layer with its partition columns; ``.select(*RAW_SCHEMA.names)`` gives the table view."""
-        return read_layout(spark, self.raw_path, RAW_FILE_SCHEMA, RAW_PARTITIONS)
+    def raw(self, spark: SparkSession, must_exist: bool = False) -> DataFrame:
+        """Raw layer with its partition columns; ``.select(*RAW_SCHEMA.names)`` gives the table view.
+
+        Before the first ingest it reads as empty, or fails with ``must_exist``.
+        """
+        return read_layout(spark, self.raw_path, RAW_FILE_SCHEMA, RAW_PARTITIONS, must_exist)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return read_layout(spark, self.quarantine_path, QUARANTINE_FILE_SCHEMA, RAW_PARTITIONS)
@@ -185,27 +193,56 @@ def register_table(
         f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
         f"PARTITIONED BY ({', '.join(partitions)}) LOCATION '{location}'"
     )
+    recover_partitions(spark, name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def recover_partitions(spark: SparkSession, name: str) -> None:
+    """Add every partition folder of a table to the catalog.
+
+    Nothing to do if the session leaves partitions out of the catalog (reads list the folders then) or if
+    the folder has not been written yet; any other failure is raised.
+    """
+    if spark.conf.get("spark.sql.hive.manageFilesourcePartitions", "true") == "false":
+        return
     try:
         spark.catalog.recoverPartitions(name)
     except Exception as err:
-        # Catalogs that do not track partitions list the folders at read time instead, and a layer
-        # that has not been written yet has no folders to recover.
-        if not isinstance(err, AnalysisException) and "does not exist" not in str(err):
+        if "FileNotFoundException" not in str(err):
             raise
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
 
 
-def create_tables(spark: SparkSession, lake: Lakehouse, prefix: str = "") -> dict[str, str]:
-    """Create the ``raw`` and ``silver`` schemas and the three layer tables when missing.
+def add_partitions(spark: SparkSession, name: str, partitions: DataFrame) -> None:
+    """Add the partitions listed in ``partitions`` (one row each, few rows) to a registered table.
 
-    Existing tables and their data are left alone. Returns the qualified table names.
+    Readers by name see new folders without a listing of the whole table. Known partitions stay as they are.
     """
-    names = {
+    columns = partitions.columns
+    specs = [
+        "PARTITION (" + ", ".join(f"`{c}` = '{row[c]}'" for c in columns) + ")"
+        for row in partitions.distinct().collect()
+    ]
+    if specs and spark.conf.get("spark.sql.hive.manageFilesourcePartitions", "true") != "false":
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(specs)}")
+    spark.catalog.refreshTable(name)
+
+
+def table_names(prefix: str = "") -> dict[str, str]:
+    """Catalog names of the three layer tables."""
+    return {
         "raw": f"{prefix}raw.numbers",
         "quarantine": f"{prefix}raw.invalid_numbers",
         "silver": f"{prefix}silver.numbers_with_french_translation",
     }
+
+
+def create_tables(spark: SparkSession, lake: Lakehouse, prefix: str = "") -> dict[str, str]:
+    """Create the ``raw`` and ``silver`` schemas and the three layer tables when missing.
+
+    Existing tables and their data are left alone. Returns the qualified table names.
+    """
+    names = table_names(prefix)
     for schema_name in {n.split(".")[0] for n in names.values()}:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema_name}`")
     register_table(spark, names["raw"], lake.raw_path, RAW_FILE_SCHEMA, RAW_PARTITIONS)

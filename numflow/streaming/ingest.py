@@ -35,7 +35,7 @@ from numflow.operators.ingest import (
     with_source_position,
 )
 from numflow.sources import writers
-from numflow.sources.tables import Lakehouse
+from numflow.sources.tables import RAW_PARTITIONS, Lakehouse, add_partitions
 
 DEFAULT_TRIGGER = "60 seconds"
 
@@ -72,23 +72,36 @@ def stamped_records(messages: DataFrame, clock: str | datetime | None = None) ->
 
 
 class BatchRouter:
-    """``foreachBatch`` callback that routes one micro-batch to the two layers and records its counts."""
+    """``foreachBatch`` callback that routes one micro-batch to the two layers and records its counts.
 
-    def __init__(self, lake: Lakehouse, stream_id: str):
+    ``tables`` names the catalog tables of the layers (see ``create_tables``); each batch's partitions are
+    added to them, so that readers by name see the batch too.
+    """
+
+    def __init__(self, lake: Lakehouse, stream_id: str, tables: dict[str, str] | None = None):
         self.lake = lake
         self.stream_id = stream_id
+        self.tables = tables or {}
+
+    def publish(self, layer: str, rows: DataFrame, batch_id: int) -> None:
+        """Add the batch's partitions to the layer's catalog table; a batch has one clock, so one at most."""
+        if layer in self.tables:
+            keyed = writers.with_batch_identity(rows, self.stream_id, batch_id)
+            add_partitions(rows.sparkSession, self.tables[layer], keyed.select(*RAW_PARTITIONS))
 
     def write_raw(self, rows: DataFrame, batch_id: int) -> None:
         accepted = shape_raw(valid_rows(rows))
         writers.write_layer_batch(
             accepted, self.lake.raw_path, accepted.columns, self.stream_id, batch_id
         )
+        self.publish("raw", accepted, batch_id)
 
     def write_quarantine(self, rows: DataFrame, batch_id: int) -> None:
         rejected = shape_quarantine(invalid_rows(rows))
         writers.write_layer_batch(
             rejected, self.lake.quarantine_path, rejected.columns, self.stream_id, batch_id
         )
+        self.publish("quarantine", rejected, batch_id)
 
     def write_counts(self, rows: DataFrame, batch_id: int) -> None:
         counts = batch_totals(rows).select(
@@ -129,13 +142,14 @@ def start_ingest(
     available_now: bool = False,
     query_name: str | None = None,
     router_class: type[BatchRouter] = BatchRouter,
+    tables: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start routing a message stream into ``lake``.
+    """Start routing a message stream into ``lake``, and into its catalog ``tables`` if they are given.
 
     ``trigger`` is the processing-time interval (one minute by default); ``available_now`` processes
     everything available, in as many batches as the source's per-trigger cap allows, and stops.
     """
-    router = router_class(lake, stream_id_for(spark, checkpoint))
+    router = router_class(lake, stream_id_for(spark, checkpoint), tables)
     writer = (
         stamped_stream(messages)
         .writeStream.foreachBatch(router)

@@ -5,10 +5,13 @@ from __future__ import annotations
 import uuid
 
 import duckdb
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from numflow.operators import ingest as ops
 from numflow.plans import layers
+from numflow.plans.transform import transform_hour
 from numflow.session import fresh_dir, read_table
 from numflow.sources.messages import read_messages
 from numflow.sources.tables import (
@@ -18,6 +21,7 @@ from numflow.sources.tables import (
     append_to_table,
     create_tables,
     drop_tables,
+    recover_partitions,
     scan_table,
 )
 from numflow.sources.writers import write_layer_batch
@@ -50,6 +54,40 @@ def test_layer_tables_in_the_catalog(spark, tables_small):
     assert lake.raw(spark).count() == raw.count()
 
 
+def test_tables_follow_the_ingest_stream(spark, tables_small):
+    root = fresh_dir(spark, "test-follow")
+    read_table(spark, tables_small, "messages").repartition(2).write.parquet(f"{root}/topic")
+    lake = Lakehouse(f"{root}/lake")
+    names = create_tables(spark, lake, f"t{uuid.uuid4().hex[:8]}_")
+    assert spark.table(names["raw"]).count() == 0
+    stream = read_messages(spark, path=f"{root}/topic", max_per_trigger=1)
+    start_ingest(spark, stream, lake, f"{root}/ckpt", available_now=True, tables=names).awaitTermination()
+    stored = lake.raw(spark)
+    assert stored.count() > 0 and stored.select("batch_id").distinct().count() == 2
+    assert spark.table(names["raw"]).select(stored.columns).exceptAll(stored).isEmpty()
+    assert spark.table(names["raw"]).count() == stored.count()
+    assert spark.table(names["quarantine"]).count() == lake.quarantine(spark).count() > 0
+
+
+def test_failed_partition_recovery_is_reported(spark):
+    with pytest.raises(AnalysisException):
+        recover_partitions(spark, "no_such_table")
+
+
+def test_sql_over_stored_layers_shows_an_hour_spelled_twice(spark, tables_small):
+    lake = Lakehouse(fresh_dir(spark, "test-sql"))
+    raw = read_table(spark, tables_small, "raw_numbers")
+    write_layer_batch(raw, lake.raw_path, RAW_SCHEMA.names, "s", 0)
+    for run_time in ("2024-11-26 08:00:00", "2024-11-27 08:00:00"):
+        transform_hour(lake.raw(spark), lake.silver_path, "2024-11-25", "14", run_time)
+    hour = "ingestion_date = DATE '2024-11-25' AND ingestion_hour = '14'"
+    count = "SELECT count(*) AS n FROM {} WHERE " + hour
+    once = layers.sql_over_lake(spark, lake, count.format("raw_numbers")).first().n
+    assert once > 0
+    assert layers.sql_over_lake(spark, lake, count.format("numbers_with_french_translation")).first().n == 2 * once
+    assert sum(r.raw_rows for r in layers.sql_over_lake(spark, lake).collect()) == raw.count()
+
+
 def test_added_column_reads_null_for_older_rows(spark, tables_small):
     lake = Lakehouse(fresh_dir(spark, "test-evolve"))
     raw = read_table(spark, tables_small, "raw_numbers")

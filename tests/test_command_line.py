@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from numflow.__main__ import main
@@ -33,3 +35,14 @@ def test_ingest_then_spell_from_the_command_line(spark, tables_small):
 
     main(["backfill", "--lake", lake_root, "--run-time", "2024-11-27 08:00:00"])
     assert lake.silver(spark).count() == 2 * lake.raw(spark).count()
+
+
+@pytest.mark.parametrize("command", [["transform", "--date", "2024-11-25", "--hour", "7"], ["backfill"]])
+def test_a_mistyped_lake_fails(spark, command):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        main([*command, "--lake", fresh_dir(spark, "test-absent") + "/nowhere"])
+
+
+def test_query_from_the_command_line(spark, tables_small, capsys):
+    main(["sql", "--lake", fresh_dir(spark, "test-query"), "--query", "SELECT count(*) + 41 AS n FROM raw_numbers"])
+    assert "|41 |" in capsys.readouterr().out

@@ -45,3 +45,10 @@ def test_metric_filters_reach_the_samples_scan(spark, tables_small):
 def test_alert_rules_filter_the_events_scan(spark, tables_small):
     plan = _plan(monitoring.volume_alert(spark, tables_small))
     assert "In(metric," in plan
+
+
+@pytest.mark.parametrize(
+    "job", [monitoring.select_series, monitoring.scale_series, monitoring.series_summary, monitoring.counter_rate]
+)
+def test_series_are_aggregated_by_hash(spark, tables_small, job):
+    assert "SortAggregate" not in _plan(job(spark, tables_small))

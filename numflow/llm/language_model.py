@@ -26,8 +26,6 @@ from numflow.llm.words import mix, text_slices, word_hashes
 
 #: Text in a block.
 BLOCK_BYTES = 8 << 20
-#: Of each task's blocks, every so many teach the mixture weights, beginning with the first.
-TEACH_EVERY = 4
 ROUNDS = 50
 
 START, END = np.uint64(1), np.uint64(2)
@@ -56,8 +54,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     answers = totals.where("block >= 0").select("block", "part", "totals")
 
     blocks = texts.mapInArrow(_blocks, "block long, doc_ids array<bigint>, held_out array<boolean>, counts array<int>, keys binary, words binary, places binary")
-    teaching = F.col("block") % (1 << 32) % TEACH_EVERY == 0
-    cells = blocks.where(teaching).groupBy("block").cogroup(answers.where(teaching).groupBy("block"))
+    cells = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     cells = cells.applyInArrow(_evidence(*size), "bucket int, pair int, token int, n double, pair_sum double, token_sum double")
     cells = cells.groupBy("bucket", "pair", "token").agg(*[F.sum(x).alias(x) for x in ("n", "pair_sum", "token_sum")])
     weights = fit_weights(cells.toPandas().to_numpy(dtype=float), size[1])

@@ -169,6 +169,20 @@ def test_scores_beat_add_one_and_count_exactly(stored):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_all_training_text_teaches_the_scores(spark, tmp_path):
+    draw, words = random.Random(7), [f"word{k}" for k in range(500)]
+    loose = [" ".join(draw.choices(words, k=150_000)) for _ in range(10)]
+    fixed = [" ".join(words * 300) for _ in range(10)]
+    rows = spark.createDataFrame(list(enumerate(loose + fixed)), "doc_id long, text string")
+    scores = []
+    for files in (1, 10):
+        path = str(tmp_path / f"{files}.parquet")
+        rows.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id").write.parquet(path)
+        found = score_documents(spark.read.parquet(path), F.col("doc_id") % 10 == 2).collect()
+        scores.append([r.score for r in sorted(found)])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-9)
+
+
 def test_mixture_reaches_its_weights(spark):
     docs = spark.range(20000).selectExpr("id as doc_id", "'some text' as text", "if(id % 4 = 0, 'a', 'b') as source")
     rates = {r.source: r.rate for r in source_rates(docs, {"a": 1, "b": 1}).collect()}

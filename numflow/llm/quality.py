@@ -18,11 +18,11 @@ LEAST_WORDS = 50
 MOST_REPEATED = 50
 #: Documents that a group needs for thresholds of its own.
 LEAST_GROUP = 200
-#: A document fails when a measure exceeds the group's upper quartile by more than this many times the distance
-#: between its quartiles.
+#: A document fails when a measure exceeds the group's upper quartile by more than this many times the group's
+#: spread: the distance from there to the lower quartile or to the highest tenth, whichever is larger.
 FENCE = 3.0
-#: The judged measures, each with a distance from the upper quartile that is always allowed.
-MEASURES = {"symbol_share": 0.2, "duplicate_line_share": 0.5, "repeated_share": 0.3, "word_length": 10.0}
+#: The judged measures, each with a small distance that is allowed even where all documents of a group agree.
+MEASURES = {"symbol_share": 0.01, "duplicate_line_share": 0.05, "repeated_share": 0.05, "word_length": 0.25}
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -76,8 +76,11 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def group_thresholds(measured: DataFrame) -> DataFrame:
-    """The largest acceptable value of each measure per ``lang`` and ``source``, from quantile sketches."""
-    sketches = measured.groupBy("lang", "source").agg(
+    """The largest acceptable value of each measure per ``lang`` and ``source``, from quantile sketches.
+
+    Documents that fail the fixed rules do not count as usual; a group of such documents alone has no row.
+    """
+    sketches = measured.where("not base_failed").groupBy("lang", "source").agg(
         F.count("*").alias("documents"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES]
     )
     sketches = written(sketches, "quality-sketches")
@@ -85,10 +88,10 @@ def group_thresholds(measured: DataFrame) -> DataFrame:
     merged = merged.withColumnRenamed("lang", "language")
     both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("language")))
     limits = []
-    for name, slack in MEASURES.items():
+    for name, least in MEASURES.items():
         sketch = F.when(F.col("documents") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        lower, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
-        limits.append((upper + F.greatest(F.lit(slack), FENCE * (upper - lower))).alias(f"most_{name}"))
+        lower, upper, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75, 0.9))
+        limits.append((upper + F.greatest(F.lit(least), FENCE * F.greatest(upper - lower, high - upper))).alias(f"most_{name}"))
     return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits)
 
 
@@ -98,27 +101,28 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     The columns are ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed`` (fewer than LEAST_WORDS words, or more than MOST_REPEATED percent of
     them in repeated windows) and ``kept``, which also asks that no measure is far outside its group's usual
-    range. Null languages and sources are groups of their own. Repeated rows are returned as they occur, an
+    range. There, one repeated line and one repeated window, as chance brings to short texts, do not count. Null languages and sources are groups of their own. Repeated rows are returned as they occur, an
     empty table gives no rows, and other columns are ignored.
     """
     lines, words, chars = (F.greatest(F.col(x), F.lit(1)) for x in ("n_lines", "n_words", "word_chars"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     measured = measure_texts(docs).withColumns(
         {
+            "base_failed": failed,
             "symbol_share": F.col("n_symbols") / chars,
-            "duplicate_line_share": F.col("n_dup_lines") / lines,
-            "repeated_share": F.col("n_repeat_words") / words,
+            "duplicate_line_share": F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / lines,
+            "repeated_share": F.greatest(F.col("n_repeat_words") - 6, F.lit(0)) / words,
             "word_length": F.col("word_chars") / words,
         }
     )
     measured = written(measured, "quality-measures")
     limits = written(group_thresholds(measured), "quality-thresholds")
-    joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     usual = F.lit(True)
     for name in MEASURES:
         usual = usual & (F.col(name) <= F.col(f"most_{name}"))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return joined.select(*counts, failed.alias("base_failed"), (~failed & usual).alias("kept"))
+    return joined.select(*counts, "base_failed", (~F.col("base_failed") & usual).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -169,6 +169,22 @@ def test_scores_beat_add_one_and_count_exactly(stored):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_quality_limits_follow_each_source(spark):
+    """Invented texts: prose without symbols, tables full of them, and some outliers of either source."""
+    draw, words = random.Random(11), [f"w{k:04}" for k in range(5000)]
+
+    def text(symbols: int, repeats: int = 0) -> str:
+        lines = [" ".join(draw.sample(words, 10)) for _ in range(20 - repeats)]
+        return "\n".join(lines + ["so on"] * repeats) + " " + "|" * symbols
+
+    usual = [("prose", text(0)) for _ in range(300)] + [("tables", text(draw.randrange(180, 240))) for _ in range(300)]
+    odd = [("prose", text(230)), ("prose", text(0, 11)), ("tables", text(900))]
+    rows = [(k, x, "en", source) for k, (source, x) in enumerate(usual + odd)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == {600, 601, 602}
+
+
 def test_all_training_text_teaches_the_scores(spark, tmp_path):
     draw, words = random.Random(7), [f"word{k}" for k in range(500)]
     loose = [" ".join(draw.choices(words, k=150_000)) for _ in range(10)]

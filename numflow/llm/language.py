@@ -206,7 +206,8 @@ class _Scorer:
         self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
         self.logs = np.vstack([self.logs, logs])
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language and score of each text, and whether it has a letter."""
         words = [(x or "").split() for x in texts]
         if len(self.places) > KEPT_WORDS:
             self.places, self.logs = {}, self.logs[:0]
@@ -219,23 +220,23 @@ class _Scorer:
             at = np.fromiter((self.places[x] for found in words for x in found), np.int64, counts.sum())
             starts = np.cumsum(counts) - counts
             total[counts > 0] = np.add.reduceat(self.logs[at], starts[counts > 0])
-        known = (total[:, -1] > 0) & bool(self.langs)
+        known = total[:, -1] > 0
         if not self.langs:
-            return ["und"] * len(texts), np.zeros(len(texts))
+            return ["und"] * len(texts), np.zeros(len(texts)), known
         total = total[:, :-1]
         best = total.argmax(axis=1)
         scores = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-        return [self.langs[k] if has else "und" for k, has in zip(best, known)], np.where(known, scores, 0.0)
+        return [self.langs[k] if has else "und" for k, has in zip(best, known)], np.where(known, scores, 0.0), known
 
 
 _scorers: dict[str, _Scorer] = {}
 
 
 def predict_language(text: Column, path: str, model) -> Column:
-    """``struct(lang, score)`` of a text under a broadcast model of ``fit_languages``.
+    """``struct(lang, score, has_letter)`` of a text under a broadcast model of ``fit_languages``.
 
     ``score`` is the language's probability among those learned, all taken as equally likely beforehand. A
-    text that is null or has no letter is ``und`` with score 0.
+    text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
     """
 
     key = uuid.uuid4().hex
@@ -244,14 +245,16 @@ def predict_language(text: Column, path: str, model) -> Column:
         if key not in _scorers:
             _scorers.clear()
             _scorers[key] = _Scorer(path, *model.value)
-        langs, scores = [], []
+        langs, scores, letters = [], [], []
         for start in range(0, len(column), 500):
             some = _scorers[key].predict(column.slice(start, 500).to_pylist())
             langs += some[0]
             scores += some[1].tolist()
-        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
+            letters += some[2].tolist()
+        columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, names=["lang", "score", "has_letter"])
 
-    return F.arrow_udf(predict, "lang string, score double")(text.cast("string"))
+    return F.arrow_udf(predict, "lang string, score double, has_letter boolean")(text.cast("string"))
 
 
 def _held_out(doc_id: str = "doc_id") -> Column:
@@ -281,5 +284,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, path: str) -> DataFrame:
-    """The rows of ``docs`` whose text has a language: it is not null and has a letter. All columns are kept."""
-    return docs.where(predict_language(F.col("text"), path, _fitted(docs, path))["lang"] != "und")
+    """The rows of ``docs`` whose text has a language: it is not null and has a letter. All columns are kept.
+
+    Without labelled rows to learn from, such texts are kept all the same.
+    """
+    return docs.where(predict_language(F.col("text"), path, _fitted(docs, path))["has_letter"])

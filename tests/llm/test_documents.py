@@ -213,6 +213,12 @@ def test_held_out_languages(spark, tables_medium):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
 
 
+def test_texts_without_labels_are_kept(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify(spark, unlabelled, "").collect()
+    assert sorted(r.doc_id for r in kept) == [k for k, x in enumerate(_texts()) if re.search("[a-zA-Z]", x or "")]
+
+
 def test_pipeline_packs_every_kept_document(spark, tables_small):
     rows = corpus_pipeline.run(spark, tables_small).collect()
     assert rows and all(r.length > 0 for r in rows)

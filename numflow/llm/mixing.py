@@ -16,11 +16,11 @@ from numflow.llm.storage import documents, written
 
 #: Sources are weighted by their size to this power: 1 keeps the corpus as it is, 0 makes all sources equal.
 FLATTEN = 0.5
-#: No document is repeated more often than this on average.
-MOST_REPEATS = 8.0
+#: Counts with a higher mean are sums of independent draws with at most this mean each.
+DRAW_MEAN = 8.0
 
 
-def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = FLATTEN, most: float = MOST_REPEATS) -> DataFrame:
+def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = FLATTEN) -> DataFrame:
     """Mean repetitions per source, ``(source, documents, characters, rate)``, at an unchanged total size.
 
     ``weights`` gives the sources' shares of the mixture's characters; sources that it leaves out get none.
@@ -36,13 +36,25 @@ def source_rates(docs: DataFrame, weights: dict[str, float] | None = None, flatt
         sizes = sizes.join(given, sizes["source"].eqNullSafe(given["named"]), "left").drop("named").na.fill({"weight": 0.0})
     sizes = written(sizes, "source-sizes")
     total = sizes.agg(F.sum("characters").alias("all"), F.sum("weight").alias("whole"))
-    rate = F.least(F.lit(float(most)), F.when(F.col("whole") > 0, F.col("weight") / F.col("whole") * F.col("all") / F.col("characters")).otherwise(0.0))
+    rate = F.when(F.col("whole") > 0, F.col("weight") / F.col("whole") * F.col("all") / F.col("characters")).otherwise(0.0)
     return sizes.join(F.broadcast(total)).select("source", "documents", "characters", rate.alias("rate"))
 
 
-def poisson_count(rate: Column, uniform: Column, most: float = MOST_REPEATS) -> Column:
-    """How often the Poisson distribution with mean ``rate`` repeats a document that drew ``uniform`` in [0, 1)."""
-    last = int(most + 12 * math.sqrt(most) + 12)
+def copy_count(rate: Column, seed: int, doc_id: Column) -> Column:
+    """How often a document is repeated: Poisson-distributed with mean ``rate``, however high that is."""
+
+    def uniform(*key: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, *key), 11) / F.lit(float(1 << 53))
+
+    draws = F.greatest(F.ceil(rate / DRAW_MEAN), F.lit(1)).cast("int")
+    first = poisson_count(rate / draws, uniform())
+    total = F.aggregate(F.sequence(F.lit(2), draws), first, lambda total, k: total + poisson_count(rate / draws, uniform(k)))
+    return F.when(draws > 1, total).otherwise(first)
+
+
+def poisson_count(rate: Column, uniform: Column) -> Column:
+    """The Poisson-distributed number, with mean ``rate`` up to DRAW_MEAN, that belongs to ``uniform`` in [0, 1)."""
+    last = int(DRAW_MEAN + 12 * math.sqrt(DRAW_MEAN) + 12)
     term = below = F.exp(-rate)
     count = F.lit(0)
     steps = F.aggregate(
@@ -69,8 +81,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, seed:
     rates = written(source_rates(docs, weights, flatten), "source-rates").select(F.struct(F.col("source").alias("s"), "rate").alias("r"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("source").cast("string").alias("s"))
     drawn = rows.join(rates, F.col("s").eqNullSafe(F.col("r.s")))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row.doc_id"), 11) / F.lit(float(1 << 53))
-    copies = drawn.select("row", poisson_count(F.col("r.rate"), uniform).alias("copies")).where("copies > 0")
+    copies = drawn.select("row", copy_count(F.col("r.rate"), seed, F.col("row.doc_id")).alias("copies")).where("copies > 0")
     copies = copies.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     dealt = copies.withColumn("deal", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy")).repartition("deal")
     return dealt.sortWithinPartitions(F.xxhash64(F.lit(seed + 2), "deal")).select("row.*")

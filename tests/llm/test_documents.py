@@ -207,6 +207,13 @@ def test_mixture_reaches_its_weights(spark):
     assert counts["a"] == pytest.approx(10000, rel=0.05) and counts["b"] == pytest.approx(10000, rel=0.05)
 
 
+def test_small_sources_reach_their_weights_too(spark):
+    docs = spark.range(20000).selectExpr("id as doc_id", "'some text' as text", "if(id % 100 = 0, 'a', 'b') as source")
+    copies = mix_sources(docs, {"a": 1, "b": 1}).where("source = 'a'").groupBy("doc_id").count()
+    total, spread = copies.agg(F.sum("count"), F.variance("count")).first()
+    assert total == pytest.approx(10000, rel=0.05) and spread == pytest.approx(50, rel=0.4)
+
+
 def test_held_out_languages(spark, tables_medium):
     docs = spark.read.parquet(os.path.join(tables_medium, "documents.parquet"))
     found = identify_languages(docs, vocabulary_path(VOCABULARY)).where("held_out").join(docs, "doc_id")

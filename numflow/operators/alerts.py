@@ -8,11 +8,12 @@ all steps of a rule.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from numflow.functions.clock import MICROS_PER_SECOND, bucket_start
-from numflow.operators.joins import bounded_side
 
 _COMPARISONS = {
     "<": lambda a, b: a < b,
@@ -108,18 +109,23 @@ def mark_firing(
     )
 
 
-def volume_alert(events: DataFrame, rules: DataFrame) -> DataFrame:
+def of_metrics(rows: DataFrame, metrics: Sequence[str] | None) -> DataFrame:
+    """Only the rows of these metrics, tested at the scan; all rows if the caller does not name any."""
+    return rows if metrics is None else rows.where(F.col("metric").isin(list(metrics)))
+
+
+def volume_alert(events: DataFrame, rules: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """Evaluate metric-event rules per interval: sum, max or last value against the threshold.
 
+    ``metrics`` narrows the evaluation to rules on these metrics, so that the scan skips all others.
+
     One row per (rule, interval) that has at least one non-NULL event; a missing interval breaks a run.
     Rules without a positive step cannot be evaluated and give no rows.
     """
     rules = rules.where((F.col("source") == "metric_events") & (F.col("step_seconds") > 0)).select(
         "rule_id", "metric", "measure", "op", "threshold", "hold_seconds", "step_seconds"
     )
-    rules, wanted = bounded_side(rules, "metric")
-    if wanted is not None:
-        events = events.where(F.col("metric").isin(wanted))
+    rules, events = of_metrics(rules, metrics), of_metrics(events, metrics)
     matched = events.where(F.col("value").isNotNull()).join(rules, "metric")
     bucketed = matched.withColumn("interval_start", bucket_start("ts", F.col("step_seconds")))
     keys = ["rule_id", "measure", "op", "threshold", "hold_seconds", "step_seconds", "interval_start"]
@@ -146,7 +152,7 @@ def volume_alert(events: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def sustained_alert(kept: DataFrame, rules: DataFrame) -> DataFrame:
+def sustained_alert(kept: DataFrame, rules: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """Evaluate series-count rules per tick over normalised samples (see ``series.kept_samples``).
 
     Ticks per rule run from the bucket of the earliest to that of the latest sample in ``kept``;
@@ -155,7 +161,7 @@ def sustained_alert(kept: DataFrame, rules: DataFrame) -> DataFrame:
     rules = rules.where(
         (F.col("source") == "samples") & (F.col("measure") == "series") & (F.col("step_seconds") > 0)
     ).select("rule_id", "metric", "op", "threshold", "hold_seconds", "step_seconds")
-    small_rules, wanted = bounded_side(rules, "metric")
+    rules = of_metrics(rules, metrics)
     span = kept.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     if span is None or span["lo"] is None:
         return kept.sparkSession.createDataFrame(
@@ -163,7 +169,7 @@ def sustained_alert(kept: DataFrame, rules: DataFrame) -> DataFrame:
         )
     lo, hi = span["lo"], span["hi"]
     step = F.col("step_seconds")
-    ticks = small_rules.select(
+    ticks = rules.select(
         "rule_id",
         F.explode(
             F.sequence(
@@ -173,17 +179,17 @@ def sustained_alert(kept: DataFrame, rules: DataFrame) -> DataFrame:
             )
         ).alias("tick"),
     )
-    candidates = kept if wanted is None else kept.where(F.col("metric").isin(wanted))
+    candidates = of_metrics(kept, metrics)
     live = (
         candidates.select("metric", "ts", "labels_text")
-        .join(small_rules.select("rule_id", "metric", "step_seconds"), "metric")
+        .join(rules.select("rule_id", "metric", "step_seconds"), "metric")
         .withColumn("tick", bucket_start("ts", step))
         .groupBy("rule_id", "tick")
         .agg(F.count_distinct("labels_text").alias("live_series"))
     )
     evaluated = (
         ticks.join(live, ["rule_id", "tick"], "left")
-        .join(small_rules, "rule_id")
+        .join(rules, "rule_id")
         .withColumn("live_series", F.coalesce("live_series", F.lit(0)).cast("long"))
         .withColumn(
             "condition",

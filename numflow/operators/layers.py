@@ -171,21 +171,3 @@ def as_of_batch(layer: DataFrame, stream_id: str, batch_id: int) -> DataFrame:
     streams are kept: their batches are numbered independently.
     """
     return layer.where((F.col("stream_id") != stream_id) | (F.col("batch_id") <= batch_id))
-
-
-def silver_coverage(raw: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per ingestion day and hour: raw rows, silver rows spelled from that hour, and the difference.
-
-    Every raw row should yield exactly one silver row per run: ``missing_rows`` above 0 points to an
-    hour the spelling job skipped, below 0 to an hour it ran more than once. One union and one
-    aggregate, no join.
-    """
-    keys = ["ingestion_date", "ingestion_hour"]
-    tagged = with_ingestion_date(raw).select(*keys, F.lit(1).alias("is_raw")).unionByName(
-        silver.select(*keys, F.lit(0).alias("is_raw"))
-    )
-    counts = tagged.groupBy(*keys).agg(
-        F.sum("is_raw").cast("long").alias("raw_rows"),
-        F.sum(1 - F.col("is_raw")).cast("long").alias("silver_rows"),
-    )
-    return counts.withColumn("missing_rows", F.col("raw_rows") - F.col("silver_rows"))

@@ -115,12 +115,16 @@ def _labels_text(raw: Column, rule: Rule) -> Column:
 
 
 def rewrite(raw: Column, rules: Sequence[Rule] = BROKER_RULES) -> Column:
-    """Struct (rule, metric, labels_text) of the first rule that matches the whole name, else NULL."""
+    """Struct (rule, metric, labels_text) of the first rule that matches the whole name, else NULL.
+
+    Metric names may hold only letters, digits and ':', so any run of other characters becomes one '_'. Labels
+    are taken as they are.
+    """
     branches = []
     for index, rule in enumerate(rules):
         result = F.struct(
             F.lit(index).alias("rule"),
-            F.lower(_expand(raw, rule, rule.name)).alias("metric"),
+            F.regexp_replace(F.lower(_expand(raw, rule, rule.name)), "[^a-z0-9:]+", "_").alias("metric"),
             _labels_text(raw, rule).alias("labels_text"),
         )
         branches.append(F.when(raw.rlike(_whole(rule.pattern)), result))

@@ -12,7 +12,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from numflow.functions.sql import create_sql_functions
 from numflow.operators import ingest as ops
+from numflow.operators import repair
 from numflow.session import fresh_dir, read_table, stream_path
 from numflow.sources.messages import DEFAULT_TOPIC, read_messages
 from numflow.sources.tables import MESSAGE_SCHEMA, RAW_SCHEMA, Lakehouse
@@ -115,6 +117,21 @@ def topic_partition_balance(spark: SparkSession, tables_dir: str, bucket_seconds
     return ops.partition_balance(messages_table(spark, tables_dir), bucket_seconds)
 
 
+def ingest_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingest batch, how far the producer times of its records lie behind the batch's processing time."""
+    return repair.ingest_delay(messages_table(spark, tables_dir), read_table(spark, tables_dir, "ingest_offsets"))
+
+
+def sql_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse and spell every message's payload with one SQL statement that calls both functions by name."""
+    create_sql_functions(spark)
+    statement = """
+        SELECT partition, offset, number, spell_french(number) AS number_to_french
+        FROM (SELECT partition, offset, parse_payload(CAST(value AS STRING)) AS number FROM {messages})
+    """
+    return spark.sql(statement, messages=messages_table(spark, tables_dir))
+
+
 def source_messages(
     spark: SparkSession,
     tables_dir: str,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from numflow.functions.clock import utc_date, utc_hour_label
 from numflow.operators import layers as ops
+from numflow.operators import repair
 from numflow.operators.ingest import RAW_COLUMNS
 from numflow.plans import transform
 from numflow.session import fresh_dir, read_table, table_path
@@ -98,6 +99,11 @@ def hourly_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.hourly_layer_counts(raw_table(spark, tables_dir), quarantine_table(spark, tables_dir))
 
 
+def silver_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ingestion day and hour, raw rows against the silver rows spelled from them: missed and repeated hours."""
+    return repair.silver_coverage(raw_table(spark, tables_dir), read_table(spark, tables_dir, "silver_numbers"))
+
+
 def top_rejected_payloads(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per ingestion day, the ``k`` most frequent rejected payloads."""
     return ops.top_rejected_payloads(quarantine_table(spark, tables_dir), k)
@@ -139,11 +145,17 @@ def transform_hour(
 
 
 def transform_backfill(
-    spark: SparkSession, tables_dir: str, run_time: str | datetime | None = EXAMPLE_RUN_TIME
+    spark: SparkSession,
+    tables_dir: str,
+    run_time: str | datetime | None = EXAMPLE_RUN_TIME,
+    per_hour: bool = True,
 ) -> DataFrame:
-    """Spell every hour of the raw layer into a new silver folder; rows carry their source hour."""
+    """Spell every hour of the raw layer into a new silver folder; rows carry their source hour.
+
+    Each hour is an append of its own, so that a failure costs one hour; without ``per_hour`` one write covers all.
+    """
     lake = tables.Lakehouse(fresh_dir(spark, "transform-backfill"))
-    transform.backfill(raw_table(spark, tables_dir), lake.silver_path, run_time)
+    transform.backfill(raw_table(spark, tables_dir), lake.silver_path, run_time, per_hour)
     return lake.silver(spark).select(
         "ingestion_date", "ingestion_hour", "number", "number_to_french", "transformation_ts"
     )

@@ -76,9 +76,9 @@ def approx_interval_percentiles(
     return intervals.approx_interval_percentiles(events_table(spark, tables_dir), interval_seconds)
 
 
-def volume_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metric-event alert rules evaluated per interval, with breach and firing flags."""
-    return alerts.volume_alert(events_table(spark, tables_dir), rules_table(spark, tables_dir))
+def volume_alert(spark: SparkSession, tables_dir: str, metrics: list[str] | None = None) -> DataFrame:
+    """Metric-event alert rules evaluated per interval, with breach and firing flags; all, or those on ``metrics``."""
+    return alerts.volume_alert(events_table(spark, tables_dir), rules_table(spark, tables_dir), metrics)
 
 
 def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,10 +201,10 @@ def counter_rate(
     )
 
 
-def sustained_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Series-count alert rules evaluated per tick, with condition and firing flags."""
+def sustained_alert(spark: SparkSession, tables_dir: str, metrics: list[str] | None = None) -> DataFrame:
+    """Series-count alert rules evaluated per tick, with condition and firing flags; all, or those on ``metrics``."""
     kept = series.kept_samples(samples_table(spark, tables_dir))
-    return alerts.sustained_alert(kept, rules_table(spark, tables_dir))
+    return alerts.sustained_alert(kept, rules_table(spark, tables_dir), metrics)
 
 
 # ---- dashboard panels ----------------------------------------------------------------------------

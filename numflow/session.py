@@ -63,3 +63,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def stream_path(tables_dir: str, name: str) -> str:
     """Path pattern under which a stream finds ``<name>.parquet``, be it one file or a folder of part files."""
     return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result once under the shared root and return it as read back.
+
+    Later steps then know its true size, and a lost executor costs no more than a file to read again.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -86,11 +86,24 @@ def _after_first_end(
         .agg(F.max("offset").alias("end"))
     )
     if positions:
-        found.coalesce(1).write.mode("ignore").parquet(positions)
-        found = spark.read.schema("partition int, end bigint").parquet(positions)
+        found = _first_written(spark, found, positions)
     ends = found.collect()
     if not ends:
         return stream
     end_map = F.create_map(*[x for r in ends for x in (F.lit(r["partition"]), F.lit(r["end"]))])
     current_end = F.try_element_at(end_map, F.col("partition"))
     return stream.where(current_end.isNull() | (F.col("offset") > current_end))
+
+
+def _first_written(spark: SparkSession, found: DataFrame, positions: str) -> DataFrame:
+    """The ends that the first start wrote to ``positions``; this start writes its own if there are none.
+
+    A row for no partition marks the write as complete, since a topic may have been empty then. A folder without
+    any row is what an interrupted first start leaves; no record has been read under it.
+    """
+    schema = "partition int, end bigint"
+    marked = found.unionByName(spark.createDataFrame([(-1, -1)], schema)).coalesce(1)
+    marked.write.mode("ignore").parquet(positions)
+    if spark.read.schema(schema).parquet(positions).isEmpty():
+        marked.write.mode("append").parquet(positions)
+    return spark.read.schema(schema).parquet(positions)

@@ -36,6 +36,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from numflow.sources import revisions
+
 RAW_SCHEMA = StructType(
     [
         StructField("number", IntegerType()),
@@ -112,15 +114,20 @@ def read_layout(
     columns: StructType,
     partitions: tuple[str, ...],
     must_exist: bool = False,
+    files: bool = False,
 ) -> DataFrame:
-    """Read a partitioned folder with its declared schema; an absent folder reads as empty or fails."""
+    """Read a partitioned folder with its declared schema; an absent folder reads as empty or fails.
+
+    With ``files``, further columns tell in which file each row lies.
+    """
     schema = stored_schema(columns, partitions)
     try:
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+        return revisions.with_files(rows) if files else rows
     except AnalysisException as err:
         absent = "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
         if absent and not must_exist:
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], StructType(schema.fields + revisions.FILE_FIELDS if files else schema.fields))
         raise
 
 
@@ -146,18 +153,23 @@ class Lakehouse:
     def silver_path(self) -> str:
         return f"{self.root}/silver/numbers_with_french_translation"
 
-    def raw(self, spark: SparkSession, must_exist: bool = False) -> DataFrame:
+    def raw(self, spark: SparkSession, must_exist: bool = False, files: bool = False) -> DataFrame:
         """Raw layer with its partition columns; ``.select(*RAW_SCHEMA.names)`` gives the table view.
 
-        Before the first ingest it reads as empty, or fails with ``must_exist``.
+        Before the first ingest it reads as empty, or fails with ``must_exist``. Revised hours of a layer are
+        read from their latest revision (see ``numflow.sources.revisions``). With ``files``, columns tell in
+        which file each row lies.
         """
-        return read_layout(spark, self.raw_path, RAW_FILE_SCHEMA, RAW_PARTITIONS, must_exist)
+        stored = read_layout(spark, self.raw_path, RAW_FILE_SCHEMA, RAW_PARTITIONS, must_exist, files)
+        return revisions.current(spark, self.root, "raw", stored, "ingestion_ts")
 
-    def quarantine(self, spark: SparkSession) -> DataFrame:
-        return read_layout(spark, self.quarantine_path, QUARANTINE_FILE_SCHEMA, RAW_PARTITIONS)
+    def quarantine(self, spark: SparkSession, files: bool = False) -> DataFrame:
+        stored = read_layout(spark, self.quarantine_path, QUARANTINE_FILE_SCHEMA, RAW_PARTITIONS, files=files)
+        return revisions.current(spark, self.root, "quarantine", stored, "ingestion_ts")
 
     def silver(self, spark: SparkSession) -> DataFrame:
-        return read_layout(spark, self.silver_path, SILVER_FILE_SCHEMA, SILVER_PARTITIONS)
+        stored = read_layout(spark, self.silver_path, SILVER_FILE_SCHEMA, SILVER_PARTITIONS)
+        return revisions.current(spark, self.root, "silver", stored, "transformation_ts")
 
     def batch_metrics(self, spark: SparkSession) -> DataFrame:
         schema = StructType(BATCH_METRICS_SCHEMA.fields)

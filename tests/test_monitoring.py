@@ -7,6 +7,7 @@ import re
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from numflow.operators import alerts, intervals, relabel, series
 from numflow.plans import monitoring
@@ -86,7 +87,7 @@ def _python_relabel(name: str):
 
         labels = sorted((expand(k), expand(v)) for k, v in rule.labels)
         text = ",".join(f"{k}={v}" for k, v in labels if v != "")
-        return expand(rule.name).lower(), text
+        return re.sub("[^a-z0-9:]+", "_", expand(rule.name).lower()), text
     return None
 
 
@@ -105,6 +106,7 @@ def test_relabel_matches_python_regex(spark, tables_medium):
         want = expected[row.raw_name]
         have = None if row.m is None else (row.m.metric, row.m.labels_text)
         assert have == want, row.raw_name
+    assert not got.where(F.col("metric").rlike("[^a-z0-9:_]")).count()
     unmatched = {r.raw_name for r in monitoring.unmatched_metric_names(spark, tables_medium).collect()}
     assert unmatched == {n for n, v in expected.items() if v is None}
 
@@ -342,7 +344,7 @@ def test_relabel_rule_order_cases(spark):
             ("kafka_coordinator_groupmetadatamanager_numgroups_value", ""),
         # The catch-all rule before the last one matches first: its greedy name group takes ", shard=3".
         "kafka.coordinator<type=GroupMetadataManager, name=NumOffsets, shard=3><>Value":
-            ("kafka_coordinator_groupmetadatamanager_numoffsets, shard=3_value", ""),
+            ("kafka_coordinator_groupmetadatamanager_numoffsets_shard_3_value", ""),
         "kafka.log<type=Log, name=Size, topic=Orders, partition=2><>Value":
             ("kafka_log_size", "partition=2,topic=Orders"),
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from numflow.plans import ingestion, layers, monitoring
+from tests.conftest import as_multiset
 
 LAZY_JOBS = {
     "type_numbers": ingestion.type_numbers,
@@ -42,9 +43,14 @@ def test_metric_filters_reach_the_samples_scan(spark, tables_small):
     assert "PushedFilters: [IsNotNull(metric), EqualTo(metric,process_cpu_seconds_total)" in plan
 
 
-def test_alert_rules_filter_the_events_scan(spark, tables_small):
-    plan = _plan(monitoring.volume_alert(spark, tables_small))
+def test_named_metrics_filter_the_events_scan(spark, tables_small):
+    metrics = ["ingest_rows_invalid", "ingest_backlog"]
+    plan = _plan(monitoring.volume_alert(spark, tables_small, metrics))
     assert "In(metric," in plan
+    every = monitoring.volume_alert(spark, tables_small)
+    rules = monitoring.rules_table(spark, tables_small)
+    own = every.join(rules.where(rules.metric.isin(metrics)), "rule_id", "left_semi")
+    assert as_multiset(monitoring.volume_alert(spark, tables_small, metrics).collect()) == as_multiset(own.collect())
 
 
 @pytest.mark.parametrize(

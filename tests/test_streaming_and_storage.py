@@ -268,18 +268,3 @@ def test_backfill_per_hour_equals_one_write(spark, tables_small):
     assert as_multiset(each.silver(spark).select(*columns).collect()) == as_multiset(
         one.silver(spark).select(*columns).collect()
     )
-
-
-def test_silver_coverage_shows_missing_and_repeated_hours(spark, tables_small):
-    from numflow.operators.layers import silver_coverage
-
-    raw = read_table(spark, tables_small, "raw_numbers")
-    lake = Lakehouse(fresh_dir(spark, "test-coverage"))
-    transform.backfill(raw, lake.silver_path, "2024-11-26 08:00:00")
-    full = silver_coverage(raw, lake.silver(spark)).collect()
-    assert full and all(r.missing_rows == 0 for r in full)
-    transform.transform_hour(raw, lake.silver_path, "2024-11-25", "14", "2024-11-27 08:00:00")
-    again = {(str(r.ingestion_date), r.ingestion_hour): r.missing_rows for r in silver_coverage(raw, lake.silver(spark)).collect()}
-    twice = layers.hour_slice(spark, tables_small, "2024-11-25", "14").count()
-    assert again[("2024-11-25", "14")] == -twice
-    assert all(v == 0 for k, v in again.items() if k != ("2024-11-25", "14"))

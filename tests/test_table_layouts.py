@@ -56,6 +56,29 @@ def test_latest_misses_nothing_between_two_starts(spark, tables_small, tmp_path)
     assert as_multiset(got) == as_multiset(messages.where(messages["offset"] > middle).select("offset").collect())
 
 
+def test_latest_after_an_interrupted_first_start(spark, tables_small, tmp_path):
+    (tmp_path / "start" / "_temporary").mkdir(parents=True)
+    path, positions = f"{tables_small}/messages.parquet", str(tmp_path / "start")
+
+    def delivered(name: str) -> int:
+        stream = read_messages(spark, path=f"{path[:-1]}[t]", starting_offsets="latest", positions=positions)
+        stream.writeStream.format("memory").queryName(name).trigger(availableNow=True).start().awaitTermination()
+        return spark.table(name).count()
+
+    assert delivered("first_latest") == 0 and delivered("second_latest") == 0
+
+
+def test_latest_of_an_empty_topic_keeps_what_comes_next(spark, tables_small, tmp_path):
+    messages, path = read_table(spark, tables_small, "messages"), str(tmp_path / "topic")
+    messages.where("false").write.parquet(path)
+    for come in (0, messages.count()):
+        stream = read_messages(spark, path=path, starting_offsets="latest", positions=str(tmp_path / "start"))
+        query = stream.writeStream.format("memory").queryName(f"empty_latest_{come}").trigger(availableNow=True)
+        query.start().awaitTermination()
+        assert spark.table(f"empty_latest_{come}").count() == come
+        messages.write.mode("append").parquet(path)
+
+
 def test_stream_id_after_an_interrupted_first_start(spark, tmp_path):
     (tmp_path / "stream_id").mkdir()
     first = stream_id_for(spark, str(tmp_path))

@@ -10,14 +10,17 @@ running an hour twice appends it twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from numflow.operators.layers import hour_slice, stamp_transformation, with_ingestion_date, with_spelling
 from numflow.sources.writers import append_silver
 
+#: Hours that a backfill by the hour appends at the same time.
+HOURS_AT_ONCE = 8
 
 def run_time_or_now(run_time: str | datetime | None) -> str | datetime:
     """The run's single transformation time: the caller's, or the start of this run."""
@@ -48,9 +51,9 @@ def backfill(
     """Spell every hour present in the raw layer; rows keep their source hour.
 
     By default one distributed write covers all hours. With ``per_hour`` each ingestion hour is its own
-    append (one Spark job per hour, in time order): a failure leaves the hours before it committed, and
-    the failed hour is re-run alone with ``transform_hour``. The list of hours is read to the driver;
-    its length is the span in hours, not the data volume.
+    append, ``HOURS_AT_ONCE`` of them at a time: a failure leaves all other hours committed, and the failed
+    hour is re-run alone with ``transform_hour``. The list of hours is read to the driver; its length is the
+    span in hours, not the data volume.
     """
     stamp = run_time_or_now(run_time)
     if not per_hour:
@@ -64,6 +67,13 @@ def backfill(
         .orderBy("ingestion_date", "ingestion_hour")
         .collect()
     )
-    for row in hours:
-        transform_hour(raw, silver_path, row["ingestion_date"], row["ingestion_hour"], stamp)
+    rows = stamp_transformation(with_spelling(with_ingestion_date(raw)), stamp)
+
+    def append(writer: int, row: Row) -> None:
+        append_silver(hour_slice(rows, row["ingestion_date"], row["ingestion_hour"]), silver_path, writer)
+
+    with ThreadPoolExecutor(HOURS_AT_ONCE) as pool:
+        runs = [pool.submit(append, writer, row) for writer, row in enumerate(hours, 1)]
+    for run in runs:
+        run.result()
     return stamp

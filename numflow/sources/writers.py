@@ -53,17 +53,21 @@ def write_layer_batch(
     replace_partitions(keyed.select(*stored, *RAW_PARTITIONS), path, RAW_PARTITIONS)
 
 
-def append_silver(rows: DataFrame, path: str) -> None:
+def append_silver(rows: DataFrame, path: str, writer: int | None = None) -> None:
     """Append spelled rows, each file sorted by day then number (no global sort, no shuffle).
 
     ``rows`` carries ``transformation_date`` and the source ``ingestion_date`` and ``ingestion_hour``.
     The local sort starts with the partition column, so the file writer keeps it instead of re-sorting.
+    Appends that run at the same time each need a ``writer`` number of their own: it names the folder that holds
+    their files until the commit, and no append clears away another's.
     """
+    apart = {"mapreduce.job.application.attempt.id": str(writer), "mapreduce.fileoutputcommitter.cleanup.skipped": "true"}
     ordered = rows.select(
         "number", "number_to_french", "transformation_ts", "ingestion_date", "ingestion_hour",
         *SILVER_PARTITIONS,
     ).sortWithinPartitions(*SILVER_PARTITIONS, "number")
-    ordered.write.mode("append").partitionBy(*SILVER_PARTITIONS).parquet(path)
+    options = {} if writer is None else apart
+    ordered.write.mode("append").options(**options).partitionBy(*SILVER_PARTITIONS).parquet(path)
 
 
 def file_bytes(df: DataFrame) -> int | None:

@@ -8,7 +8,10 @@ partitions, so ranges stay small as the data grows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 
 def pack(keys: np.ndarray) -> bytes:
@@ -23,6 +26,26 @@ def unpack(blob: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+    """The columns after ``part`` of all rows of one part, part after part; the rows must be sorted by it.
+
+    A task may get many parts, so only one at a time is held.
+    """
+    columns: list[list] = []
+    last = None
+    for batch in batches:
+        for part, *values in zip(*(batch.column(k).to_pylist() for k in range(batch.num_columns))):
+            if part != last and columns:
+                yield columns
+                columns = []
+            last = part
+            columns = columns or [[] for _ in values]
+            for column, value in zip(columns, values):
+                column.append(value)
+    if columns:
+        yield columns
+
+
 def range_bounds(keys: np.ndarray, ranges: int) -> np.ndarray:
     """Where each of ``ranges`` equal parts of the 64-bit key space begins in the sorted ``keys``."""
     edges = np.array([(k << 64) // ranges for k in range(1, ranges)], dtype=np.uint64)

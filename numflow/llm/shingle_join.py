@@ -8,7 +8,8 @@ all overlaps, but only cells that can reach the threshold are computed:
 2. A linked pair shares one of the rarest ``n - ceil(t n) + 1`` shingles of each side, so only these columns
    select candidates. Each such column sends its documents to the block of its smallest document.
 3. Each block multiplies its rows with array operations, skips pairs whose sizes alone rule out a link, and
-   reports only enough links to connect what it found. Large blocks are cut into pairs of sub-blocks.
+   reports only enough links to connect what it found. In a large block, all sets are first compared with one
+   of them: those linked to it need no comparison with each other. The rest is cut into pairs of sub-blocks.
 4. Connected components of the links give every document the smallest document it can reach.
 
 Equal shingle sets are one row of the matrix, however many documents have them.
@@ -20,11 +21,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numflow.llm.components import connected_components
-from numflow.llm.packed import pack, range_bounds, run_starts, unpack
+from numflow.llm.packed import by_part, pack, range_bounds, run_starts, unpack
 from numflow.llm.storage import documents, shuffle_partitions, written
 from numflow.llm.words import distinct_per_row, mix, ngram_hashes, text_slices, word_hashes
 
@@ -36,10 +37,11 @@ FREQUENT_FROM = 8
 #: Bits that tell shingles of one document from those of several, by a part of their hash; 2^27 are 16 MB.
 SHARED_BITS = 27
 SLICE_BITS = 20
-#: Documents in a sub-block of the product; a block needs the shingles of two of them in memory.
+#: Documents and shingles in a sub-block of the product; a task needs the shingles of two of them in memory.
 BLOCK_DOCS = 256
+BLOCK_SHINGLES = 1 << 19
 #: Keys that a task gathers before it sends them on.
-FLUSH_KEYS = 1 << 22
+FLUSH_KEYS = 1 << 20
 
 
 def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -48,7 +50,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     ``component_id`` is the smallest ``doc_id`` reachable over links, the document's own included. Documents
     with fewer words than a shingle have their whole word sequence as the only one. A null, empty or blank
     text has no shingles and no links. Rows that repeat a ``doc_id`` are returned as often as they occur; a
-    row with a null ``doc_id`` is returned with a null component unless it links to a document with one.
+    row with a null ``doc_id`` joins no other's links; it has a component only if a row with an id has equal shingles.
     An empty table gives an empty result. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -58,7 +60,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
 
     sets = written(texts.mapInArrow(_Sets(shingle_words), "doc_id long, n_shingles long, set_id long"), "shingle-sets")
     columns = texts.select("text").mapInArrow(_RareColumns(shingle_words, percent, known, ranges), "part int, keys binary, sets binary")
-    blocks = written(columns.repartition("part").mapInArrow(_blocks, "block long, set_id long").distinct(), "shingle-blocks")
+    blocks = written(columns.repartition("part").sortWithinPartitions("part").mapInArrow(_blocks, "block long, set_id long").distinct(), "shingle-blocks")
 
     rows = _candidate_rows(texts, sets, blocks, shingle_words)
     links = _products(blocks, rows, percent)
@@ -147,12 +149,9 @@ class _Counts:
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Totals of the shingles that reach FREQUENT_FROM, and marks of all that several documents hold."""
-    keys, counts = [], []
-    for batch in batches:
-        keys += [unpack(x) for x in batch.column("keys").to_pylist()]
-        counts += [np.frombuffer(x, dtype=np.uint32) for x in batch.column("counts").to_pylist()]
-    if keys:
-        key, count = np.concatenate(keys), np.concatenate(counts).astype(np.int64)
+    for keys, counts in by_part(batches):
+        key = np.concatenate([unpack(x) for x in keys])
+        count = np.frombuffer(b"".join(counts), dtype=np.uint32).astype(np.int64)
         order = np.argsort(key)
         starts = run_starts(key[order])
         total = np.add.reduceat(count[order], starts)
@@ -183,7 +182,7 @@ def _known_shingles(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray, n
     """
     ranges = 4 * shuffle_partitions(texts.sparkSession)
     blocks = texts.select("text").mapInArrow(_Counts(n, ranges), "part int, keys binary, counts binary")
-    totals = written(blocks.repartition("part").mapInArrow(_add_counts, "shingle long, docs long, marks binary"), "shingle-totals")
+    totals = written(blocks.repartition("part").sortWithinPartitions("part").mapInArrow(_add_counts, "shingle long, docs long, marks binary"), "shingle-totals")
     top = totals.where("marks is null").select("shingle", "docs").orderBy(F.desc("docs"), "shingle").limit(KNOWN_FREQUENT).toArrow()
     keys = top.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(keys)
@@ -244,21 +243,16 @@ class _RareColumns:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For every shingle that several sets share, these sets, assigned to the block of the smallest of them."""
-    keys, sets = [], []
-    for batch in batches:
-        keys += [unpack(x) for x in batch.column("keys").to_pylist()]
-        sets += [np.frombuffer(x, dtype=np.int64) for x in batch.column("sets").to_pylist()]
-    if not keys:
-        return
-    key, member = np.concatenate(keys), np.concatenate(sets)
-    order = np.lexsort((member, key))
-    key, member = key[order], member[order]
-    starts = run_starts(key)
-    spans = np.diff(starts, append=len(key))
-    smallest = np.repeat(member[starts], spans)
-    shared = np.repeat(member[starts + spans - 1] != member[starts], spans)
-    pairs = np.unique(np.stack([smallest[shared], member[shared]], axis=1), axis=0)
-    yield pa.record_batch({"block": pa.array(pairs[:, 0]), "set_id": pa.array(pairs[:, 1])})
+    for keys, sets in by_part(batches):
+        key, member = np.concatenate([unpack(x) for x in keys]), np.frombuffer(b"".join(sets), dtype=np.int64)
+        order = np.lexsort((member, key))
+        key, member = key[order], member[order]
+        starts = run_starts(key)
+        spans = np.diff(starts, append=len(key))
+        smallest = np.repeat(member[starts], spans)
+        shared = np.repeat(member[starts + spans - 1] != member[starts], spans)
+        pairs = np.unique(np.stack([smallest[shared], member[shared]], axis=1), axis=0)
+        yield pa.record_batch({"block": pa.array(pairs[:, 0]), "set_id": pa.array(pairs[:, 1])})
 
 
 def _candidate_rows(texts: DataFrame, sets: DataFrame, blocks: DataFrame, n: int) -> DataFrame:
@@ -292,11 +286,53 @@ class _Rows:
 
 def _products(blocks: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` between sets that connect all sets of a block that are linked within it."""
-    cuts = written(blocks.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_DOCS)).cast("int").alias("cuts")), "shingle-cuts")
-    placed = blocks.join(cuts, "block").withColumn("own", F.pmod(F.xxhash64("set_id"), F.col("cuts")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-    placed = placed.select("block", "set_id", "own", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"))
-    return placed.join(rows, "set_id").groupBy("block", "row", "col").applyInArrow(_product(percent), "a long, b long")
+    sizes = blocks.join(rows.select("set_id", (F.octet_length("shingles") / 8).alias("size")), "set_id")
+    cuts = written(sizes.groupBy("block").agg(_cuts(F.lit(True)).alias("cuts")), "shingle-cuts")
+    place = F.pmod(F.xxhash64("set_id"), F.col("cuts")).cast("int")
+    placed = written(blocks.join(cuts, "block").withColumn("own", place), "shingle-places")
+
+    # Every sub-block of a large block gets a copy of the block's smallest set, which names the block.
+    firsts = cuts.where("cuts > 1").join(rows, F.col("block") == F.col("set_id"))
+    firsts = firsts.select("block", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)).alias("own"), F.col("shingles").alias("first"))
+    members = placed.where("cuts > 1").join(rows, "set_id").join(firsts, ["block", "own"])
+    compared = members.select("block", "set_id", "shingles", "first").mapInArrow(_Near(percent), "block long, set_id long, size long, near boolean")
+    compared = written(compared, "shingle-compared")
+    shares = compared.groupBy("block").agg(_cuts(~F.col("near")).alias("far_cuts"), _cuts(F.col("near")).alias("near_cuts"))
+
+    # Sets that are not linked to the first one meet each other and all that are.
+    far, near = F.col("far_cuts"), F.col("near_cuts")
+    hashed = F.xxhash64("set_id")
+    own = F.when(F.col("near"), far + F.pmod(hashed, near)).otherwise(F.pmod(hashed, far)).cast("int")
+    partners = F.sequence(F.lit(0), F.when(F.col("near"), far).otherwise(far + near) - 1)
+    large = compared.join(shares.where("far_cuts > 0"), "block").select("block", "set_id", own.alias("own"), F.explode(partners).alias("other"))
+    small = placed.where("cuts = 1").select("block", "set_id", "own", F.col("own").alias("other"))
+    pairs = small.unionByName(large).select("block", "set_id", "own", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("col"))
+    links = pairs.join(rows, "set_id").groupBy("block", "row", "col").applyInArrow(_product(percent), "a long, b long")
+    return links.unionByName(compared.where("near").select(F.col("block").alias("a"), F.col("set_id").alias("b")))
+
+
+def _cuts(wanted: Column) -> Column:
+    """How many sub-blocks the wanted sets of a block need, by their number and by their shingles."""
+    shares = F.count_if(wanted) / F.lit(BLOCK_DOCS), F.coalesce(F.sum(F.when(wanted, F.col("size"))), F.lit(0)) / F.lit(BLOCK_SHINGLES)
+    return F.ceil(F.greatest(*shares)).cast("int")
+
+
+class _Near:
+    """Whether each set is linked to the first one of its block."""
+
+    def __init__(self, percent: int) -> None:
+        self.percent = percent
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, near = [], []
+            for blobs in zip(batch.column("shingles"), batch.column("first")):
+                one, first = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in blobs)
+                at = np.minimum(np.searchsorted(first, one), len(first) - 1)
+                overlap = int((first[at] == one).sum())
+                sizes.append(len(one))
+                near.append(100 * overlap >= self.percent * (len(one) + len(first) - overlap))
+            yield pa.record_batch([batch.column("block"), batch.column("set_id"), pa.array(sizes, pa.int64()), pa.array(near, pa.bool_())], names=["block", "set_id", "size", "near"])
 
 
 def _product(percent: int) -> Callable[[pa.Table], pa.Table]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from numflow.llm import shingle_join
 from numflow.llm.encoding import encoder, vocabulary_path
 from numflow.llm.exact_copies import name_copies
 from numflow.llm.language import VOCABULARY, identify_languages
@@ -99,6 +100,27 @@ def test_similar_documents(docs):
     assert as_multiset(link_similar(docs).collect()) == as_multiset(wanted)
 
 
+@pytest.mark.parametrize(("docs_each", "shingles_each"), [(4, 1 << 19), (256, 300)])
+def test_similar_documents_in_sub_blocks(spark, monkeypatch, docs_each, shingles_each):
+    """A large group of near copies and a chain of texts that leads away from it, cut into small sub-blocks."""
+    monkeypatch.setattr(shingle_join, "BLOCK_DOCS", docs_each)
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", shingles_each)
+    base = [f"w{k}" for k in range(60)]
+    texts = [base[:k] + [f"x{k}"] + base[k + 1 :] for k in range(0, 60, 3)]
+    texts += [base[k:] + [f"y{j}" for j in range(k)] for k in range(0, 40, 2)]
+    texts += [[f"z{j}" for j in range(k, k + 50)] for k in range(0, 30, 7)]
+    sets = [{tuple(x[k : k + 5]) for k in range(len(x) - 4)} for x in texts]
+    least = list(range(len(sets)))
+    for _ in sets:
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets):
+                if 100 * len(one & other) >= 80 * len(one | other):
+                    least[a] = least[b] = min(least[a], least[b])
+    docs = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in link_similar(docs).collect()}
+    assert got == dict(enumerate(least)) and len(set(least)) > 1
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_agrees_with_the_library(name):
     draw = random.Random(3)

@@ -9,7 +9,6 @@ probability. A text belongs to the language under which its words are most proba
 from __future__ import annotations
 
 import re
-import uuid
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,12 +27,16 @@ VOCABULARY = "piece_bpe_32k.model"
 #: are fewer, else those with the smallest hashes of their ids.
 FIT_TEXTS = 1500
 ROUNDS = 2
-#: Longer words are scored in parts of this many characters.
-WORD_CHARS = 24
-#: Scored words that a worker keeps between tasks.
+#: Runs of letters longer than this are taken in parts, in scoring and in learning.
+WORD_CHARS, LEARNED_CHARS = 4096, 512
+#: Characters and starts of pieces that are worked on together.
+CELLS = 1 << 20
+#: Scored words that a task keeps.
 KEPT_WORDS = 400_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+# What counts as a word character without being a letter or a decimal digit: fractions, Roman numerals and the like.
+_NUMBERS = "".join(x for x in map(chr, range(0x20000)) if x.isalnum() and not x.isalpha() and not x.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
 _UNKNOWN = 1e-7
 
 
@@ -43,7 +46,7 @@ class Pieces:
     def __init__(self, path: str) -> None:
         model = SentencePieceProcessor(model_file=path)
         texts = {model.id_to_piece(k).lower() for k in range(model.get_piece_size()) if not model.is_control(k) and not model.is_byte(k)}
-        self.texts = sorted(x for x in texts if 0 < len(x) <= WORD_CHARS)
+        self.texts = sorted(x for x in texts if x)
         hashes = np.zeros(len(self.texts), dtype=np.uint64)
         for k, text in enumerate(self.texts):
             hashes[k] = self._hash(np.array([text]).view(np.uint32).reshape(1, -1))[0]
@@ -83,15 +86,18 @@ def pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def split_words(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """Words marked at their start and cut to WORD_CHARS, and the word that each part belongs to."""
-    parts, owner = [], []
-    for k, word in enumerate(words):
-        word = "▁" + word
-        for start in range(0, len(word), WORD_CHARS):
-            parts.append(word[start : start + WORD_CHARS])
-            owner.append(k)
-    return parts, np.array(owner, dtype=np.int64)
+def word_parts(words: list[str], longest: int) -> Iterator[tuple[list[str], np.ndarray]]:
+    """Words marked at their start, and the word that each belongs to: some of similar length at a time.
+
+    Only a word of more than ``longest`` characters is in several parts.
+    """
+    parts = [(word[start : start + longest], k) for k, word in enumerate("▁" + x for x in words) for start in range(0, len(word), longest)]
+    parts.sort(key=lambda part: len(part[0]))
+    start = 0
+    for end in range(1, len(parts) + 1):
+        if end == len(parts) or len(parts[end][0]) * (end + 1 - start) > CELLS:
+            yield [x for x, _ in parts[start:end]], np.array([k for _, k in parts[start:end]], dtype=np.int64)
+            start = end
 
 
 def _padded(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,30 +109,44 @@ def _padded(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def word_log_probs(words: list[str], probs: np.ndarray, vocabulary: Pieces) -> np.ndarray:
     """Log probability of every word (rows) in every language (columns), over all segmentations."""
-    parts, owner = split_words(words)
-    chars, order = _padded(parts)
-    sizes = (chars != 0).sum(axis=1)
-    forward = np.zeros((chars.shape[1] + 1, len(parts), probs.shape[1]))
-    forward[0] = 1
-    table = np.vstack([probs, np.zeros((1, probs.shape[1]))])
-    for start, end, found in vocabulary.find(chars):
-        step = table[found]
-        if end == start + 1:
-            step[found < 0] = _UNKNOWN
-        forward[end, : len(found)] += forward[start, : len(found)] * step
     logs = np.zeros((len(words), probs.shape[1]))
-    np.add.at(logs, owner[order], np.log(forward[sizes, np.arange(len(parts))]))
+    table = np.vstack([probs, np.zeros((1, probs.shape[1]))])
+    reach = vocabulary.lengths[-1]
+    for parts, owner in word_parts(words, WORD_CHARS):
+        chars, order = _padded(parts)
+        sizes = (chars != 0).sum(axis=1)
+        forward = np.zeros((chars.shape[1] + 1, len(parts), probs.shape[1]))
+        forward[0] = 1
+        scale = np.zeros(forward.shape[1:])
+        for start, end, found in vocabulary.find(chars):
+            if end == start + 1 and start and start % 16 == 0:
+                # The numbers of long words would otherwise become too small to tell from 0.
+                window = forward[start : start + reach, : len(found)]
+                top = window.max(axis=0)
+                window /= top
+                scale[: len(found)] += np.log(top)
+            step = table[found]
+            if end == start + 1:
+                step[found < 0] = _UNKNOWN
+            forward[end, : len(found)] += forward[start, : len(found)] * step
+        np.add.at(logs, owner[order], np.log(forward[sizes, np.arange(len(parts))]) + scale)
     return logs
 
 
 def expected_pieces(counts: Counter, probs: np.ndarray, vocabulary: Pieces) -> np.ndarray:
     """Expected number of times that each piece occurs in the counted words, over all segmentations."""
     words = list(counts)
-    parts, owner = split_words(words)
+    total = np.zeros(len(probs))
+    for parts, owner in word_parts(words, LEARNED_CHARS):
+        total += _expected_in(parts, np.array([counts[words[k]] for k in owner], dtype=float), probs, vocabulary)
+    return total
+
+
+def _expected_in(parts: list[str], counts: np.ndarray, probs: np.ndarray, vocabulary: Pieces) -> np.ndarray:
+    """``expected_pieces`` of some parts. The long numbers have room for the probabilities of LEARNED_CHARS."""
     chars, order = _padded(parts)
-    weight = np.array([counts[words[k]] for k in owner[order]], dtype=float)
-    sizes, count = (chars != 0).sum(axis=1), len(parts)
-    forward, backward = np.zeros((chars.shape[1] + 1, count)), np.zeros((chars.shape[1] + 1, count))
+    weight, sizes, count = counts[order], (chars != 0).sum(axis=1), len(parts)
+    forward, backward = np.zeros((2, chars.shape[1] + 1, count), dtype=np.longdouble if chars.shape[1] > 40 else float)
     forward[0], backward[sizes, np.arange(count)] = 1, 1
     spans = [(a, b, found, np.where(found < 0, _UNKNOWN if b == a + 1 else 0.0, probs[found])) for a, b, found in vocabulary.find(chars)]
     for start, end, found, step in spans:
@@ -138,7 +158,7 @@ def expected_pieces(counts: Counter, probs: np.ndarray, vocabulary: Pieces) -> n
     for start, end, found, step in spans:
         n, has = len(found), found >= 0
         share = forward[start, :n] * step * backward[end, :n] * scale[:n]
-        total += np.bincount(found[has], share[has], len(probs))
+        total += np.bincount(found[has], share[has].astype(float), len(probs))
     return total
 
 
@@ -229,9 +249,6 @@ class _Scorer:
         return [self.langs[k] if has else "und" for k, has in zip(best, known)], np.where(known, scores, 0.0), known
 
 
-_scorers: dict[str, _Scorer] = {}
-
-
 def predict_language(text: Column, path: str, model) -> Column:
     """``struct(lang, score, has_letter)`` of a text under a broadcast model of ``fit_languages``.
 
@@ -239,20 +256,17 @@ def predict_language(text: Column, path: str, model) -> Column:
     text that is null or has no letter is ``und`` with score 0, and so is every text if no language was learned.
     """
 
-    key = uuid.uuid4().hex
-
-    def predict(column: pa.Array) -> pa.Array:
-        if key not in _scorers:
-            _scorers.clear()
-            _scorers[key] = _Scorer(path, *model.value)
-        langs, scores, letters = [], [], []
-        for start in range(0, len(column), 500):
-            some = _scorers[key].predict(column.slice(start, 500).to_pylist())
-            langs += some[0]
-            scores += some[1].tolist()
-            letters += some[2].tolist()
-        columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())]
-        return pa.StructArray.from_arrays(columns, names=["lang", "score", "has_letter"])
+    def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        scorer = _Scorer(path, *model.value)
+        for column in columns:
+            langs, scores, letters = [], [], []
+            for start in range(0, len(column), 500):
+                some = scorer.predict(column.slice(start, 500).to_pylist())
+                langs += some[0]
+                scores += some[1].tolist()
+                letters += some[2].tolist()
+            found = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())]
+            yield pa.StructArray.from_arrays(found, names=["lang", "score", "has_letter"])
 
     return F.arrow_udf(predict, "lang string, score double, has_letter boolean")(text.cast("string"))
 

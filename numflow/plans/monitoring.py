@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numflow.operators import alerts, intervals, relabel, series
+from numflow.operators.conditions import last_reported
 from numflow.session import fresh_dir, read_table, stream_path
 from numflow.streaming.counters import current_totals, start_stream_counters
 
@@ -81,6 +82,12 @@ def volume_alert(spark: SparkSession, tables_dir: str, metrics: list[str] | None
     return alerts.volume_alert(events_table(spark, tables_dir), rules_table(spark, tables_dir), metrics)
 
 
+def batch_conditions(spark: SparkSession, tables_dir: str, lookback_seconds: int = 3600) -> DataFrame:
+    """Each ingest batch's duration with the backlog and row counts that its host last reported before it."""
+    reported = {"backlog": "ingest_backlog", "valid_rows": "ingest_rows_valid", "invalid_rows": "ingest_rows_invalid"}
+    return last_reported(events_table(spark, tables_dir), "ingest_batch_ms", "batch_ms", reported, lookback_seconds)
+
+
 def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the metric events through the live hourly counters and read the final totals."""
     root = fresh_dir(spark, "stream-counters")

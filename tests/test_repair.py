@@ -13,7 +13,7 @@ from numflow.functions.clock import utc_date
 from numflow.functions.sql import create_sql_functions
 from numflow.operators import repair as ops
 from numflow.operators.layers import with_spelling
-from numflow.plans import repair, transform
+from numflow.plans import ingestion, repair, transform, whole_run
 from numflow.sources import revisions
 from numflow.sources.tables import Lakehouse
 from numflow.sources.writers import append_silver, write_layer_batch
@@ -221,3 +221,33 @@ def test_sql_functions_in_filters_groupings_and_joins(spark):
     assert {(r.n, r.f, r.c) for r in got} == {(71, "soixante-et-onze", 2), (0, "zéro", 1), (None, None, 2), (10000, None, 1)}
     joined = "SELECT * FROM payloads a JOIN payloads b ON parse_payload(a.p) = parse_payload(b.p) WHERE spell_french(parse_payload(a.p)) LIKE 'soix%'"
     assert spark.sql(joined).count() == 4
+
+
+# The whole run
+
+
+def test_a_stopped_run_spells_each_hour_once(spark, lake, monkeypatch):
+    for k in range(3):
+        add(lake, batch(spark, RAW, k, [k, k, 5]), k)
+    spelled, whole = [], whole_run.transform_hour
+
+    def stop_after_one(*arguments):
+        if spelled:
+            raise RuntimeError("simulated stop between two hours")
+        spelled.append(whole(*arguments))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(whole_run, "transform_hour", stop_after_one)
+        with pytest.raises(RuntimeError, match="simulated stop"):
+            whole_run.spell_new_hours(spark, lake)
+    assert whole_run.spell_new_hours(spark, lake) == 2
+    assert whole_run.spell_new_hours(spark, lake) == 0
+    assert numbers(lake.silver(spark)) == numbers(lake.raw(spark)) == [0, 0, 1, 1, 2, 2, 5, 5, 5]
+
+
+def test_whole_run_over_the_topic(spark, tables_small):
+    got = {r.number: r for r in whole_run.elt_run(spark, tables_small).collect()}
+    accepted = Counter(r.number for r in ingestion.valid_rows(spark, tables_small).collect())
+    assert {n: r.raw_rows for n, r in got.items()} == accepted
+    assert all(r.silver_rows == r.raw_rows for r in got.values())
+    assert got[1].number_to_french == "un" and all(r.number_to_french is None for n, r in got.items() if not 0 <= n <= 9999)

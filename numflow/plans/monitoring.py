@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from numflow.operators import alerts, intervals, relabel, series
+from numflow.operators import alerts, intervals, relabel, rollups, series
 from numflow.operators.conditions import last_reported
 from numflow.session import fresh_dir, read_table, stream_path
 from numflow.streaming.counters import current_totals, start_stream_counters
@@ -82,6 +82,13 @@ def volume_alert(spark: SparkSession, tables_dir: str, metrics: list[str] | None
     return alerts.volume_alert(events_table(spark, tables_dir), rules_table(spark, tables_dir), metrics)
 
 
+def metric_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store hourly summaries of the metric events, and derive the daily figures from them alone."""
+    path = fresh_dir(spark, "metric-summaries")
+    rollups.store_summaries(events_table(spark, tables_dir), path, "all")
+    return rollups.daily_figures(rollups.read_summaries(spark, path))
+
+
 def batch_conditions(spark: SparkSession, tables_dir: str, lookback_seconds: int = 3600) -> DataFrame:
     """Each ingest batch's duration with the backlog and row counts that its host last reported before it."""
     reported = {"backlog": "ingest_backlog", "valid_rows": "ingest_rows_valid", "invalid_rows": "ingest_rows_invalid"}

@@ -1,4 +1,4 @@
-"""Command-line entry points: ``python -m numflow {ingest,transform,backfill,sql} ...``."""
+"""Command-line entry points: ``python -m numflow COMMAND ...``; ``--help`` lists the commands."""
 
 from __future__ import annotations
 
@@ -6,12 +6,20 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from numflow.plans import layers, transform
+from numflow.plans import layers, repair, transform, whole_run
 from numflow.sources.messages import DEFAULT_TOPIC, read_messages
 from numflow.sources.tables import Lakehouse, create_tables, recover_partitions, table_names
 from numflow.streaming.ingest import DEFAULT_TRIGGER, start_ingest
 
 
+#: Commands that mend a lake and need no more than its place.
+REPAIRS = {
+    "repair-silver": repair.repair_silver,
+    "undo-retries": repair.undo_retried_batches,
+    "replay-quarantine": repair.replay_quarantine,
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="numflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -41,6 +49,19 @@ def _parser() -> argparse.ArgumentParser:
     for spelling in (hourly, backfill):
         spelling.add_argument("--tables", action="store_true", help="keep the silver catalog table current")
 
+    whole = sub.add_parser("run", help="create the tables, ingest what the topic holds, spell every new hour")
+    whole.add_argument("--lake", required=True)
+    whole.add_argument("--checkpoint", required=True)
+    whole.add_argument("--bootstrap-servers", help="broker list; omit to read a recorded topic")
+    whole.add_argument("--topic", default=DEFAULT_TOPIC)
+    whole.add_argument("--topic-path", help="folder of a recorded topic (Parquet)")
+
+    for name, job in REPAIRS.items():
+        sub.add_parser(name, help=job.__doc__.splitlines()[0]).add_argument("--lake", required=True)
+    compact = sub.add_parser("compact", help="merge the files of closed hours")
+    compact.add_argument("--lake", required=True)
+    compact.add_argument("--before", required=True, help="first day whose batches may still be replayed, YYYY-MM-DD")
+
     query = sub.add_parser("sql", help="show the result of a query over the stored layers")
     query.add_argument("--lake", required=True)
     query.add_argument("--query", default=layers.LAYER_OVERVIEW_SQL, help="default: rows per day and layer")
@@ -79,6 +100,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         raw = lake.raw(spark, must_exist=True)
         transform.backfill(raw, lake.silver_path, args.run_time, per_hour=args.per_hour)
+    elif args.command == "run":
+        messages = read_messages(spark, topic=args.topic, bootstrap_servers=args.bootstrap_servers, path=args.topic_path)
+        whole_run.run_all(spark, lake, messages, args.checkpoint)
+    elif args.command in REPAIRS:
+        REPAIRS[args.command](spark, lake)
+    elif args.command == "compact":
+        repair.compact_layers(spark, lake, args.before)
     elif args.command == "sql":
         layers.sql_over_lake(spark, lake, args.query).show(args.rows, truncate=False)
     if args.command in ("transform", "backfill") and args.tables:

@@ -36,6 +36,11 @@ def test_ingest_then_spell_from_the_command_line(spark, tables_small):
     main(["backfill", "--lake", lake_root, "--run-time", "2024-11-27 08:00:00"])
     assert lake.silver(spark).count() == 2 * lake.raw(spark).count()
 
+    main(["repair-silver", "--lake", lake_root])
+    main(["undo-retries", "--lake", lake_root])
+    main(["compact", "--lake", lake_root, "--before", "2100-01-01"])
+    assert lake.silver(spark).count() == lake.raw(spark).count() == ops.valid_rows(typed).count()
+
 
 @pytest.mark.parametrize("command", [["transform", "--date", "2024-11-25", "--hour", "7"], ["backfill"]])
 def test_a_mistyped_lake_fails(spark, command):

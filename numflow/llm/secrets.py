@@ -84,11 +84,14 @@ def find_spans(text: str) -> list[tuple[int, int, int, str]]:
     spans = []
     for kind, (pattern, group, least) in enumerate(_COMPILED):
         spans += [(m.start(), kind, m.end(), m[group]) for m in pattern.finditer(text) if len(m[group]) >= least]
-    taken = [(start, end) for start, _, end, _ in spans]
+    spans.sort()
+    opaque, reach, k = [], 0, 0
     for m in _OPAQUE.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, end in taken):
-            spans.append((m.start(), len(_COMPILED), m.end(), m[0]))
-    return sorted(spans)
+        while k < len(spans) and spans[k][0] < m.end():
+            reach, k = max(reach, spans[k][2]), k + 1
+        if reach <= m.start():
+            opaque.append((m.start(), len(_COMPILED), m.end(), m[0]))
+    return sorted(spans + opaque)
 
 
 _COMPILED = [(re.compile(pattern), group, least) for pattern, group, least in PATTERNS.values()]

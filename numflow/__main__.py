@@ -42,6 +42,12 @@ def _parser() -> argparse.ArgumentParser:
     hourly.add_argument("--hour", required=True, help="ingestion hour, 7 or 07")
     hourly.add_argument("--run-time", help="transformation time (default: now)")
 
+    live = sub.add_parser("transform-live", help="spell new raw rows as ingestion appends them")
+    live.add_argument("--lake", required=True)
+    live.add_argument("--checkpoint", required=True)
+    live.add_argument("--trigger", default="60 seconds", help="interval between batches")
+    live.add_argument("--once", action="store_true", help="stop once everything stored is spelled")
+
     backfill = sub.add_parser("backfill", help="spell every hour of the raw layer into silver")
     backfill.add_argument("--lake", required=True)
     backfill.add_argument("--run-time", help="transformation time (default: now)")
@@ -97,6 +103,10 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "transform":
         raw = lake.raw(spark, must_exist=True)
         transform.transform_hour(raw, lake.silver_path, args.date, args.hour, args.run_time)
+    elif args.command == "transform-live":
+        start_live_spelling(
+            spark, lake, args.checkpoint, trigger=args.trigger, available_now=args.once
+        ).awaitTermination()
     elif args.command == "backfill":
         raw = lake.raw(spark, must_exist=True)
         transform.backfill(raw, lake.silver_path, args.run_time, per_hour=args.per_hour)

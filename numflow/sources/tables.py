@@ -92,6 +92,8 @@ SILVER_FILE_SCHEMA = StructType(
 
 RAW_PARTITIONS = ("ingestion_date", "ingestion_hour", "stream_id", "batch_id")
 SILVER_PARTITIONS = ("transformation_date",)
+# Silver rows spelled by a stream lie in a folder of their own, where each micro-batch can be replaced.
+LIVE_SILVER_PARTITIONS = ("transformation_date", "stream_id", "batch_id")
 
 _PARTITION_TYPES = {
     "ingestion_date": DateType(),
@@ -153,6 +155,10 @@ class Lakehouse:
     def silver_path(self) -> str:
         return f"{self.root}/silver/numbers_with_french_translation"
 
+    @property
+    def live_silver_path(self) -> str:
+        return f"{self.root}/silver/live_numbers_with_french_translation"
+
     def raw(self, spark: SparkSession, must_exist: bool = False, files: bool = False) -> DataFrame:
         """Raw layer with its partition columns; ``.select(*RAW_SCHEMA.names)`` gives the table view.
 
@@ -168,7 +174,14 @@ class Lakehouse:
         return revisions.current(spark, self.root, "quarantine", stored, "ingestion_ts")
 
     def silver(self, spark: SparkSession) -> DataFrame:
+        """Silver layer: what the hourly job appended and what a stream spelled, with revised hours in place."""
         stored = read_layout(spark, self.silver_path, SILVER_FILE_SCHEMA, SILVER_PARTITIONS)
+        try:
+            live = read_layout(spark, self.live_silver_path, SILVER_FILE_SCHEMA, LIVE_SILVER_PARTITIONS, must_exist=True)
+            stored = stored.unionByName(live.select(*stored.columns))
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
         return revisions.current(spark, self.root, "silver", stored, "transformation_ts")
 
     def batch_metrics(self, spark: SparkSession) -> DataFrame:

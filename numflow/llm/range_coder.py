@@ -1,10 +1,12 @@
 """Range coder for token ids with mixed predictions of orders 0 to 2.
 
-Ids are cut into blocks of BLOCK_IDS, each coded by itself: its predictions start empty and its ids have a
-checksum. Within a block three predictors share the probability of the next id. Order 2 bets on the id that
-last followed the previous two, order 1 on the one that last followed the previous one, and order 0 spreads its
-share over all ids by their frequency in the chunk. The shares follow how often the bets came true lately. All
-blocks of a chunk advance together, one id each per step, so each step is a few array operations.
+Ids are cut into blocks of BLOCK_IDS, each coded by itself: what it knows starts empty, its ids have a checksum, and
+it can be read without any other block. Within a block three predictors share the probability of the next id. Order
+2 bets on the id that last followed the previous two, order 1 on the one that last followed the previous one, and
+order 0 spreads its share over the ids of the block so far by how often each came, with a part left for an id that
+is new. The shares follow how often the bets came true lately. A block calls its ids by number, in the order in
+which they first occur; only a new id is written out. All blocks of a chunk advance together, one id each per step,
+so each step is a few array operations.
 """
 
 from __future__ import annotations
@@ -14,24 +16,22 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_IDS = 1024
+BLOCK_IDS = 2048
 
-#: Contexts that each predictor remembers. Small tables keep a chunk's blocks in the processor's cache.
-_SLOTS = 512
-_SHARE_BITS, _ID_BITS = 4, 20
-_TOTAL_BITS = np.uint64(_SHARE_BITS + _ID_BITS)
-_UNIT = np.uint64(1 << _ID_BITS)
+#: Numbers of ids are counted in groups, so that a sum over many of them has two short parts.
+_GROUP = 32
+_GROUP_EDGES, _PLACE_EDGES = np.arange(BLOCK_IDS // _GROUP + 1), np.arange(_GROUP + 1)
+_SHARES = 16
 _TOP, _LOW_RANGE = np.uint64(1 << 48), np.uint64(1 << 40)
-_WORD, _ZERO = np.uint64(16), np.uint64(0)
+_WORD, _HIGH_WORD = np.uint64(16), np.uint64(48)
 _NONE = -1
 
 
 @dataclass
 class Chunk:
-    """Coded ids: their number, the frequency table of order 0, and each block's checksum and code."""
+    """Coded ids: their number, and each block's checksum and code."""
 
     size: int
-    table: bytes
     checksums: list[int]
     codes: list[bytes]
 
@@ -40,49 +40,118 @@ class _Mixture:
     """The predictions of all blocks at one step, and how they learn from the ids that came."""
 
     def __init__(self, blocks: int) -> None:
-        self.next1 = np.full(blocks * _SLOTS, _NONE, dtype=np.int32)
-        self.next2 = np.full(blocks * _SLOTS, _NONE, dtype=np.int32)
-        self.base = np.arange(blocks, dtype=np.int64) * _SLOTS
-        self.last1 = np.zeros(blocks, dtype=np.int64)
-        self.last2 = np.zeros(blocks, dtype=np.int64)
-        self.hits1 = np.full(blocks, 64, dtype=np.int64)
-        self.hits2 = np.full(blocks, 128, dtype=np.int64)
+        self.rows = np.arange(blocks)
+        self.next1 = np.full((blocks, BLOCK_IDS), _NONE, dtype=np.int16)
+        self.next2 = np.full((blocks, BLOCK_IDS), _NONE, dtype=np.int16)
+        self.last1, self.last2 = np.zeros(blocks, dtype=np.int64), np.zeros(blocks, dtype=np.int64)
+        self.hits1, self.hits2 = np.full(blocks, 64), np.full(blocks, 128)
+        self.known = np.zeros(blocks, dtype=np.int64)
+        self.seen = 0
+        # How many ids came so far whose number is below each group, and below each place within its group.
+        self.below_group = np.zeros((blocks, len(_GROUP_EDGES)), dtype=np.int16)
+        self.below_place = np.zeros((blocks, BLOCK_IDS // _GROUP, len(_PLACE_EDGES)), dtype=np.int16)
 
     def shrink(self, blocks: int) -> None:
         """Go on with the first ``blocks`` blocks; the others have ended."""
-        for name in ("base", "last1", "last2", "hits1", "hits2"):
+        for name in ("rows", "last1", "last2", "hits1", "hits2", "known", "below_group"):
             setattr(self, name, getattr(self, name)[:blocks])
 
-    def bets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The ids that orders 2 and 1 bet on, and their shares of 16; order 0 gets the rest, at least 2."""
-        self.at1 = self.base + (self.last1 * 40503 >> 4) % _SLOTS
-        self.at2 = self.base + (self.last1 * 40503 + self.last2 * 30011 >> 4) % _SLOTS
-        self.bet1, self.bet2 = self.next1[self.at1], self.next2[self.at2]
-        share2 = np.where(self.bet2 != _NONE, 1 + (self.hits2 * 9 >> 10), 0)
-        share1 = np.where((self.bet1 != _NONE) & (self.bet1 != self.bet2), 1 + (self.hits1 * 4 >> 10), 0)
-        return self.bet2, self.bet1, share2.astype(np.uint64), share1.astype(np.uint64)
-
-    def learn(self, ids: np.ndarray) -> None:
-        self.hits2 += np.where(self.bet2 != _NONE, ((self.bet2 == ids) * 1023 - self.hits2) >> 3, 0)
-        self.hits1 += np.where(self.bet1 != _NONE, ((self.bet1 == ids) * 1023 - self.hits1) >> 3, 0)
-        self.next1[self.at1] = ids
-        self.next2[self.at2] = ids
-        self.last1, self.last2 = ids.astype(np.int64), self.last1
-
-
-def _frequencies(ids: np.ndarray) -> np.ndarray:
-    """Frequencies of the ids that sum to 2^20, at least 1 for each id that occurs."""
-    counts = np.bincount(ids)
-    distinct = np.count_nonzero(counts)
-    if distinct > 1 << (_ID_BITS - 1):
-        raise ValueError("too many different ids for one chunk")
-    scaled = np.where(counts > 0, np.maximum(counts * ((1 << _ID_BITS) - distinct) // len(ids), 1), 0)
-    scaled[scaled.argmax()] += (1 << _ID_BITS) - scaled.sum()
-    return scaled.astype(np.uint32)
-
-
-def _cumulated(frequencies: np.ndarray) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(frequencies)]).astype(np.uint64)
+    def bet(self) -> np.ndarray:
+        """Set the numbers that orders 2 and 1 bet on and the width of every share; returns the total width."""
+        self.context2 = (self.last1 * 40503 + self.last2 * 30011 >> 4) % BLOCK_IDS
+        self.bet1, self.bet2 = self.next1[self.rows, self.last1], self.next2[self.rows, self.context2]
+        # Order 0 has one part for every id that came, and one for something new per different id.
+        parts = self.seen + np.maximum(self.known, 1)
+        self.width2 = np.where(self.bet2 != _NONE, 1 + (self.hits2 * 9 >> 10), 0) * parts
+        self.width1 = np.where((self.bet1 != _NONE) & (self.bet1 != self.bet2), 1 + (self.hits1 * 4 >> 10), 0) * parts
+        self.edge = self.width2 + self.width1
+        self.rest = _SHARES - self.edge // parts
+        return _SHARES * parts
+
+    def interval(self, now: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and width of each block's number ``now``; the number after the known ones stands for a new id."""
+        group, place = np.divmod(np.minimum(now, BLOCK_IDS - 1), _GROUP)
+        below = self.below_place[self.rows, group, place]
+        count = self.below_place[self.rows, group, place + 1] - below
+        new = now == self.known
+        start = np.where(new, self.seen, self.below_group[self.rows, group] + below.astype(np.int64))
+        width = np.where(new, np.maximum(self.known, 1), count)
+        first, second = (self.bet2 == now) & (self.width2 > 0), (self.bet1 == now) & (self.width1 > 0)
+        start = np.where(first, 0, np.where(second, self.width2, self.edge + start * self.rest))
+        return start, np.where(first, self.width2, np.where(second, self.width1, width * self.rest))
+
+    def number_at(self, at: np.ndarray) -> np.ndarray:
+        """The number whose interval holds the place ``at``."""
+        place = np.maximum(at - self.edge, 0) // self.rest
+        group = (self.below_group <= place[:, None]).sum(axis=1) - 1
+        group = np.minimum(group, len(_GROUP_EDGES) - 2)
+        left = place - self.below_group[self.rows, group]
+        inner = np.minimum((self.below_place[self.rows, group] <= left[:, None]).sum(axis=1) - 1, _GROUP - 1)
+        number = np.where(place >= self.seen, self.known, group * _GROUP + inner)
+        return np.where(at < self.width2, self.bet2, np.where(at < self.edge, self.bet1, number))
+
+    def learn(self, now: np.ndarray) -> None:
+        self.hits2 += np.where(self.bet2 != _NONE, ((self.bet2 == now) * 1023 - self.hits2) >> 3, 0)
+        self.hits1 += np.where(self.bet1 != _NONE, ((self.bet1 == now) * 1023 - self.hits1) >> 3, 0)
+        self.next1[self.rows, self.last1] = now
+        self.next2[self.rows, self.context2] = now
+        group, place = np.divmod(now, _GROUP)
+        self.below_group += _GROUP_EDGES > group[:, None]
+        self.below_place[self.rows, group] += _PLACE_EDGES > place[:, None]
+        self.known += now == self.known
+        self.seen += 1
+        self.last1, self.last2 = now, self.last1
+
+
+class _Ranges:
+    """The range of every block, which each coded choice narrows, and the 16-bit words that it has settled."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.words = words
+        self.ends = np.zeros(len(words), dtype=np.int64)
+        self.low = np.zeros(len(words), dtype=np.uint64)
+        self.span = np.full(len(words), np.iinfo(np.uint64).max, dtype=np.uint64)
+
+    def narrow(self, rows: np.ndarray, start: np.ndarray, width: np.ndarray, total: np.ndarray) -> None:
+        """Narrow the ranges of ``rows`` to ``width`` of ``total`` parts from ``start`` on."""
+        span = self.span[rows] // total.astype(np.uint64)
+        low = self.low[rows] + span * start.astype(np.uint64)
+        span *= width.astype(np.uint64)
+        while True:
+            same = (low ^ (low + span)) < _TOP
+            small = ~same & (span < _LOW_RANGE)
+            # A small range that straddles a boundary is cut there.
+            span[small] = (~low[small] + np.uint64(1)) & (_LOW_RANGE - np.uint64(1))
+            full = np.flatnonzero(same | small)
+            if not len(full):
+                break
+            self.shift(rows[full], low[full])
+            low[full] <<= _WORD
+            span[full] <<= _WORD
+        self.low[rows], self.span[rows] = low, span
+
+    def shift(self, rows: np.ndarray, low: np.ndarray) -> None:
+        self.words[rows, self.ends[rows]] = low >> _HIGH_WORD
+        self.ends[rows] += 1
+
+
+class _StoredRanges(_Ranges):
+    """The same ranges while reading: settled words make room for the next ones of the code."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        super().__init__(words)
+        self.value = np.zeros(len(words), dtype=np.uint64)
+        for _ in range(4):
+            self.shift(np.arange(len(words)), self.low)
+
+    def shift(self, rows: np.ndarray, low: np.ndarray) -> None:
+        self.value[rows] = self.value[rows] << _WORD | self.words[rows, np.minimum(self.ends[rows], self.words.shape[1] - 1)]
+        self.ends[rows] += 1
+
+    def place(self, rows: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """In which of ``total`` parts of the range the code lies."""
+        part = self.span[rows] // total.astype(np.uint64)
+        return np.minimum((self.value[rows] - self.low[rows]) // part, total.astype(np.uint64) - np.uint64(1)).astype(np.int64)
 
 
 def _steps(size: int) -> list[int]:
@@ -91,99 +160,76 @@ def _steps(size: int) -> list[int]:
     return [full + (k < rest) for k in range(BLOCK_IDS if full else rest)]
 
 
-def _settle(low: np.ndarray, span: np.ndarray) -> np.ndarray:
-    """Blocks whose range is too small to go on, after cutting ranges that straddle a boundary."""
-    same = (low ^ (low + span)) < _TOP
-    small = ~same & (span < _LOW_RANGE)
-    if small.any():
-        span[small] = (_ZERO - low[small]) & (_LOW_RANGE - np.uint64(1))
-    return np.flatnonzero(same | small)
+def _numbers(ids: np.ndarray) -> np.ndarray:
+    """The ids of a block as numbers in the order in which they first occur."""
+    _, first, member = np.unique(ids, return_index=True, return_inverse=True)
+    numbers = np.empty(len(first), dtype=np.int64)
+    numbers[np.argsort(first)] = np.arange(len(first))
+    return numbers[member]
 
 
 def encode_ids(ids: np.ndarray) -> Chunk:
-    """Code non-negative ids below 2^31."""
+    """Code ids below 2^31."""
     ids = np.ascontiguousarray(ids, dtype=np.uint32)
-    if not len(ids):
-        return Chunk(0, b"", [], [])
-    frequencies = _frequencies(ids)
-    below = _cumulated(frequencies)
-    blocks = -(-len(ids) // BLOCK_IDS)
-    grid = np.zeros(blocks * BLOCK_IDS, dtype=np.int32)
-    grid[: len(ids)] = ids
-    grid = np.ascontiguousarray(grid.reshape(blocks, BLOCK_IDS).T)
-    mixture = _Mixture(blocks)
-    low, span = np.zeros(blocks, dtype=np.uint64), np.full(blocks, np.iinfo(np.uint64).max, dtype=np.uint64)
-    out, ends = np.zeros((blocks, 2 * BLOCK_IDS + 8), dtype=">u2"), np.zeros(blocks, dtype=np.int64)
+    parts = [ids[k : k + BLOCK_IDS] for k in range(0, len(ids), BLOCK_IDS)]
+    if not parts:
+        return Chunk(0, [], [])
+    grid, named = np.zeros((2, BLOCK_IDS, len(parts)), dtype=np.int64)
+    for k, part in enumerate(parts):
+        grid[: len(part), k], named[: len(part), k] = part, _numbers(part)
+    bounds = np.array([part.max() + 1 for part in parts], dtype=np.int64)
+    mixture, ranges = _Mixture(len(parts)), _Ranges(np.zeros((len(parts), 4 * BLOCK_IDS + 8), dtype=">u2"))
     for step, live in enumerate(_steps(len(ids))):
-        if live < len(mixture.base):
+        if live < len(mixture.rows):
             mixture.shrink(live)
-        now, lo, sp = grid[step, :live], low[:live], span[:live]
-        bet2, bet1, share2, share1 = mixture.bets()
-        rest = np.uint64(16) - share2 - share1
-        start = ((share2 + share1) << np.uint64(_ID_BITS)) + below[now] * rest
-        width = frequencies[now] * rest
-        first, second = (bet2 == now) & (share2 > 0), (bet1 == now) & (share1 > 0)
-        start = np.where(first, _ZERO, np.where(second, share2 * _UNIT, start))
-        width = np.where(first, share2 * _UNIT, np.where(second, share1 * _UNIT, width))
-        sp >>= _TOTAL_BITS
-        lo += sp * start
-        sp *= width
-        while len(full := _settle(lo, sp)):
-            out[full, ends[full]] = lo[full] >> np.uint64(48)
-            ends[full] += 1
-            lo[full] <<= _WORD
-            sp[full] <<= _WORD
+        now, total = named[step, :live], mixture.bet()
+        ranges.narrow(mixture.rows, *mixture.interval(now), total)
+        new = np.flatnonzero(now == mixture.known)
+        if len(new):
+            ranges.narrow(new, grid[step, new], np.ones(len(new)), bounds[new])
         mixture.learn(now)
     for _ in range(4):
-        out[np.arange(blocks), ends] = low >> np.uint64(48)
-        ends += 1
-        low <<= _WORD
-    checksums = [zlib.crc32(ids[k * BLOCK_IDS : (k + 1) * BLOCK_IDS].astype("<u4").tobytes()) for k in range(blocks)]
-    return Chunk(len(ids), zlib.compress(frequencies.tobytes(), 1), checksums, [out[k, : ends[k]].tobytes() for k in range(blocks)])
+        ranges.shift(np.arange(len(parts)), ranges.low)
+        ranges.low <<= _WORD
+    codes = [int(bound).to_bytes(4, "big") + words[:end].tobytes() for bound, words, end in zip(bounds, ranges.words, ranges.ends)]
+    return Chunk(len(ids), [zlib.crc32(part.astype("<u4").tobytes()) for part in parts], codes)
 
 
-def decode_ids(chunk: Chunk) -> np.ndarray:
-    """The ids that ``encode_ids`` coded; a damaged block raises ``ValueError``."""
+def decode_blocks(chunk: Chunk) -> list[np.ndarray | None]:
+    """The ids of every block that ``encode_ids`` coded; None for a damaged one, which leaves the others readable."""
     if not chunk.size:
-        return np.zeros(0, dtype=np.uint32)
-    frequencies = np.frombuffer(zlib.decompress(chunk.table), dtype=np.uint32)
-    below = _cumulated(frequencies)
-    owner = np.repeat(np.arange(len(frequencies), dtype=np.int32), frequencies)
+        return []
     blocks = len(chunk.codes)
-    code = np.zeros((blocks, max(map(len, chunk.codes)) // 2 + 4), dtype=np.uint64)
-    for k, x in enumerate(chunk.codes):
-        code[k, : len(x) // 2] = np.frombuffer(x, dtype=">u2")
-    grid = np.zeros((BLOCK_IDS, blocks), dtype=np.int32)
-    mixture = _Mixture(blocks)
-    low, span = np.zeros(blocks, dtype=np.uint64), np.full(blocks, np.iinfo(np.uint64).max, dtype=np.uint64)
-    value, ends = np.zeros(blocks, dtype=np.uint64), np.full(blocks, 4, dtype=np.int64)
-    for k in range(4):
-        value = value << _WORD | code[:, k]
+    words = np.zeros((blocks, max(map(len, chunk.codes)) // 2 + 4), dtype=np.uint64)
+    bounds = np.ones(blocks, dtype=np.int64)
+    for k, code in enumerate(chunk.codes):
+        bounds[k] = max(int.from_bytes(code[:4], "big"), 1)
+        stored = np.frombuffer(code[4 : len(code) // 2 * 2], dtype=">u2")
+        words[k, : len(stored)] = stored
+    grid, names = np.zeros((BLOCK_IDS, blocks), dtype=np.uint32), np.zeros((blocks, BLOCK_IDS), dtype=np.uint32)
+    mixture, ranges = _Mixture(blocks), _StoredRanges(words)
     for step, live in enumerate(_steps(chunk.size)):
-        if live < len(mixture.base):
+        if live < len(mixture.rows):
             mixture.shrink(live)
-        lo, sp, va = low[:live], span[:live], value[:live]
-        bet2, bet1, share2, share1 = mixture.bets()
-        rest = np.uint64(16) - share2 - share1
-        sp >>= _TOTAL_BITS
-        at = np.minimum((va - lo) // sp, np.uint64((16 << _ID_BITS) - 1))
-        edge2, edge1 = share2 * _UNIT, (share2 + share1) * _UNIT
-        first, second = at < edge2, (at >= edge2) & (at < edge1)
-        now = owner[np.where(first | second, _ZERO, (at - edge1) // rest).astype(np.int64) % (1 << _ID_BITS)]
-        now = np.where(first, bet2, np.where(second, bet1, now))
-        start = np.where(first, _ZERO, np.where(second, edge2, edge1 + below[now] * rest))
-        width = np.where(first, edge2, np.where(second, share1 * _UNIT, frequencies[now] * rest))
-        lo += sp * start
-        sp *= width
-        while len(full := _settle(lo, sp)):
-            va[full] = va[full] << _WORD | code[full, np.minimum(ends[full], code.shape[1] - 1)]
-            ends[full] += 1
-            lo[full] <<= _WORD
-            sp[full] <<= _WORD
-        grid[step, :live] = now
+        total = mixture.bet()
+        now = mixture.number_at(ranges.place(mixture.rows, total))
+        ranges.narrow(mixture.rows, *mixture.interval(now), total)
+        new = np.flatnonzero(now == mixture.known)
+        if len(new):
+            found = ranges.place(new, bounds[new])
+            ranges.narrow(new, found, np.ones(len(new)), bounds[new])
+            names[new, now[new]] = found
+        grid[step, :live] = names[mixture.rows, now]
         mixture.learn(now)
-    ids = np.ascontiguousarray(grid.T).ravel()[: chunk.size].astype(np.uint32)
-    for k, checksum in enumerate(chunk.checksums):
-        if zlib.crc32(ids[k * BLOCK_IDS : (k + 1) * BLOCK_IDS].astype("<u4").tobytes()) != checksum:
+    ids = np.ascontiguousarray(grid.T).ravel()[: chunk.size]
+    parts = [ids[k : k + BLOCK_IDS] for k in range(0, len(ids), BLOCK_IDS)]
+    return [part if zlib.crc32(part.astype("<u4").tobytes()) == checksum else None for part, checksum in zip(parts, chunk.checksums)]
+
+
+def decode_ids(chunk: Chunk) -> np.ndarray:
+    """All ids that ``encode_ids`` coded; a damaged block raises ``ValueError``."""
+    parts = decode_blocks(chunk)
+    for k, part in enumerate(parts):
+        if part is None:
             raise ValueError(f"block {k} is damaged")
-    return ids
+    return np.concatenate([np.zeros(0, dtype=np.uint32), *parts])

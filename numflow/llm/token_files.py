@@ -24,13 +24,12 @@ from numflow.session import fresh_dir
 #: Ids in a chunk; a longer document is a chunk of its own.
 CHUNK_IDS = 1 << 20
 
-CHUNKS = "chunk long, size long, doc_ids array<bigint>, lengths array<bigint>, ids binary, checksums array<bigint>, blocks array<binary>"
+CHUNKS = "chunk long, size long, doc_ids array<bigint>, lengths array<bigint>, checksums array<bigint>, blocks array<binary>"
 _FIELDS = {
     "chunk": pa.int64(),
     "size": pa.int64(),
     "doc_ids": pa.list_(pa.int64()),
     "lengths": pa.list_(pa.int64()),
-    "ids": pa.binary(),
     "checksums": pa.list_(pa.int64()),
     "blocks": pa.list_(pa.binary()),
 }
@@ -54,8 +53,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     as little-endian 32-bit integers. A damaged block fails the read.
     """
     chunks = spark.read.schema(CHUNKS).parquet(path)
-    before = F.sum("size").over(Window.orderBy("chunk")) - F.col("size")
-    starts = written(chunks.select("chunk", "size").select("chunk", before.alias("before")), "chunk-starts")
+    # A chunk's number begins with that of the task that wrote it, so tasks are put in order first, then their chunks.
+    sizes = chunks.select("chunk", "size", F.shiftright("chunk", 32).alias("task"))
+    tasks = sizes.groupBy("task").agg(F.sum("size").alias("total"))
+    tasks = tasks.select("task", (F.sum("total").over(Window.orderBy("task")) - F.col("total")).alias("of_task"))
+    in_task = F.sum("size").over(Window.partitionBy("task").orderBy("chunk")) - F.col("size")
+    placed = sizes.withColumn("in_task", in_task).join(tasks, "task")
+    starts = written(placed.select("chunk", (F.col("of_task") + F.col("in_task")).alias("before")), "chunk-starts")
     found = chunks.mapInArrow(_read, "chunk long, doc_id long, place long, n_tokens long, ids_crc32 long")
     return found.join(starts, "chunk").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "ids_crc32")
 
@@ -89,7 +93,7 @@ class _Write:
 
     def _chunk(self, number: int, doc_ids: list[int | None], held: list[bytes]) -> pa.RecordBatch:
         chunk = encode_ids(np.frombuffer(b"".join(held), dtype="<u4"))
-        row = (number, chunk.size, doc_ids, [len(x) // 4 for x in held], chunk.table, chunk.checksums, chunk.codes)
+        row = (number, chunk.size, doc_ids, [len(x) // 4 for x in held], chunk.checksums, chunk.codes)
         return pa.record_batch([pa.array([x], kind) for x, kind in zip(row, _FIELDS.values())], names=list(_FIELDS))
 
 
@@ -97,7 +101,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(len(batch)):
             row = {name: batch.column(name)[k].as_py() for name in _FIELDS}
-            ids = decode_ids(Chunk(row["size"], row["ids"], row["checksums"], row["blocks"])).astype("<u4").tobytes()
+            ids = decode_ids(Chunk(row["size"], row["checksums"], row["blocks"])).astype("<u4").tobytes()
             lengths = np.array(row["lengths"], dtype=np.int64)
             ends = np.cumsum(lengths)
             sums = [zlib.crc32(ids[4 * (b - n) : 4 * b]) for b, n in zip(ends.tolist(), lengths.tolist())]

@@ -1,4 +1,4 @@
-"""Spelling variants, token alignment and toxicity on small tables, against plain restatements.
+"""Spelling variants, token alignment, toxicity and coded token ids on small inputs, against plain restatements.
 
 All texts here, insults and damaged spellings included, are made up for the tests.
 """
@@ -10,6 +10,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -17,6 +18,7 @@ from tokenizers import Tokenizer
 from numflow.llm import alignment, spelling
 from numflow.llm.alignment import align_tokens, token_index, token_pairs
 from numflow.llm.encoding import vocabulary_path
+from numflow.llm.range_coder import BLOCK_IDS, Chunk, decode_blocks, decode_ids, encode_ids
 from numflow.llm.spelling import spelling_variants
 from numflow.llm.toxicity import Restorer, labelled_texts, letter_costs, toxicity_scores
 from tests.conftest import as_multiset
@@ -201,3 +203,23 @@ def test_toxicity_of_empty_and_odd_tables(spark, comments):
     odd = spark.createDataFrame(ODD, SCHEMA)
     assert len(toxicity_scores(odd, lessons).collect()) == 4
     assert {r.score for r in toxicity_scores(odd, lessons.where("false")).collect()} == {0.5}
+
+
+@pytest.mark.parametrize("ids", [[], [7], [0] * 5000, [2**31 - 1, 0] * 3000, list(range(5000)), [k * k % 97 for k in range(9001)]])
+def test_coded_ids_come_back(ids):
+    assert decode_ids(encode_ids(np.array(ids, dtype=np.uint32))).tolist() == ids
+
+
+def test_damaged_block_leaves_the_others_readable():
+    ids = np.random.default_rng(3).zipf(1.3, 5 * BLOCK_IDS + 10).clip(0, 40000).astype(np.uint32)
+    chunk = encode_ids(ids)
+    assert sum(map(len, chunk.codes)) < 1.5 * len(ids)
+    for damaged in (chunk.codes[2][:50] + b"??" + chunk.codes[2][52:], b""):
+        codes = [*chunk.codes[:2], damaged, *chunk.codes[3:]]
+        parts = decode_blocks(Chunk(chunk.size, chunk.checksums, codes))
+        assert [k for k, part in enumerate(parts) if part is None] == [2]
+        assert parts[3].tolist() == ids[3 * BLOCK_IDS : 4 * BLOCK_IDS].tolist()
+        with pytest.raises(ValueError, match="block 2"):
+            decode_ids(Chunk(chunk.size, chunk.checksums, codes))
+    alone = decode_blocks(Chunk(BLOCK_IDS, chunk.checksums[4:5], chunk.codes[4:5]))[0]
+    assert alone.tolist() == ids[4 * BLOCK_IDS : 5 * BLOCK_IDS].tolist()

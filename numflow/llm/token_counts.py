@@ -43,8 +43,10 @@ def count_tokens(docs: DataFrame, vocabulary: str, cache_path: str, limit: int =
     counted = misses.mapInArrow(_Counter(vocabulary), "content binary, n_tokens long")
     counted.select(F.lit(version).alias("vocabulary"), "content", "n_tokens").write.mode("append").parquet(cache_path)
 
-    counts = written(_stored(docs.sparkSession, cache_path, version).groupBy("content").agg(F.max("n_tokens").alias("n_tokens")), "token-counts")
-    keys = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content")
+    keys = written(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "content"), "text-digests")
+    # Only counts of the present texts are grouped, however much the cache has grown.
+    needed = _stored(docs.sparkSession, cache_path, version).join(keys.select("content"), "content", "left_semi")
+    counts = written(needed.groupBy("content").agg(F.max("n_tokens").alias("n_tokens")), "token-counts")
     return keys.join(counts, "content").select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 

@@ -1,14 +1,14 @@
 """Quality rules whose thresholds follow the data.
 
 A fixed cutoff for, say, the share of symbols is wrong for most sources. Here every language and source gets
-its own thresholds from quantile sketches of its documents. Sketches merge, so a group too small to judge by
-itself uses its language's merged sketch. A measure fails a document only far outside what is usual in its
-group. Everything is column expressions and aggregates.
+its own thresholds from quantile sketches of its documents. Sketches merge: the language's merged sketch tells what
+to expect of a group before its own documents do, and counts for less the more of them there are. A measure fails a
+document only far outside what is usual in its group. Everything is column expressions and aggregates.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from numflow.llm.storage import documents, written
@@ -16,11 +16,13 @@ from numflow.llm.storage import documents, written
 #: Fewest words of an acceptable document, and the largest percentage of its words in repeated windows.
 LEAST_WORDS = 50
 MOST_REPEATED = 50
-#: Documents that a group needs for thresholds of its own.
-LEAST_GROUP = 200
+#: The limits of a group with this many documents lie halfway between its own and those of its language.
+EXPECTED_WEIGHT = 50
 #: A document fails when a measure exceeds the group's upper quartile by more than this many times the group's
 #: spread: the distance from there to the lower quartile or to the highest tenth, whichever is larger.
 FENCE = 3.0
+#: What more than this share of a group's documents reach is usual there, however far from the others it lies.
+RARE = 0.03
 #: The judged measures, each with a small distance that is allowed even where all documents of a group agree.
 MEASURES = {"symbol_share": 0.01, "duplicate_line_share": 0.05, "repeated_share": 0.05, "word_length": 0.25}
 
@@ -88,13 +90,19 @@ def group_thresholds(measured: DataFrame) -> DataFrame:
     merged = merged.withColumnRenamed("lang", "language")
     both = sketches.join(merged, F.col("lang").eqNullSafe(F.col("language")))
     limits = []
+    own_weight = F.col("documents") / (F.col("documents") + EXPECTED_WEIGHT)
     for name, least in MEASURES.items():
-        sketch = F.when(F.col("documents") >= LEAST_GROUP, F.col(name)).otherwise(F.col(f"all_{name}"))
-        lower, upper, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75, 0.9))
-        limits.append((upper + F.greatest(F.lit(least), FENCE * F.greatest(upper - lower, high - upper))).alias(f"most_{name}"))
+        own, expected = (_limit(F.col(sketch), least) for sketch in (name, f"all_{name}"))
+        limits.append((own * own_weight + expected * (1 - own_weight)).alias(f"most_{name}"))
     return both.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *limits)
 
 
+def _limit(sketch: Column, least: float) -> Column:
+    """The largest usual value by a group's sketch, at least ``least`` above its upper quartile."""
+    lower, upper, high, rare = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75, 0.9, 1 - RARE))
+    return F.greatest(upper + F.greatest(F.lit(least), FENCE * F.greatest(upper - lower, high - upper)), rare)
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` with its counts and verdict.
 

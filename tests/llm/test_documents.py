@@ -207,6 +207,44 @@ def test_quality_limits_follow_each_source(spark):
     assert {r.doc_id for r in judged if not r.kept} == {600, 601, 602}
 
 
+def test_quality_counts(spark):
+    draw, texts = random.Random(3), _texts()
+    texts += ["".join(draw.choices(["a", "b", " ", "\n", "| ", "<é>", "\t", " a b a\n"], k=draw.randrange(200))) for _ in range(60)]
+    wanted = []
+    for k, x in enumerate(texts):
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", x or ""), [y for y in (x or "").split("\n") if y.strip(" \t\r\x0b\x0c")]
+        windows = [tuple(words[j : j + 3]) for j in range(len(words) - 2)]
+        often = {w for w, n in Counter(windows).items() if n > 1}
+        repeated = len({j + i for j, w in enumerate(windows) if w in often for i in range(3)})
+        failed = len(words) < 50 or 100 * repeated > 50 * len(words)
+        symbols = len(re.findall(r"[#*$%&|<>]", x or ""))
+        wanted.append((k, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed))
+    rows = [(k, x, "en", "s") for k, x in enumerate(texts)]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert as_multiset(judged.drop("kept").collect()) == as_multiset(wanted)
+
+
+def test_base_secrets(spark):
+    kinds = {
+        "assign": r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "access": r"(AKIA[A-Z0-9]+)",
+        "hex": r"([0-9a-f]+)",
+    }
+    least = {"assign": 12, "access": 18, "hex": 16}
+    draw = random.Random(8)
+    parts = ["Token", " = ", "apikey", "api_key", "'", ":", "AKIA", "Q7ZP" * 4, "0af9" * 4, "abc", " ", "é", "\n", "passwd=", "x" * 11, "."]
+    texts = [*_texts(), *("".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(80))]
+    wanted = []
+    for k, x in enumerate(texts):
+        found = [(kind, m) for kind, pattern in kinds.items() for m in re.finditer(pattern, x or "") if len(m[1]) >= least[kind]]
+        spans = ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, m in sorted(found, key=lambda f: (f[1].start(), list(kinds).index(f[0]))))
+        counts = Counter(kind for kind, _ in found)
+        wanted.append((k, *(counts[kind] for kind in kinds), hashlib.sha256(spans.encode()).hexdigest()))
+    rows = spark.createDataFrame([(k, x, f"s{k % 3}") for k, x in enumerate(texts)], "doc_id long, text string, source string")
+    got = scan_secrets(rows).select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256").collect()
+    assert as_multiset(got) == as_multiset(wanted)
+
+
 def test_all_training_text_teaches_the_scores(spark, tmp_path):
     draw, words = random.Random(7), [f"word{k}" for k in range(500)]
     loose = [" ".join(draw.choices(words, k=150_000)) for _ in range(10)]

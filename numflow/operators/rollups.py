@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from numflow.functions.clock import bucket_start, utc_date
 from numflow.operators.intervals import TIMING_PERCENTILES
+from numflow.session import list_by_core
 from numflow.sources.writers import replace_partitions
 
 #: Sketch sizes: about 0.8 percent error for members, and ranks within about 0.2 percent for timings.
@@ -48,7 +49,7 @@ def store_summaries(events: DataFrame, path: str, load: str) -> None:
 
 def read_summaries(spark: SparkSession, path: str) -> DataFrame:
     """All stored summaries; an hour has one for every load that brought events of it."""
-    return spark.read.schema(SUMMARY).parquet(path)
+    return list_by_core(spark).read.schema(SUMMARY).parquet(path)
 
 
 def daily_figures(summaries: DataFrame) -> DataFrame:

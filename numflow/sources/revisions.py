@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
+from numflow.session import list_by_core
+
 HOUR = ("ingestion_date", "ingestion_hour")
 #: Columns that ``with_files`` adds: the file a row lies in, its size, and the row's place in it.
 FILE_FIELDS = [StructField("file_name", StringType()), StructField("file_bytes", LongType()), StructField("file_row", LongType())]
@@ -125,7 +127,7 @@ def current(spark: SparkSession, root: str, layer: str, stored: DataFrame, stamp
     partitions = [StructField(name, kind) for name, kind in types.items()]
     data = [field for field in stored.schema.fields if field.name not in (*HOUR, *FILE_COLUMNS)]
     try:
-        revised = spark.read.schema(StructType(data + partitions)).parquet(rows_path(root, layer))
+        revised = list_by_core(spark).read.schema(StructType(data + partitions)).parquet(rows_path(root, layer))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

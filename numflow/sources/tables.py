@@ -36,6 +36,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from numflow.session import list_by_core
 from numflow.sources import revisions
 
 RAW_SCHEMA = StructType(
@@ -124,7 +125,7 @@ def read_layout(
     """
     schema = stored_schema(columns, partitions)
     try:
-        rows = spark.read.schema(schema).parquet(path)
+        rows = list_by_core(spark).read.schema(schema).parquet(path)
         return revisions.with_files(rows) if files else rows
     except AnalysisException as err:
         absent = "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err)
@@ -187,7 +188,7 @@ class Lakehouse:
     def batch_metrics(self, spark: SparkSession) -> DataFrame:
         schema = StructType(BATCH_METRICS_SCHEMA.fields)
         try:
-            return spark.read.schema(schema).parquet(self.metrics_path)
+            return list_by_core(spark).read.schema(schema).parquet(self.metrics_path)
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
                 return spark.createDataFrame([], schema)

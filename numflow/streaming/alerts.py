@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from numflow.functions.clock import utc_date
 from numflow.operators import alert_log as ops
+from numflow.session import list_by_core
 from numflow.sources.writers import replace_partitions
 
 SOURCES = {"samples": ops.sample_partials, "metric_events": ops.event_partials}
@@ -104,7 +105,7 @@ def _read_log(spark: SparkSession, path: str) -> DataFrame:
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A folder of results; no rows if no batch has written it yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return list_by_core(spark).read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

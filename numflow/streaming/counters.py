@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from numflow.session import list_by_core
 from numflow.sources.writers import replace_partitions
 
 WATERMARK = "3 hours"
@@ -122,7 +123,7 @@ def current_values(spark: SparkSession, changelog_path: str, name: str, data_typ
     """Latest value per (metric, window) from a changelog; none if no batch has written it yet."""
     schema = f"metric string, window_start timestamp, {name} {data_type}, batch_id bigint"
     try:
-        log = spark.read.schema(schema).parquet(changelog_path)
+        log = list_by_core(spark).read.schema(schema).parquet(changelog_path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from numflow.functions.clock import utc_date
 from numflow.operators.layers import with_spelling
+from numflow.session import list_by_core
 from numflow.sources.tables import LIVE_SILVER_PARTITIONS, RAW_FILE_SCHEMA, RAW_PARTITIONS, Lakehouse, stored_schema
 from numflow.sources.writers import replace_partitions
 from numflow.streaming.ingest import stream_id_for
@@ -26,7 +27,7 @@ LONGEST_STOP = "90d"
 
 def appended_rows(spark: SparkSession, lake: Lakehouse, max_files: int | None = None) -> DataFrame:
     """The raw layer as a stream of the rows that ingestion appends, whatever hour they belong to."""
-    reader = spark.readStream.schema(stored_schema(RAW_FILE_SCHEMA, RAW_PARTITIONS)).option("maxFileAge", LONGEST_STOP)
+    reader = list_by_core(spark).readStream.schema(stored_schema(RAW_FILE_SCHEMA, RAW_PARTITIONS)).option("maxFileAge", LONGEST_STOP)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.parquet(lake.raw_path)

@@ -47,8 +47,14 @@ def with_batch_identity(
 def write_layer_batch(
     rows: DataFrame, path: str, columns: Sequence[str], stream_id: str | Column, batch_id: int | Column
 ) -> None:
-    """Replay-safe append of one or more ingest batches to a raw-layer folder."""
+    """Replay-safe append of one or more ingest batches to a raw-layer folder.
+
+    Several batches at once are brought together first: a batch whose rows lie in many input files would
+    otherwise leave a file for each of them.
+    """
     keyed = with_batch_identity(rows, stream_id, batch_id)
+    if isinstance(batch_id, Column):
+        keyed = keyed.hint("rebalance", *RAW_PARTITIONS)
     stored = [c for c in columns if c not in RAW_PARTITIONS]
     replace_partitions(keyed.select(*stored, *RAW_PARTITIONS), path, RAW_PARTITIONS)
 

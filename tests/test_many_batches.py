@@ -17,6 +17,14 @@ def many_batches(spark, batches: int, copies: int):
     return rows.withColumn("ingestion_hour", F.lit("02"))
 
 
+def test_a_batch_is_one_file_wherever_its_rows_come_from(spark):
+    lake = Lakehouse(fresh_dir(spark, "test-many-batches"))
+    write_layer_batch(many_batches(spark, 5, 6), lake.raw_path, RAW_COLUMNS, "test", F.unix_micros("ingestion_ts"))
+    stored = lake.raw(spark, files=True)
+    assert stored.count() == 30
+    assert stored.select("file_name").distinct().count() == 5
+
+
 def test_listing_many_batches_takes_no_task_for_each(spark):
     lake, batches = Lakehouse(fresh_dir(spark, "test-listing")), 40
     write_layer_batch(many_batches(spark, batches, 1), lake.raw_path, RAW_COLUMNS, "test", F.unix_micros("ingestion_ts"))

@@ -10,7 +10,7 @@ running an hour twice appends it twice.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Row
@@ -52,7 +52,8 @@ def backfill(
 
     By default one distributed write covers all hours. With ``per_hour`` each ingestion hour is its own
     append, ``HOURS_AT_ONCE`` of them at a time: a failure leaves all other hours committed, and the failed
-    hour is re-run alone with ``transform_hour``. The list of hours is read to the driver; its length is the
+    hour is re-run alone with ``transform_hour``. The first hour goes ahead of the others and makes the folder of
+    the transformation day: of two appends that both find it missing, one would move its own into the other's. The list of hours is read to the driver; its length is the
     span in hours, not the data volume.
     """
     stamp = run_time_or_now(run_time)
@@ -73,7 +74,9 @@ def backfill(
         append_silver(hour_slice(rows, row["ingestion_date"], row["ingestion_hour"]), silver_path, writer)
 
     with ThreadPoolExecutor(HOURS_AT_ONCE) as pool:
-        runs = [pool.submit(append, writer, row) for writer, row in enumerate(hours, 1)]
+        runs = [pool.submit(append, writer, row) for writer, row in enumerate(hours[:1], 1)]
+        wait(runs)
+        runs += [pool.submit(append, writer, row) for writer, row in enumerate(hours[1:], 2)]
     for run in runs:
         run.result()
     return stamp

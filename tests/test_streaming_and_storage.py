@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import glob
 import os
+import threading
+import time
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -268,3 +270,22 @@ def test_backfill_per_hour_equals_one_write(spark, tables_small):
     assert as_multiset(each.silver(spark).select(*columns).collect()) == as_multiset(
         one.silver(spark).select(*columns).collect()
     )
+
+
+def test_the_first_hour_of_a_backfill_goes_ahead(spark, monkeypatch):
+    running, before_first_ended, lock = set(), [], threading.Lock()
+
+    def append(rows, path, writer):
+        with lock:
+            running.add(writer)
+            if writer != 1 and 1 in running:
+                before_first_ended.append(writer)
+        time.sleep(0.2)
+        with lock:
+            running.discard(writer)
+
+    monkeypatch.setattr(transform, "append_silver", append)
+    stamp = F.timestamp_seconds(F.lit(1_732_492_800) + F.col("id") * 3600)
+    hours = spark.range(4).select(F.col("id").cast("int").alias("number"), stamp.alias("ingestion_ts"), F.lpad(F.col("id").cast("string"), 2, "0").alias("ingestion_hour"))
+    transform.backfill(hours, "unused", "2024-11-26 08:00:00", per_hour=True)
+    assert not before_first_ended

@@ -37,9 +37,16 @@ KEPT_WORDS = 400_000
 # What counts as a word character without being a letter or a decimal digit: fractions, Roman numerals and the like.
 _NUMBERS = "".join(x for x in map(chr, range(0x20000)) if x.isalnum() and not x.isalpha() and not x.isdecimal())
 _LETTERS = re.compile(rf"[^\W\d_{_NUMBERS}]+")
+_LETTERS_OR_NUMBERS = re.compile(r"[^\W\d_]+")
 _UNKNOWN = 1e-7
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters of a text. The long list of numbers is only looked at where there are some."""
+    runs = _LETTERS_OR_NUMBERS.findall(text)
+    return runs if all(map(str.isalpha, runs)) else _LETTERS.findall(text)
+
+
 class Pieces:
     """The vocabulary's pieces in a form in which many words find theirs at once."""
 
@@ -47,38 +54,48 @@ class Pieces:
         model = SentencePieceProcessor(model_file=path)
         texts = {model.id_to_piece(k).lower() for k in range(model.get_piece_size()) if not model.is_control(k) and not model.is_byte(k)}
         self.texts = sorted(x for x in texts if x)
-        hashes = np.zeros(len(self.texts), dtype=np.uint64)
-        for k, text in enumerate(self.texts):
-            hashes[k] = self._hash(np.array([text]).view(np.uint32).reshape(1, -1))[0]
-        self.order = np.argsort(hashes)
-        self.hashes = hashes[self.order]
-        self.lengths = sorted({len(x) for x in self.texts})
-
-    def _hash(self, chars: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(chars), dtype=np.uint64)
+        sizes = np.array([len(x) for x in self.texts])
+        self.lengths = np.unique(sizes).tolist()
+        chars = np.array(self.texts).view(np.uint32).reshape(len(sizes), -1)
+        hashes, begun = np.zeros(len(sizes), dtype=np.uint64), []
         for k in range(chars.shape[1]):
-            total = self._next(total, chars[:, k])
-        return total
+            hashes[sizes > k] = self._next(hashes[sizes > k], chars[sizes > k, k])
+            begun.append(hashes[sizes > k + 1])
+        # What only begins a piece is number -1.
+        self.hashes, first = np.unique(np.concatenate([hashes, *begun]), return_index=True)
+        self.order = np.where(first < len(sizes), first, -1)
 
     @staticmethod
     def _next(total: np.ndarray, chars: np.ndarray) -> np.ndarray:
         total = (total ^ chars) * np.uint64(0x9E3779B97F4A7C15)
         return total ^ (total >> np.uint64(32))
 
-    def find(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For each start and end in the padded words: the piece that stands there, or -1."""
-        width = chars.shape[1]
-        longer = np.count_nonzero(chars, axis=0)
-        for start in range(width):
-            rows = int(longer[start])
-            total = np.zeros(rows, dtype=np.uint64)
-            for end in range(start + 1, min(width, start + self.lengths[-1]) + 1):
-                rows = int(longer[end - 1])
-                if not rows:
+    def find(self, chars: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """For each start and end in the padded words: the words with a piece there, and their pieces.
+
+        Single characters are given for all words that reach so far, with -1 for those that are no piece.
+        """
+        columns = np.ascontiguousarray(chars.T)
+        longer = np.count_nonzero(columns, axis=1)
+        for start in range(len(columns)):
+            rows = np.arange(longer[start])
+            total = np.zeros(len(rows), dtype=np.uint64)
+            for end in range(start + 1, min(len(columns), start + self.lengths[-1]) + 1):
+                # The longest words come first.
+                reach = np.searchsorted(rows, longer[end - 1])
+                rows = rows[:reach]
+                if not reach:
                     break
-                total = self._next(total[:rows], chars[:rows, end - 1])
+                total = self._next(total[:reach], columns[end - 1][rows])
                 at = np.minimum(np.searchsorted(self.hashes, total), len(self.hashes) - 1)
-                yield start, end, np.where(self.hashes[at] == total, self.order[at], -1)
+                begun = self.hashes[at] == total
+                found = np.where(begun, self.order[at], -1)
+                has = found >= 0
+                if end == start + 1:
+                    yield start, end, rows, found
+                elif has.any():
+                    yield start, end, rows[has], found[has]
+                rows, total = rows[begun], total[begun]
 
 
 @lru_cache(maxsize=1)
@@ -118,7 +135,7 @@ def word_log_probs(words: list[str], probs: np.ndarray, vocabulary: Pieces) -> n
         forward = np.zeros((chars.shape[1] + 1, len(parts), probs.shape[1]))
         forward[0] = 1
         scale = np.zeros(forward.shape[1:])
-        for start, end, found in vocabulary.find(chars):
+        for start, end, rows, found in vocabulary.find(chars):
             if end == start + 1 and start and start % 16 == 0:
                 # The numbers of long words would otherwise become too small to tell from 0.
                 window = forward[start : start + reach, : len(found)]
@@ -128,7 +145,7 @@ def word_log_probs(words: list[str], probs: np.ndarray, vocabulary: Pieces) -> n
             step = table[found]
             if end == start + 1:
                 step[found < 0] = _UNKNOWN
-            forward[end, : len(found)] += forward[start, : len(found)] * step
+            forward[end, rows] += forward[start, rows] * step
         np.add.at(logs, owner[order], np.log(forward[sizes, np.arange(len(parts))]) + scale)
     return logs
 
@@ -148,16 +165,16 @@ def _expected_in(parts: list[str], counts: np.ndarray, probs: np.ndarray, vocabu
     weight, sizes, count = counts[order], (chars != 0).sum(axis=1), len(parts)
     forward, backward = np.zeros((2, chars.shape[1] + 1, count), dtype=np.longdouble if chars.shape[1] > 40 else float)
     forward[0], backward[sizes, np.arange(count)] = 1, 1
-    spans = [(a, b, found, np.where(found < 0, _UNKNOWN if b == a + 1 else 0.0, probs[found])) for a, b, found in vocabulary.find(chars)]
-    for start, end, found, step in spans:
-        forward[end, : len(found)] += forward[start, : len(found)] * step
-    for start, end, found, step in sorted(spans, key=lambda x: -x[1]):
-        backward[start, : len(found)] += backward[end, : len(found)] * step
+    spans = [(a, b, rows, found, np.where(found < 0, _UNKNOWN, probs[found])) for a, b, rows, found in vocabulary.find(chars)]
+    for start, end, rows, found, step in spans:
+        forward[end, rows] += forward[start, rows] * step
+    for start, end, rows, found, step in sorted(spans, key=lambda x: -x[1]):
+        backward[start, rows] += backward[end, rows] * step
     total = np.zeros(len(probs))
     scale = weight / forward[sizes, np.arange(count)]
-    for start, end, found, step in spans:
-        n, has = len(found), found >= 0
-        share = forward[start, :n] * step * backward[end, :n] * scale[:n]
+    for start, end, rows, found, step in spans:
+        has = found >= 0
+        share = forward[start, rows] * step * backward[end, rows] * scale[rows]
         total += np.bincount(found[has], share[has].astype(float), len(probs))
     return total
 
@@ -173,7 +190,7 @@ class _Expected:
         for batch in batches:
             words: dict[str, Counter] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                words.setdefault(lang, Counter()).update(_LETTERS.findall(text.lower()))
+                words.setdefault(lang, Counter()).update(letter_runs(text.lower()))
             for lang, counts in words.items():
                 if counts:
                     own = probs[:, langs.index(lang)] if lang in langs else np.full(len(vocabulary.texts), 1 / len(vocabulary.texts))
@@ -216,7 +233,7 @@ class _Scorer:
 
     def _learn(self, new: list[str]) -> None:
         """Score words that were not seen lately; the last column counts their runs of letters."""
-        runs = [_LETTERS.findall(x.lower()) for x in new]
+        runs = [letter_runs(x.lower()) for x in new]
         counts = np.array([len(x) for x in runs])
         logs = np.zeros((len(new), len(self.langs) + 1))
         logs[:, -1] = counts

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from numflow.llm.encoding import vocabulary_path
-from numflow.llm.language import VOCABULARY, expected_pieces, identify_languages, pieces, word_log_probs
+from numflow.llm.language import VOCABULARY, expected_pieces, identify_languages, letter_runs, pieces, word_log_probs
 
 LONG = "donaudampfschifffahrtsgesellschaftskapitänsmützen" * 3
 
@@ -84,3 +84,16 @@ def test_only_letters_make_a_language(spark):
     rows = [(k, "the river runs under the bridge", "en") for k in range(40)] + [(k, x, None) for k, x in enumerate(("² ½ ① Ⅷ 12", "x²", "", None), 100)]
     found = {r.doc_id: r.lang_pred for r in identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary_path(VOCABULARY)).collect()}
     assert [found[k] for k in range(100, 104)] == ["und", "en", "und", "und"]
+
+
+def test_pieces_are_sought_only_where_one_begins(vocabulary):
+    chars = np.array(["▁zqxjvkzqxjvkzqxj", "▁the"]).view(np.uint32).reshape(2, -1)
+    words = ("▁zqxjvkzqxjvkzqxj", "▁the")
+    found = {(words[row][a:b], piece) for a, b, rows, places in vocabulary.find(chars) for row, piece in zip(rows, places) if b > a + 1 or piece >= 0}
+    assert found == {(x[a:b], vocabulary.texts.index(x[a:b])) for x in words for a in range(len(x)) for b in range(a + 1, len(x) + 1) if x[a:b] in vocabulary.texts}
+
+
+def test_letter_runs():
+    for text in ("", "Éa, b_c d1e", "x²y ½ Ⅷz ①", "日本 ٣ab", "a\u0301b ªº"):
+        parted = "".join(x if x.isalpha() else " " for x in text)
+        assert letter_runs(text) == parted.split()

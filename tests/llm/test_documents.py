@@ -13,6 +13,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,8 +29,10 @@ from numflow.llm.packing import pack_documents
 from numflow.llm.quality import judge_quality
 from numflow.llm.secrets import scan_secrets
 from numflow.llm.shingle_join import link_similar
+from numflow.llm.storage import documents
 from numflow.llm.token_counts import count_tokens
 from numflow.llm.token_files import read_token_files, write_token_files
+from numflow.session import BATCH_BYTES
 from tests.conftest import as_multiset
 
 BYTES = vocabulary_path("byte_bpe_50k.json")
@@ -289,3 +292,21 @@ def test_texts_without_labels_are_kept(spark, docs):
 def test_pipeline_packs_every_kept_document(spark, tables_small):
     rows = corpus_pipeline.run(spark, tables_small).collect()
     assert rows and all(r.length > 0 for r in rows)
+
+
+def test_long_texts_reach_workers_in_small_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.range(400).selectExpr("id AS doc_id", "repeat('word ', 10000) AS text").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": pa.array([batch.num_rows]), "bytes": pa.array([batch.nbytes])})
+
+    found = documents(session, str(tmp_path)).mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(x.rows for x in found) == 400
+    # A batch may exceed its limit by the text that fills it.
+    assert max(x.bytes for x in found) < 1 << 21
+
+    session.conf.set(BATCH_BYTES, "12345678")
+    documents(session, str(tmp_path))
+    assert session.conf.get(BATCH_BYTES).startswith("12345678")

@@ -20,7 +20,9 @@ BLOCK_IDS = 2048
 
 #: Numbers of ids are counted in groups, so that a sum over many of them has two short parts.
 _GROUP = 32
-_GROUP_EDGES, _PLACE_EDGES = np.arange(BLOCK_IDS // _GROUP + 1), np.arange(_GROUP + 1)
+_GROUPS = BLOCK_IDS // _GROUP
+#: Row k is what an id in group k, or at place k of its group, adds to the counts below each edge.
+_GROUP_COUNTS, _PLACE_COUNTS = (np.triu(np.ones((n, n + 1), dtype=np.int16), 1) for n in (_GROUPS, _GROUP))
 _SHARES = 16
 _TOP, _LOW_RANGE = np.uint64(1 << 48), np.uint64(1 << 40)
 _WORD, _HIGH_WORD = np.uint64(16), np.uint64(48)
@@ -48,8 +50,8 @@ class _Mixture:
         self.known = np.zeros(blocks, dtype=np.int64)
         self.seen = 0
         # How many ids came so far whose number is below each group, and below each place within its group.
-        self.below_group = np.zeros((blocks, len(_GROUP_EDGES)), dtype=np.int16)
-        self.below_place = np.zeros((blocks, BLOCK_IDS // _GROUP, len(_PLACE_EDGES)), dtype=np.int16)
+        self.below_group = np.zeros((blocks, _GROUPS + 1), dtype=np.int16)
+        self.below_place = np.zeros((blocks * _GROUPS, _GROUP + 1), dtype=np.int16)
 
     def shrink(self, blocks: int) -> None:
         """Go on with the first ``blocks`` blocks; the others have ended."""
@@ -71,8 +73,9 @@ class _Mixture:
     def interval(self, now: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each block's number ``now``; the number after the known ones stands for a new id."""
         group, place = np.divmod(np.minimum(now, BLOCK_IDS - 1), _GROUP)
-        below = self.below_place[self.rows, group, place]
-        count = self.below_place[self.rows, group, place + 1] - below
+        counts = self.rows * _GROUPS + group
+        below = self.below_place[counts, place]
+        count = self.below_place[counts, place + 1] - below
         new = now == self.known
         start = np.where(new, self.seen, self.below_group[self.rows, group] + below.astype(np.int64))
         width = np.where(new, np.maximum(self.known, 1), count)
@@ -83,10 +86,10 @@ class _Mixture:
     def number_at(self, at: np.ndarray) -> np.ndarray:
         """The number whose interval holds the place ``at``."""
         place = np.maximum(at - self.edge, 0) // self.rest
-        group = (self.below_group <= place[:, None]).sum(axis=1) - 1
-        group = np.minimum(group, len(_GROUP_EDGES) - 2)
-        left = place - self.below_group[self.rows, group]
-        inner = np.minimum((self.below_place[self.rows, group] <= left[:, None]).sum(axis=1) - 1, _GROUP - 1)
+        # Counts never fall, so the first edge above the place ends its group. A place past them all is a new id.
+        group = np.maximum((self.below_group > place.astype(np.int16)[:, None]).argmax(axis=1) - 1, 0)
+        left = (place - self.below_group[self.rows, group]).astype(np.int16)
+        inner = (self.below_place.take(self.rows * _GROUPS + group, axis=0) > left[:, None]).argmax(axis=1) - 1
         number = np.where(place >= self.seen, self.known, group * _GROUP + inner)
         return np.where(at < self.width2, self.bet2, np.where(at < self.edge, self.bet1, number))
 
@@ -96,8 +99,8 @@ class _Mixture:
         self.next1[self.rows, self.last1] = now
         self.next2[self.rows, self.context2] = now
         group, place = np.divmod(now, _GROUP)
-        self.below_group += _GROUP_EDGES > group[:, None]
-        self.below_place[self.rows, group] += _PLACE_EDGES > place[:, None]
+        self.below_group += _GROUP_COUNTS.take(group, axis=0)
+        self.below_place[self.rows * _GROUPS + group] += _PLACE_COUNTS.take(place, axis=0)
         self.known += now == self.known
         self.seen += 1
         self.last1, self.last2 = now, self.last1
